@@ -18,6 +18,9 @@ def roc_auc(pred: DataFrame, keys: Sequence[str], score: str, label: str) -> Dat
     never sorted row by row on one task.  NULL when a class is missing.
     """
     keys = list(keys)
+    grouped = bool(keys)
+    if not grouped:
+        pred, keys = pred.withColumn("_all", F.lit(0)), ["_all"]
     counts = counts_per_value(
         pred.filter(F.col(label).isNotNull()), keys, score,
         {"pos": (F.col(label) == 1).cast("int"), "neg": (F.col(label) != 1).cast("int")},
@@ -31,7 +34,7 @@ def roc_auc(pred: DataFrame, keys: Sequence[str], score: str, label: str) -> Dat
     )
     ok = (F.col("positives") > 0) & (F.col("negatives") > 0)
     return out.select(
-        *keys, "positives", "negatives",
+        *(keys if grouped else []), "positives", "negatives",
         F.when(ok, F.col("_wins") / (F.col("positives") * F.col("negatives"))).alias("auc"),
     )
 

@@ -135,3 +135,30 @@ SELECT tip_id, size, CASE WHEN size = 1 THEN 'alone' WHEN size = 2 THEN 'couple'
                           WHEN size = 3 THEN 'small group' ELSE 'large group' END AS party
 FROM tip_events
 """
+
+
+def per_restaurant_tip_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of tip on bill for every restaurant at once.
+
+    The fit of each restaurant comes from its covariance and variance, which
+    are ordinary aggregates: a restaurant with a large share of the tips is
+    combined on the map side like any other group.
+    """
+    t = tips(spark, folder).dropDuplicates(["tip_id"]).filter(
+        F.col("total_bill").isNotNull() & F.col("tip").isNotNull())
+    fits = t.groupBy(F.col("restaurant_id").cast("bigint").alias("restaurant_id")).agg(
+        F.covar_pop("total_bill", "tip").alias("_cxy"), F.var_pop("total_bill").alias("_vx"),
+        F.avg("total_bill").alias("_mx"), F.avg("tip").alias("_my"),
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("total_bill").alias("_distinct"),
+    ).filter(F.col("_distinct") >= 2)
+    slope = F.col("_cxy") / F.col("_vx")
+    return fits.select("restaurant_id", slope.alias("slope"),
+                       (F.col("_my") - slope * F.col("_mx")).alias("intercept"), "rows")
+
+
+PER_RESTAURANT_MODELS_SQL = """
+SELECT CAST(restaurant_id AS BIGINT) AS restaurant_id, REGR_SLOPE(tip, total_bill) AS slope,
+       REGR_INTERCEPT(tip, total_bill) AS intercept, COUNT(*) AS rows
+FROM (SELECT DISTINCT ON (tip_id) * FROM tip_events) WHERE tip IS NOT NULL AND total_bill IS NOT NULL
+GROUP BY 1 HAVING COUNT(DISTINCT total_bill) >= 2
+"""
