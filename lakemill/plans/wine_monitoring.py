@@ -329,3 +329,131 @@ def wine_quality_goodness_of_fit(spark: SparkSession, folder: str) -> DataFrame:
     return stat.select(
         "statistic", dof.alias("dof"),
         F.when(dof <= 0, F.lit(1.0)).otherwise(chi2_p(F.col("statistic"), dof)).alias("p_value"))
+
+
+# --- SQL statements of the same results ------------------------------------------------
+
+_WIN = """
+w AS (SELECT * FROM (SELECT DISTINCT ON (wine_id) * FROM wine_samples ORDER BY wine_id)),
+sided AS (
+  SELECT *, CASE WHEN sample_ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND sample_ts < TIMESTAMPTZ '2024-03-01 00:00:00+00' THEN 'a'
+                 WHEN sample_ts >= TIMESTAMPTZ '2024-05-01 00:00:00+00' AND sample_ts < TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN 'b' END AS side
+  FROM w),
+long AS (
+  SELECT side, feature, value FROM (
+    UNPIVOT (SELECT side, {cols} FROM sided WHERE side IS NOT NULL)
+    ON {names} INTO NAME feature VALUE value) WHERE NOT isnan(value))
+"""
+
+
+def _win_sql(features: list[str]) -> str:
+    return _WIN.format(cols=", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in features), names=", ".join(features))
+
+
+_HIST = f"""
+{_win_sql(NUMERIC)},
+b AS (SELECT feature, MIN(value) AS lo, MAX(value) AS hi FROM long GROUP BY feature),
+binned AS (SELECT l.feature, l.side,
+             CASE WHEN hi - lo <= 0 THEN 0 ELSE LEAST(FLOOR((value - lo) / (hi - lo) * 20), 19) END AS bin
+           FROM long l JOIN b USING (feature)),
+counts AS (SELECT feature, bin, COUNT(*) FILTER (WHERE side = 'a') AS count_a,
+                  COUNT(*) FILTER (WHERE side = 'b') AS count_b FROM binned GROUP BY ALL),
+hist AS (
+  SELECT b.feature, CAST(r.range AS INTEGER) AS bin, lo + r.range * ((hi - lo) / 20) AS bin_low,
+         lo + (r.range + 1) * ((hi - lo) / 20) AS bin_high,
+         COALESCE(count_a, 0) AS count_a, COALESCE(count_b, 0) AS count_b
+  FROM b CROSS JOIN range(20) r LEFT JOIN counts c ON c.feature = b.feature AND c.bin = r.range)
+"""
+
+SHARED_HISTOGRAMS_SQL = f"WITH {_HIST} SELECT * FROM hist"
+
+DRIFT_KL_SQL = f"""
+WITH {_HIST},
+s AS (SELECT feature, GREATEST(count_a / SUM(count_a) OVER (PARTITION BY feature), 1e-4) AS p,
+             GREATEST(count_b / SUM(count_b) OVER (PARTITION BY feature), 1e-4) AS q FROM hist)
+SELECT feature, SUM(q * LN(q / p)) AS statistic FROM s GROUP BY feature
+"""
+
+_CUM = f"""
+{_win_sql(NUMERIC)},
+c AS (SELECT feature, value, COUNT(*) FILTER (WHERE side = 'a') AS a, COUNT(*) FILTER (WHERE side = 'b') AS b
+      FROM long GROUP BY ALL),
+cum AS (SELECT feature, value,
+          SUM(a) OVER w / SUM(a) OVER (PARTITION BY feature) AS fa,
+          SUM(b) OVER w / SUM(b) OVER (PARTITION BY feature) AS fb,
+          SUM(a) OVER (PARTITION BY feature) AS n, SUM(b) OVER (PARTITION BY feature) AS m,
+          LEAD(value) OVER (PARTITION BY feature ORDER BY value) AS next_value
+        FROM c WINDOW w AS (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+DRIFT_WASSERSTEIN_SQL = f"""
+WITH {_CUM}
+SELECT feature, COALESCE(SUM(ABS(fa - fb) * (next_value - value)), 0) AS statistic FROM cum GROUP BY feature
+"""
+
+DRIFT_KS_SQL = f"""
+WITH {_CUM},
+d AS (SELECT feature, MAX(ABS(fa - fb)) AS statistic, ANY_VALUE(n) AS n, ANY_VALUE(m) AS m FROM cum GROUP BY feature),
+z AS (SELECT *, statistic * SQRT(n * m / (n + m)) AS z FROM d),
+p AS (SELECT feature, statistic,
+        CASE WHEN z < 0.2 THEN 1.0 ELSE LEAST(1.0, GREATEST(0.0,
+          2 * (SELECT SUM(POWER(-1, k - 1) * EXP(-2 * k * k * z.z * z.z)) FROM range(1, 101) t(k)))) END AS p_value
+      FROM z)
+SELECT feature, statistic, p_value, p_value <= 0.05 / 11 AS drifted FROM p
+"""
+
+SUMMARY_CHANGE_SQL = f"""
+WITH {_win_sql(NUMERIC)},
+st AS (SELECT feature, side, CAST(COUNT(value) AS DOUBLE) AS "count", AVG(value) AS mean, STDDEV_SAMP(value) AS std,
+              MIN(value) AS "min", QUANTILE_CONT(value, 0.25) AS "25%", QUANTILE_CONT(value, 0.5) AS "50%",
+              QUANTILE_CONT(value, 0.75) AS "75%", MAX(value) AS "max"
+       FROM long GROUP BY feature, side),
+lst AS (UNPIVOT st ON "count", mean, std, "min", "25%", "50%", "75%", "max" INTO NAME statistic VALUE v)
+SELECT a.feature, a.statistic, a.v AS value_a, b.v AS value_b,
+       100 * ABS((a.v - b.v) / (a.v + 1e-100)) AS pct_change
+FROM lst a JOIN lst b ON a.feature = b.feature AND a.statistic = b.statistic AND a.side = 'a' AND b.side = 'b'
+"""
+
+_ALL_COLUMNS = ["wine_id", "sample_ts", *NUMERIC, "is_red", "quality"]
+
+NULL_RATES_SQL = "WITH " + _win_sql(NUMERIC) + " " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name,
+       100.0 * COUNT(*) FILTER (WHERE side = 'a' AND ({c} IS NULL{' OR isnan(' + c + ')' if c in NUMERIC or c == 'is_red' else ''})) / COUNT(*) FILTER (WHERE side = 'a') AS pct_null_a,
+       100.0 * COUNT(*) FILTER (WHERE side = 'b' AND ({c} IS NULL{' OR isnan(' + c + ')' if c in NUMERIC or c == 'is_red' else ''})) / COUNT(*) FILTER (WHERE side = 'b') AS pct_null_b
+       FROM sided WHERE side IS NOT NULL""" for c in _ALL_COLUMNS)
+
+FEATURE_HEALTH_SQL = """
+WITH w AS (SELECT * FROM (SELECT DISTINCT ON (wine_id) * FROM wine_samples ORDER BY wine_id)),
+base AS (SELECT CAST(date_trunc('month', sample_ts) AS DATE) AS period, """ + ", ".join(
+    f"CAST({c} AS DOUBLE) AS {c}" for c in [*NUMERIC, *CATEGORICAL]) + """ FROM w),
+long AS (
+  SELECT * FROM base UNPIVOT INCLUDE NULLS (value FOR feature IN (""" + ", ".join([*NUMERIC, *CATEGORICAL]) + """))),
+clean AS (SELECT period, feature, CASE WHEN isnan(value) THEN NULL ELSE value END AS value FROM long),
+per AS (SELECT period, feature, value, COUNT(*) AS cnt FROM clean GROUP BY ALL),
+agg AS (SELECT period, feature, SUM(cnt) AS rows, SUM(cnt) FILTER (WHERE value IS NULL) AS missing,
+               COUNT(value) AS distinct_values,
+               ARG_MIN(value, (-cnt, value)) FILTER (WHERE value IS NOT NULL) AS mode,
+               MAX(cnt) FILTER (WHERE value IS NOT NULL) AS mode_count
+        FROM per GROUP BY period, feature)
+SELECT period, feature, COALESCE(missing, 0) / rows AS missing_rate, distinct_values, mode,
+       mode_count / (rows - COALESCE(missing, 0)) AS mode_share
+FROM agg
+"""
+
+PROFILE_BY_SLICE_SQL = """
+WITH w AS (SELECT * FROM (SELECT DISTINCT ON (wine_id) * FROM wine_samples ORDER BY wine_id)),
+base AS (SELECT wine_id, CAST(is_red AS VARCHAR) AS slice_value,
+                 CAST(date_trunc('month', sample_ts) AS DATE) AS period, """ + ", ".join(NUMERIC) + """ FROM w),
+long AS (
+  SELECT * FROM base UNPIVOT INCLUDE NULLS (value FOR feature IN (""" + ", ".join(NUMERIC) + """))),
+g AS (
+  SELECT slice_value, period, feature, GROUPING(slice_value) AS all_slices, COUNT(*) AS rows,
+         COUNT(*) FILTER (WHERE value IS NULL OR isnan(value)) AS null_count,
+         AVG(value) FILTER (WHERE NOT isnan(value)) AS mean, STDDEV_SAMP(value) FILTER (WHERE NOT isnan(value)) AS stddev,
+         MIN(value) FILTER (WHERE NOT isnan(value)) AS "min", MAX(value) FILTER (WHERE NOT isnan(value)) AS "max"
+  FROM long GROUP BY GROUPING SETS ((feature), (feature, slice_value), (feature, period), (feature, slice_value, period)))
+SELECT CASE WHEN all_slices = 1 THEN ':all' ELSE 'is_red' END AS slice_key,
+       CASE WHEN all_slices = 1 THEN NULL ELSE slice_value END AS slice_value,
+       period, feature, rows, null_count, mean, stddev, "min", "max"
+FROM g
+"""
