@@ -94,35 +94,40 @@ def nearest_neighbors(vectors: DataFrame, id_col: str, vec_col: str, k: int = 5,
     return ranked.select(F.col("id").alias(id_col), "rank", "neighbor_id", "similarity")
 
 
-def term_weights(rows: DataFrame, id_cols: Sequence[str], text_col: str = "text") -> DataFrame:
-    """Term frequencies per row: one row per (ids, term) with its count."""
-    return rows.select(*id_cols, F.explode(tokens(F.col(text_col))).alias("term")).groupBy(*id_cols, "term").agg(
-        F.count(F.lit(1)).alias("tf"))
-
-
 def lexical_search(
     corpus: DataFrame, corpus_ids: Sequence[str], queries: DataFrame, query_id: str,
-    k: int = 5, max_df: float = 0.5,
+    k: int = 5, max_df: float = 0.05, k1: float = 1.2, b: float = 0.75, text_col: str = "text",
 ) -> DataFrame:
-    """Top ``k`` corpus rows per query by TF-IDF cosine similarity.
-
-    Terms found in more than ``max_df`` of the corpus rows carry little
-    information and are left out of the vectors, like stop words.  The
-    search is an inverted-index join: only corpus rows sharing a term with
-    a query are scored, and scores are sums over shared terms.
+    """Top ``k`` corpus rows per query by BM25 score.
+
+    Only terms that occur in some query are counted in the corpus: token
+    streams are semi-joined with the (small) query vocabulary before any
+    aggregation, so the cost grows with the corpus size but not with its
+    vocabulary.  Terms in more than ``max_df`` of the corpus rows score
+    close to nothing and are left out, like stop words; this also keeps
+    every term's fan-out of candidate rows bounded.  Ties go to the smaller
+    corpus ids.
     """
     corpus_ids = list(corpus_ids)
-    ctf = term_weights(corpus, corpus_ids).cache()
-    n_docs = corpus.count()
-    df_terms = ctf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") <= max_df * n_docs)
-    idf = df_terms.select("term", (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
-    cw = ctf.join(idf, "term").withColumn("w", F.col("tf") * F.col("idf"))
-    cnorm = cw.groupBy(*corpus_ids).agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("cn"))
-    qw = term_weights(queries, [query_id]).join(idf, "term").withColumn("qw", F.col("tf") * F.col("idf"))
-    qnorm = qw.groupBy(query_id).agg(F.sqrt(F.sum(F.col("qw") ** 2)).alias("qn"))
-    dots = qw.select(query_id, "term", "qw").join(cw.select(*corpus_ids, "term", "w"), "term").groupBy(
-        query_id, *corpus_ids).agg(F.sum(F.col("qw") * F.col("w")).alias("dot"))
-    scored = dots.join(cnorm, corpus_ids).join(qnorm, query_id).withColumn(
-        "score", F.col("dot") / (F.col("cn") * F.col("qn")))
+    docs = corpus.select(*corpus_ids, tokens(F.col(text_col)).alias("_tok")).cache()
+    sizes = docs.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("_tok")).alias("avgdl")).first()
+    n_docs, avgdl = sizes["n"], sizes["avgdl"] or 1.0
+    q_terms = queries.select(query_id, F.explode(tokens(F.col(text_col))).alias("term")).groupBy(
+        query_id, "term").agg(F.count(F.lit(1)).alias("qtf"))
+    vocab = q_terms.select("term").distinct()
+    postings = (
+        docs.select(*corpus_ids, F.size("_tok").alias("_len"), F.explode("_tok").alias("term"))
+        .join(vocab, "term", "left_semi")
+        .groupBy(*corpus_ids, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("_len").alias("_len"))
+    )
+    df_terms = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")).filter(
+        F.col("df") <= F.lit(max_df * n_docs))
+    idf = df_terms.select("term", F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"))
+    weighted = postings.join(idf, "term").select(
+        *corpus_ids, "term",
+        (F.col("idf") * F.col("tf") * (k1 + 1)
+         / (F.col("tf") + k1 * (1 - b + b * F.col("_len") / F.lit(avgdl)))).alias("w"))
+    scored = q_terms.join(weighted, "term").groupBy(query_id, *corpus_ids).agg(
+        F.sum(F.col("qtf") * F.col("w")).alias("score"))
     w = Window.partitionBy(query_id).orderBy(F.col("score").desc(), *[F.col(c) for c in corpus_ids])
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

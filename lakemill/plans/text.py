@@ -10,9 +10,17 @@ from lakemill.operators import retrieval
 from lakemill.sources.tables import read_table
 
 
+def _spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the files give fewer splits than cores:
+    regular-expression work on long texts is CPU-bound per row."""
+    target = spark.sparkContext.defaultParallelism * 2
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def document_chunks(spark: SparkSession, folder: str, size: int = 500) -> DataFrame:
     """Pieces of at most ``size`` characters cut at white space."""
-    return retrieval.chunk_documents(read_table(spark, folder, "documents").select("doc_id", "text"), size)
+    docs = _spread(spark, read_table(spark, folder, "documents").select("doc_id", "text"))
+    return retrieval.chunk_documents(docs, size)
 
 
 def chunk_embeddings(spark: SparkSession, folder: str) -> DataFrame:
