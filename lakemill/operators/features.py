@@ -24,8 +24,13 @@ def check_unique_key(df: DataFrame, keys: Sequence[str]) -> None:
 def publish_feature_table(df: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Write a feature table, refusing a repeated key; its key columns are
     recorded next to the data."""
-    check_unique_key(df, keys)
-    df.write.mode("overwrite").option(KEY_PROPERTY, ",".join(keys)).parquet(path)
+    # the rows are checked and written from one computation
+    df = df.persist()
+    try:
+        check_unique_key(df, keys)
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        df.unpersist()
     spark = df.sparkSession
     spark.createDataFrame([(",".join(keys),)], f"{KEY_PROPERTY} string").write.mode("overwrite").json(
         f"{path}/_keys")

@@ -12,6 +12,7 @@ and gold is an overwrite computed from all valid rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,16 +133,17 @@ def publish_gold(spark: SparkSession, valid_sales: str, ws: str) -> DataFrame:
 
 def _run(spark: SparkSession, folder: str, latest: bool, job: str) -> DataFrame:
     ws = workspace(spark, job, folder)
-    valid_sales = None
-    for feed in FEEDS:
+
+    def one_feed(feed: Feed) -> str:
         bronze = load_bronze(spark, folder, f"{feed.name}.parquet", feed, ws)
-        if latest:
-            valid, _ = load_silver_latest(spark, bronze, feed, ws)
-        else:
-            valid, _ = load_silver(spark, bronze, feed, ws)
-        if feed.name == "sales_records":
-            valid_sales = valid
-    return publish_gold(spark, valid_sales, ws)
+        silver = load_silver_latest if latest else load_silver
+        valid, _ = silver(spark, bronze, feed, ws)
+        return valid
+
+    # the feeds are independent; their stream queries share the cluster
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        valid = dict(zip([f.name for f in FEEDS], pool.map(one_feed, FEEDS)))
+    return publish_gold(spark, valid["sales_records"], ws)
 
 
 def sales_medallion(spark: SparkSession, folder: str) -> DataFrame:
