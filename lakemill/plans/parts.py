@@ -8,6 +8,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemill.operators.quality import flag_quarantine
 from lakemill.session import workspace
 from lakemill.sources.sinks import table_from_spec
 from lakemill.session import table_path
@@ -31,14 +32,26 @@ def stocked_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parts_table_from_spec(spark: SparkSession, folder: str, replace: bool = True) -> DataFrame:
-    """Create or replace the parts table from its specification and load the parts."""
+    """Create or replace the parts table from its specification and load the parts.
+
+    Parts missing a NOT NULL column are kept out of the table and written to
+    a table of rejected rows instead, so the constrained write can proceed.
+    """
     ws = workspace(spark, "parts_table", folder)
-    return table_from_spec(spark, parts_spec(), f"{ws}/parts", stocked_parts(spark, folder),
-                           database=DATABASE, replace=replace)
+    spec = parts_spec()
+    required = [c["name"] for c in spec["columns"] if not c.get("nullable", True)]
+    rows = flag_quarantine(stocked_parts(spark, folder), required).persist()
+    try:
+        rows.filter("is_quarantined").drop("is_quarantined").write.mode("overwrite").parquet(f"{ws}/parts_rejected")
+        return table_from_spec(spark, spec, f"{ws}/parts", rows.filter("NOT is_quarantined").drop("is_quarantined"),
+                               database=DATABASE, replace=replace)
+    finally:
+        rows.unpersist()
 
 
 PARTS_SQL = """
 SELECT CAST(p.p_partkey AS INTEGER) AS partnumber, s.stockdate, p.p_brand AS plant, p.p_retailprice AS part_price
 FROM part p LEFT JOIN (SELECT l_partkey, MAX(l_shipdate) AS stockdate FROM lineitem GROUP BY l_partkey) s
   ON s.l_partkey = p.p_partkey
+WHERE p.p_partkey IS NOT NULL AND p.p_brand IS NOT NULL
 """
