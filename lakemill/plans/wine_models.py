@@ -55,9 +55,15 @@ def wine_hash_split(spark: SparkSession, folder: str, fraction: float = 0.8, see
 
 def wine_quality_classifier(spark: SparkSession, folder: str, trials: int = 3) -> DataFrame:
     """Random search over gradient-boosted trees for good wine; the best run by
-    test AUC (newest on a tie) is saved, reloaded and used to score test wines."""
+    test AUC (newest on a tie) is saved, reloaded and used to score test wines.
+
+    The number of trees drawn for a trial is a ceiling: boosting stops early
+    once a held-back tenth of the training rows stops improving.
+    """
     ws = workspace(spark, "wine_quality_classifier", folder)
-    data = _with_split(_good(wines(spark, folder))).cache()
+    data = _with_split(_good(wines(spark, folder)))
+    # a tenth of the training rows, by hash, tells boosting when to stop adding trees
+    data = data.withColumn("_stop_check", models.hash_split("wine_id", 0.1, SEED + 1) == "train").cache()
     train, test = data.filter("split = 'train'"), data.filter("split = 'test'")
     rng = np.random.default_rng(SEED)
     space = [
@@ -69,7 +75,8 @@ def wine_quality_classifier(spark: SparkSession, folder: str, trials: int = 3) -
 
     def fit(p):
         gbt = GBTClassifier(labelCol="good", featuresCol="features", maxIter=p["trees"],
-                            stepSize=p["rate"], maxDepth=p["depth"], seed=SEED)
+                            stepSize=p["rate"], maxDepth=p["depth"], seed=SEED,
+                            validationIndicatorCol="_stop_check", validationTol=0.01)
         model = models.pipeline([*models.imputed_features(FEATURES), gbt]).fit(train)
         return _auc(models.positive_probability(model.transform(test))), model
 
