@@ -28,9 +28,11 @@ def mask(c: Column, member: bool) -> Column:
 
 
 def row_filter(predicate: Column, member: bool) -> Column:
-    """Members see every row; others see rows where the predicate is true
-    (a NULL outcome hides the row)."""
-    return F.lit(member) | F.coalesce(predicate, F.lit(False))
+    """Filter condition: members see every row; others see rows where the
+    predicate is true.  A NULL outcome hides the row, because a filter keeps
+    only true rows.  The membership literal folds away, leaving the plain
+    predicate, which the Parquet reader can apply to row groups."""
+    return F.lit(member) | predicate
 
 
 @dataclass(frozen=True)
