@@ -134,7 +134,7 @@ def catalog_replica_sync(spark: SparkSession, folder: str) -> DataFrame:
         rows = batch if old is None else old.unionByName(batch)
         return latest_per_key(rows, KEYS)
 
-    replica = VersionedTable(spark, f"{ws}/replica", merge)
+    replica = VersionedTable(spark, f"{ws}/replica", merge, KEYS)
     run_for_each_batch(read_stream(spark, folder, "product_catalog"), replica, f"{ws}/_checkpoint")
     return replica.read().select(*REPLICA_COLUMNS)
 

@@ -111,7 +111,7 @@ def load_silver_latest(spark: SparkSession, bronze: str, feed: Feed, ws: str) ->
         rows = batch if old is None else old.unionByName(batch)
         return latest_per_key(rows, [feed.key], row_columns=feed_columns)
 
-    replica = VersionedTable(spark, f"{ws}/silver/{feed.name}_latest", merge)
+    replica = VersionedTable(spark, f"{ws}/silver/{feed.name}_latest", merge, [feed.key])
     stream = spark.readStream.schema(_bronze_schema(feed)).parquet(bronze)
     run_for_each_batch(stream, replica, f"{ws}/_checkpoints/silver_latest_{feed.name}")
     latest = replica.read()

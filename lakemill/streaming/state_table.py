@@ -1,53 +1,41 @@
 """Replay-safe keyed tables maintained by ``foreachBatch``.
 
 A micro-batch can be delivered again after a failure.  Each batch ``n``
-therefore writes a complete new version of the table to a folder named after
-``n``, computed only from the version of the batch before it and from the
-batch's own rows.  A replay of batch ``n`` recomputes exactly the same
-version and overwrites its own folder, so nothing is counted twice and
-nothing is lost.  Readers take the newest committed version.
+therefore builds version ``n`` of the table only from version ``n - 1`` and
+its own rows; a replay of batch ``n`` recomputes exactly the same version
+and overwrites its own output, so nothing is counted twice or lost.
+
+Rows are placed in buckets by a hash of the key.  A batch rewrites only the
+buckets its keys fall in; a small manifest per version names, for every
+bucket, the version whose files hold it, so untouched buckets are shared
+between versions rather than copied.  The manifest is written last and is
+the version's commit point.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemill.streaming import files
 
-_PREFIX = "v="
+_MANIFEST = "manifest"
+_DATA = "data"
 
 
-def _version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    versions = []
-    for name in files.child_names(spark, root):
-        if name.startswith(_PREFIX) and files.committed(spark, f"{root}/{name}"):
-            versions.append(int(name[len(_PREFIX):]))
-    return sorted(versions)
-
-
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    return versions[-1] if versions else None
-
-
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version of the table, or None before the first."""
-    v = latest_version(spark, root)
-    return None if v is None else spark.read.parquet(_version_path(root, v))
+def bucket_column(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 class VersionedTable:
-    """A table rewritten once per micro-batch by ``merge(old, batch)``.
+    """A keyed table updated once per micro-batch by ``merge(old, batch)``.
 
-    ``merge`` receives the previous version (None for the first batch) and
-    the batch, and returns the new contents.  Versions this process wrote
-    and no longer needs are removed after the next version commits.
+    ``merge`` receives the current rows of the buckets the batch touches (None
+    when there are none yet) and the batch, and returns the new rows of those
+    buckets.  Rows must keep their key, which decides their bucket.
     """
 
     def __init__(
@@ -55,23 +43,72 @@ class VersionedTable:
         spark: SparkSession,
         root: str,
         merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-        keep: int = 2,
+        keys: Sequence[str],
+        buckets: int = 64,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.merge = merge
-        self.keep = keep
-        self._written: list[int] = []
+        self.keys = list(keys)
+        self.buckets = buckets
+        self._superseded: list[str] = []
+
+    # --- versions ---------------------------------------------------------------
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/{_MANIFEST}/v={version:012d}.json"
+
+    def _bucket_path(self, version: int, bucket: int) -> str:
+        return f"{self.root}/{_DATA}/v={version:012d}/_bucket={bucket}"
+
+    def _versions(self) -> list[int]:
+        names = files.child_names(self.spark, f"{self.root}/{_MANIFEST}")
+        return sorted(int(n[2:-5]) for n in names if n.startswith("v=") and n.endswith(".json"))
+
+    def _manifest(self, before: int | None = None) -> dict[int, int]:
+        versions = [v for v in self._versions() if before is None or v < before]
+        if not versions:
+            return {}
+        raw = json.loads(files.read_text(self.spark, self._manifest_path(versions[-1])))
+        return {int(b): int(v) for b, v in raw.items()}
+
+    # --- batch --------------------------------------------------------------------
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(self.spark, self.root, before=batch_id)
-        old = None if prev is None else self.spark.read.parquet(_version_path(self.root, prev))
-        new = self.merge(old, batch)
-        new.write.mode("overwrite").parquet(_version_path(self.root, batch_id))
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        while len(self._written) > self.keep:
-            files.remove(self.spark, _version_path(self.root, self._written.pop(0)))
+        batch = batch.withColumn("_bucket", bucket_column(self.keys, self.buckets)).persist()
+        try:
+            touched = sorted(r["_bucket"] for r in batch.select("_bucket").distinct().collect())
+            if not touched:
+                return
+            manifest = self._manifest(before=batch_id)
+            paths = [self._bucket_path(manifest[b], b) for b in touched if b in manifest]
+            old = self.spark.read.parquet(*paths) if paths else None
+            new = self.merge(old, batch.drop("_bucket"))
+            new = new.withColumn("_bucket", bucket_column(self.keys, self.buckets))
+            (new.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket")
+             .parquet(f"{self.root}/{_DATA}/v={batch_id:012d}"))
+            written = {int(n.split("=", 1)[1]) for n in
+                       files.child_names(self.spark, f"{self.root}/{_DATA}/v={batch_id:012d}")
+                       if n.startswith("_bucket=")}
+            updated = dict(manifest)
+            for b in touched:
+                if b in written:
+                    updated[b] = batch_id
+                else:
+                    updated.pop(b, None)
+            files.write_text(self.spark, self._manifest_path(batch_id), json.dumps(updated))
+        finally:
+            batch.unpersist()
+        # data replaced by this version stays until the next version commits,
+        # since a replay of this batch would read it again
+        for path in self._superseded:
+            files.remove(self.spark, path)
+        self._superseded = [self._bucket_path(manifest[b], b) for b in touched
+                            if b in manifest and manifest[b] != batch_id]
 
     def read(self) -> DataFrame | None:
-        return read_latest(self.spark, self.root)
+        """The newest committed version, or None before the first batch."""
+        manifest = self._manifest()
+        if not manifest:
+            return None
+        return self.spark.read.parquet(*[self._bucket_path(v, b) for b, v in sorted(manifest.items())])
