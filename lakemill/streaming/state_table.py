@@ -52,6 +52,7 @@ class VersionedTable:
         self.keys = list(keys)
         self.buckets = buckets
         self._superseded: list[str] = []
+        self._written: set[str] = set()
 
     # --- versions ---------------------------------------------------------------
 
@@ -90,6 +91,7 @@ class VersionedTable:
             written = {int(n.split("=", 1)[1]) for n in
                        files.child_names(self.spark, f"{self.root}/{_DATA}/v={batch_id:012d}")
                        if n.startswith("_bucket=")}
+            self._written.update(self._bucket_path(batch_id, b) for b in written)
             updated = dict(manifest)
             for b in touched:
                 if b in written:
@@ -100,11 +102,14 @@ class VersionedTable:
         finally:
             batch.unpersist()
         # data replaced by this version stays until the next version commits,
-        # since a replay of this batch would read it again
+        # since a replay of this batch would read it again; only data this
+        # writer wrote itself is ever removed
         for path in self._superseded:
             files.remove(self.spark, path)
-        self._superseded = [self._bucket_path(manifest[b], b) for b in touched
-                            if b in manifest and manifest[b] != batch_id]
+            self._written.discard(path)
+        self._superseded = [p for p in (self._bucket_path(manifest[b], b) for b in touched
+                                        if b in manifest and manifest[b] != batch_id)
+                            if p in self._written]
 
     def read(self) -> DataFrame | None:
         """The newest committed version, or None before the first batch."""
