@@ -18,10 +18,13 @@ NUMBERS = ["age", "sibsp", "parch", "fare"]
 def survival_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Random forest of survival; feature importances are stored ranked."""
     ws = workspace(spark, "survival_forest", folder)
-    p = read_table(spark, folder, "passengers").withColumn(
-        "split", models.hash_split("passenger_id", 0.8, 1))
+    p = read_table(spark, folder, "passengers").withColumns({
+        "split": models.hash_split("passenger_id", 0.8, 1),
+        # a missing age is itself informative, so it is kept as a feature
+        "age_missing": F.col("age").isNull().cast("double"),
+    })
     indexed = [f"{c}_idx" for c in CATEGORIES]
-    feats = [*indexed, "age_filled", "sibsp", "parch", "fare"]
+    feats = [*indexed, "age_filled", "sibsp", "parch", "fare", "age_missing"]
     stages = [
         StringIndexer(inputCols=CATEGORIES, outputCols=indexed, handleInvalid="keep"),
         Imputer(inputCols=["age"], outputCols=["age_filled"], strategy="median"),
