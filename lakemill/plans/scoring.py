@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemill.functions.columns import utc_date, utc_week_monday
+from lakemill.functions.columns import utc_week_monday
 from lakemill.operators import evaluation
 from lakemill.sources.tables import read_table
 
@@ -66,25 +66,27 @@ def classifier_error_rate_drift(
 ) -> DataFrame:
     """Running error rate of the deployed classifier with drift warnings.
 
-    The rows are ordered by time; the running counts are computed per day
-    and shifted by the totals of earlier days, and the running best level
-    is combined the same way, so no single task has to walk the whole log.
+    The rows are ordered by time; the running counts are computed per hour
+    and shifted by the totals of earlier hours, and the running best level
+    is combined the same way, so no single task has to walk the whole log,
+    and a busy day is still spread over 24 tasks.
     """
+    hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).cast("bigint")
     rows = labelled(spark, folder, CLASSIFIER).select(
         "request_id", "ts", (F.col("prediction") != F.col("label")).cast("int").alias("err"),
-        utc_date("ts").alias("_day"))
+        hour.alias("_hour"))
     order = [F.col("ts"), F.col("request_id")]
-    in_day = Window.partitionBy("_day").orderBy(*order)
-    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_hour = Window.partitionBy("_hour").orderBy(*order)
+    upto = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = rows.select(
         "*", F.count(F.lit(1)).over(upto).alias("_i_local"), F.sum("err").over(upto).alias("_e_local"))
-    days = rows.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"), F.sum("err").alias("_e"))
-    # one row per day: the single-partition window runs over a small table
-    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_i0"),
+    hours = rows.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n"), F.sum("err").alias("_e"))
+    # one row per hour: the single-partition window runs over a small table
+    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("_hour", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_i0"),
                        F.coalesce(F.sum("_e").over(before), F.lit(0)).alias("_e0"))
-    seq = local.join(days, "_day").select(
-        "request_id", "ts", "_day",
+    seq = local.join(hours, "_hour").select(
+        "request_id", "ts", "_hour",
         (F.col("_i0") + F.col("_i_local")).alias("i"),
         (F.col("_e0") + F.col("_e_local")).alias("errors"),
     )
@@ -94,12 +96,12 @@ def classifier_error_rate_drift(
     level = F.when(F.col("i") >= warmup, F.struct((F.col("p") + F.col("s")).alias("ps"), F.col("i").alias("i"),
                                                    F.col("p").alias("p"), F.col("s").alias("s")))
     seq = seq.withColumn("_lvl", level)
-    in_day2 = Window.partitionBy("_day").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seq = seq.withColumn("_best_local", F.min("_lvl").over(in_day2))
-    day_best = seq.groupBy("_day").agg(F.min("_lvl").alias("_db"))
-    prior = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    day_best = day_best.select("_day", F.min("_db").over(prior).alias("_best_before"))
-    seq = seq.join(day_best, "_day")
+    in_hour2 = Window.partitionBy("_hour").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seq = seq.withColumn("_best_local", F.min("_lvl").over(in_hour2))
+    hour_best = seq.groupBy("_hour").agg(F.min("_lvl").alias("_db"))
+    prior = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hour_best = hour_best.select("_hour", F.min("_db").over(prior).alias("_best_before"))
+    seq = seq.join(hour_best, "_hour")
     best = F.least(F.col("_best_local"), F.col("_best_before"))
     seq = seq.withColumn("_best", F.coalesce(best, F.col("_best_local"), F.col("_best_before")))
     ps = F.col("p") + F.col("s")

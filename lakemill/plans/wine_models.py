@@ -165,7 +165,8 @@ def wine_color_svm_search(spark: SparkSession, folder: str, trials: int = 16, fo
             accs.append(pred.agg(F.avg((F.col("prediction") == F.col("is_red")).cast("double"))).first()[0])
         return float(np.mean(accs)), None
 
-    done = models.run_trials([{"c": c} for c in cs], cv, parallelism=8)
+    # trials are small jobs; running more at once than cores hides scheduling latency
+    done = models.run_trials([{"c": c} for c in cs], cv, parallelism=16)
     return spark.createDataFrame([(t.trial, t.params["c"], t.score) for t in done],
                                  "trial int, c double, cv_accuracy double")
 

@@ -115,7 +115,7 @@ def read_stream(
     spark: SparkSession,
     folder: str,
     name: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
     """Read the stored table ``name`` from ``folder`` as a stream of new files.
 
