@@ -126,3 +126,59 @@ def test_tail_functions_closed_forms():
     # a table with no association has p = 1; the classic tea-tasting table has p = 0.4857
     assert math.isclose(stats.fisher_exact_p(5, 5, 5, 5), 1.0, rel_tol=1e-9)
     assert math.isclose(stats.fisher_exact_p(3, 1, 1, 3), 0.4857142857, rel_tol=1e-8)
+
+
+def test_psi_against_direct_computation(spark, mid_dir):
+    df = pd.read_parquet(f"{mid_dir}/wine_samples.parquet").drop_duplicates("wine_id")
+    ts = df["sample_ts"].dt.tz_convert("UTC").dt.tz_localize(None)
+    base = df[(ts >= "2024-02-01") & (ts < "2024-03-01")]
+    obs = df[(ts >= "2024-06-01") & (ts < "2024-07-01")]
+    got = {r["feature"]: r for r in wm.wine_psi_monitor(spark, mid_dir).collect()}
+
+    def shares(labels):
+        s = pd.Series(labels).value_counts(normalize=True)
+        return s
+
+    for f in [*wm.NUMERIC, *wm.CATEGORICAL]:
+        b, o = base[f].dropna(), obs[f].dropna()
+        if f in wm.NUMERIC:
+            v = np.sort(b.to_numpy(float))
+            n = len(v)
+            edges = [v[math.ceil(k * n / 10) - 1] for k in range(1, 10)]
+            lab = lambda s: [str(sum(e < x for e in edges)) for x in s]
+        else:
+            counts = b.value_counts()
+            top = sorted(counts.index, key=lambda x: (-counts[x], x))[:5]
+            lab = lambda s: [str(float(x)) if x in top else "other" for x in s]
+        p, q = shares(lab(b)), shares(lab(o))
+        bins = sorted(set(p.index) | set(q.index))
+        p, q = p.reindex(bins, fill_value=0.0), q.reindex(bins, fill_value=0.0)
+        pf, qf = np.maximum(p, 1e-4), np.maximum(q, 1e-4)
+        psi = float(np.sum((qf - pf) * np.log(qf / pf)))
+        assert math.isclose(got[f]["psi"], psi, rel_tol=1e-9), f
+        assert math.isclose(got[f]["jlh"], float(np.max(np.abs(p - q))), rel_tol=1e-9), f
+        assert math.isclose(got[f]["distance"], float(np.sum(np.abs(p - q))), rel_tol=1e-9), f
+
+
+def test_label_association_and_goodness_of_fit(spark, mid_dir, windows):
+    df = pd.read_parquet(f"{mid_dir}/wine_samples.parquet").drop_duplicates("wine_id")
+    good = (df["quality"] >= 7).astype(int)
+    got = {r["feature"]: r for r in wm.wine_label_association(spark, mid_dir).collect()}
+    for f in [*wm.NUMERIC, "is_red"]:
+        mask = df[f].notna()
+        r = np.corrcoef(df.loc[mask, f], good[mask])[0, 1]
+        assert math.isclose(got[f]["correlation"], r, rel_tol=1e-9), f
+    cells = {(i, j): int(((df["is_red"] == i) & (good == j)).sum()) for i in (0, 1) for j in (0, 1)}
+    red = got["is_red"]
+    assert (red["n00"], red["n01"], red["n10"], red["n11"]) == (cells[0, 0], cells[0, 1], cells[1, 0], cells[1, 1])
+    assert math.isclose(red["fisher_p"], stats.fisher_exact_p(cells[0, 0], cells[0, 1], cells[1, 0], cells[1, 1]))
+    assert got["alcohol"]["n00"] is None
+
+    a, b = windows
+    base = a["quality"].value_counts()
+    cur = b["quality"][b["quality"].isin(base.index)].value_counts().reindex(base.index, fill_value=0)
+    expected = cur.sum() * base / base.sum()
+    chi = float(((cur - expected) ** 2 / expected).sum())
+    row = wm.wine_quality_goodness_of_fit(spark, mid_dir).first()
+    assert math.isclose(row["statistic"], chi, rel_tol=1e-9) and row["dof"] == len(base) - 1
+    assert math.isclose(row["p_value"], stats.chi2_upper_tail(chi, len(base) - 1), rel_tol=1e-9)
