@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemill.operators.relational import group_argmax
 from lakemill.session import workspace
+from lakemill.sources.sinks import write_partitioned
 from lakemill.sources.tables import read_table
 
 
@@ -23,7 +24,7 @@ def passenger_income_summary(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, "passenger_income", folder)
     target = f"{ws}/passengers_by_sex"
     rows = passengers_with_finances(spark, folder).filter(F.col("age").isNotNull())
-    rows.repartition("sex").write.mode("overwrite").partitionBy("sex").parquet(target)
+    write_partitioned(rows, target, ["sex"])
     stored = spark.read.parquet(target)
     return stored.groupBy("sex").agg(
         F.avg("monthly_income").alias("avg_income"), F.max("age").alias("max_age"))

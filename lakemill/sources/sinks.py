@@ -25,9 +25,13 @@ def write_append(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """One folder per value of ``by``; rows are first grouped by those values so
-    each task writes few files."""
-    df.repartition(*by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    """One folder per value of ``by``.
+
+    Rows are sorted by the partition values within each task, not shuffled
+    by them: each task writes its own file per value, one at a time, and a
+    value holding a large share of the rows is still written by many tasks.
+    """
+    df.sortWithinPartitions(*by).write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, by: Sequence[str]) -> None:
