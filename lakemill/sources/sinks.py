@@ -34,10 +34,21 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     df.sortWithinPartitions(*by).write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
+def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows with near keys in the same partitions, sorted within them.
+
+    A hash of the whole row is a second range key, so one key value holding
+    a large share of the rows is cut over several partitions instead of
+    landing in one.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(*[F.col(c) for c in by], spread).sortWithinPartitions(*by)
+
+
 def write_clustered(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Keep rows with near keys in the same files, so the Parquet min/max
     statistics let readers skip files for filters on ``by``."""
-    df.repartitionByRange(*by).sortWithinPartitions(*by).write.mode("overwrite").parquet(path)
+    clustered(df, by).write.mode("overwrite").parquet(path)
 
 
 def schema_from_spec(spec: Mapping) -> T.StructType:
@@ -96,10 +107,8 @@ def table_from_spec(
     data = rows if rows is not None else spark.createDataFrame([], schema)
     data = data.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     required = [f.name for f in schema.fields if not f.nullable]
-    clustered = data
-    if spec.get("cluster_by"):
-        clustered = data.repartitionByRange(*spec["cluster_by"]).sortWithinPartitions(*spec["cluster_by"])
-    write_not_null(clustered, required, path)
+    ordered = clustered(data, spec["cluster_by"]) if spec.get("cluster_by") else data
+    write_not_null(ordered, required, path)
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema,
                               description=spec.get("comment"))
     props = table_properties(spec)
