@@ -162,3 +162,20 @@ SELECT CAST(restaurant_id AS BIGINT) AS restaurant_id, REGR_SLOPE(tip, total_bil
 FROM (SELECT DISTINCT ON (tip_id) * FROM tip_events) WHERE tip IS NOT NULL AND total_bill IS NOT NULL
 GROUP BY 1 HAVING COUNT(DISTINCT total_bill) >= 2
 """
+
+
+def tip_rate_by_party(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean tip as a share of the bill per party label and time of day, over
+    bills above zero, with the number of such tips."""
+    t = tips(spark, folder).filter(F.col("total_bill") > 0)
+    return t.groupBy(party_label(F.col("size")).alias("party"), "time").agg(
+        F.avg(F.col("tip") / F.col("total_bill")).alias("tip_rate"),
+        F.count(F.lit(1)).alias("tips"),
+    )
+
+
+TIP_RATE_BY_PARTY_SQL = """
+SELECT CASE WHEN size = 1 THEN 'alone' WHEN size = 2 THEN 'couple' WHEN size = 3 THEN 'small group'
+            ELSE 'large group' END AS party, time, AVG(tip / total_bill) AS tip_rate, COUNT(*) AS tips
+FROM tip_events WHERE total_bill > 0 GROUP BY 1, 2
+"""
