@@ -183,3 +183,36 @@ def chi2_contingency(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     p = F.when(F.col("k") <= 1, F.lit(1.0)).otherwise(chi2_p(F.col("statistic"), F.col("k") - 1))
     return out.select(*keys, "statistic", p.alias("p_value"), "k")
+
+
+def wilcoxon_signed_rank(pairs: DataFrame, keys: Sequence[str], a: str, b: str) -> DataFrame:
+    """Wilcoxon signed-rank test of paired values ``a`` and ``b`` per group.
+
+    Differences of zero are dropped; absolute differences get mid-ranks from
+    counts per distinct value; ``w_plus`` is the rank sum of positive
+    differences.  The p-value is the two-sided normal approximation with a
+    tie correction and a 0.5 continuity correction.
+    """
+    keys = list(keys)
+    d = pairs.select(*keys, (F.col(a) - F.col(b)).alias("_d")).filter(
+        F.col("_d").isNotNull() & ~F.isnan("_d") & (F.col("_d") != 0))
+    counts = counts_per_value(
+        d.withColumn("value", F.abs("_d")), keys, "value",
+        {"pos": (F.col("_d") > 0).cast("int"), "all": F.lit(1)},
+    )
+    cum = cumulative_counts(counts, keys, "value", ["pos", "all"])
+    t = F.col("all")
+    midrank = F.col("cum_all") - t + (t + 1) / 2.0
+    out = cum.groupBy(*keys).agg(
+        F.sum(F.col("pos") * midrank).alias("w_plus"),
+        F.first("total_all").cast("double").alias("n"),
+        F.sum(t.cast("double") ** 3 - t).alias("ties"),
+    )
+    n = F.col("n")
+    mean = n * (n + 1) / 4
+    sigma = F.sqrt(n * (n + 1) * (2 * n + 1) / 24 - F.col("ties") / 48)
+    z = (F.abs(F.col("w_plus") - mean) - 0.5) / sigma
+    return out.select(
+        *keys, "w_plus", n.cast("bigint").alias("n"),
+        F.when(sigma > 0, F.least(F.lit(1.0), 2 * normal_p(z))).alias("p_value"),
+    )

@@ -182,3 +182,24 @@ def test_label_association_and_goodness_of_fit(spark, mid_dir, windows):
     row = wm.wine_quality_goodness_of_fit(spark, mid_dir).first()
     assert math.isclose(row["statistic"], chi, rel_tol=1e-9) and row["dof"] == len(base) - 1
     assert math.isclose(row["p_value"], stats.chi2_upper_tail(chi, len(base) - 1), rel_tol=1e-9)
+
+
+def test_wilcoxon_signed_rank_against_direct_computation(spark):
+    from lakemill.operators import drift
+
+    rng = np.random.default_rng(5)
+    a = np.round(rng.normal(10, 2, 300), 1)
+    b = np.round(a + rng.normal(0.3, 1, 300), 1)
+    rows = [("f", float(x), float(y)) for x, y in zip(a, b)] + [("f", None, 1.0)]
+    df = spark.createDataFrame(rows, "feature string, a double, b double")
+    got = drift.wilcoxon_signed_rank(df, ["feature"], "a", "b").first()
+    d = a - b
+    d = d[d != 0]
+    ranks = pd.Series(np.abs(d)).rank(method="average").to_numpy()
+    w_plus = ranks[d > 0].sum()
+    n = len(d)
+    t = pd.Series(np.abs(d)).value_counts().to_numpy(dtype=float)
+    sigma = math.sqrt(n * (n + 1) * (2 * n + 1) / 24 - (t ** 3 - t).sum() / 48)
+    z = (abs(w_plus - n * (n + 1) / 4) - 0.5) / sigma
+    assert got["n"] == n and math.isclose(got["w_plus"], w_plus, rel_tol=1e-12)
+    assert math.isclose(got["p_value"], min(1.0, 2 * stats.normal_upper_tail(z)), rel_tol=1e-9)
