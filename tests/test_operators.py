@@ -12,7 +12,6 @@ from lakemill.operators import changes, drift, frames, quality
 from lakemill.operators.policies import Policy, mask, redact
 from lakemill.operators.relational import group_argmax, latest_per_key, with_group_total
 from lakemill.sources import files
-from lakemill.streaming import operators as sops
 from lakemill.streaming import sources as ssrc
 
 
