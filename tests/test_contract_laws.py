@@ -1,4 +1,4 @@
-"""Jobs whose results are judged by a law or a bound rather than by exact rows."""
+"""Jobs whose results are checked by a law or a bound rather than by exact rows."""
 
 import json
 import math

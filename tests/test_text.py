@@ -7,7 +7,7 @@ from tests.compare import assert_matches_sql
 from tests.conftest import duck
 
 
-def reference_chunks(s: str, size: int = 500) -> list[str]:
+def rule_chunks(s: str, size: int = 500) -> list[str]:
     """Direct statement of the cutting rule, for comparison."""
     out, i, n = [], 0, len(s)
     while True:
@@ -34,7 +34,7 @@ def test_chunks_follow_the_rule_on_made_up_text(spark):
     got = retrieval.chunk_documents(df, 500).orderBy("doc_id", "chunk_no").collect()
     for doc_id, s in docs:
         mine = [r["text"] for r in got if r["doc_id"] == doc_id]
-        assert mine == reference_chunks(s), doc_id
+        assert mine == rule_chunks(s), doc_id
 
 
 def test_document_chunks_match_rule(spark, mid_dir):
@@ -42,7 +42,7 @@ def test_document_chunks_match_rule(spark, mid_dir):
     got = text.document_chunks(spark, mid_dir).filter(
         "doc_id in ({})".format(",".join(map(str, docs["doc_id"])))).orderBy("doc_id", "chunk_no").collect()
     for _, row in docs.iterrows():
-        assert [r["text"] for r in got if r["doc_id"] == row["doc_id"]] == reference_chunks(row["text"])
+        assert [r["text"] for r in got if r["doc_id"] == row["doc_id"]] == rule_chunks(row["text"])
 
 
 def test_nearest_embeddings_match_sql(spark, mid_dir):
