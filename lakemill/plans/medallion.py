@@ -72,10 +72,21 @@ def _bronze_schema(feed: Feed) -> T.StructType:
     return T.StructType(feed.schema.fields + LINEAGE.fields)
 
 
-def load_bronze(spark: SparkSession, source: str, glob: str | None, feed: Feed, ws: str) -> str:
+CSV_OPTIONS = {
+    "header": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+    "recursiveFileLookup": "true",
+    "multiLine": "true",
+}
+
+
+def load_bronze(
+    spark: SparkSession, source: str, glob: str | None, feed: Feed, ws: str,
+    fmt: str = "parquet", options: dict[str, str] | None = None,
+) -> str:
     """Append newly landed files of one feed to its bronze table."""
     path = f"{ws}/bronze/{feed.name}"
-    stream = read_landed(spark, source, feed.schema, fmt="parquet", glob=glob)
+    stream = read_landed(spark, source, feed.schema, fmt=fmt, glob=glob, options=options)
     run_to_table(with_lineage(stream), path, f"{ws}/_checkpoints/bronze_{feed.name}")
     return path
 
@@ -131,11 +142,14 @@ def publish_gold(spark: SparkSession, valid_sales: str, ws: str) -> DataFrame:
     return spark.read.parquet(gold).select(*GOLD_COLUMNS)
 
 
-def _run(spark: SparkSession, folder: str, latest: bool, job: str) -> DataFrame:
+def _run(spark: SparkSession, folder: str, latest: bool, job: str, landed_csv: bool = False) -> DataFrame:
     ws = workspace(spark, job, folder)
 
     def one_feed(feed: Feed) -> str:
-        bronze = load_bronze(spark, folder, f"{feed.name}.parquet", feed, ws)
+        if landed_csv:
+            bronze = load_bronze(spark, f"{folder}/{feed.name}", "*.csv", feed, ws, "csv", CSV_OPTIONS)
+        else:
+            bronze = load_bronze(spark, folder, f"{feed.name}.parquet", feed, ws)
         silver = load_silver_latest if latest else load_silver
         valid, _ = silver(spark, bronze, feed, ws)
         return valid
@@ -151,6 +165,15 @@ def sales_medallion(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, latest=False, job="sales_medallion")
 
 
+def medallion_from_landing(spark: SparkSession, landing: str, latest: bool = False) -> DataFrame:
+    """The medallion pipeline over CSV feeds landed as ``landing/<feed>/*.csv``.
+
+    Each feed's files carry a header and the feed's columns in declared order;
+    rerunning picks up only files that arrived since the last run.
+    """
+    return _run(spark, landing, latest=latest, job="medallion_landing", landed_csv=True)
+
+
 def sales_medallion_cdc(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`sales_medallion`, keeping only the latest row per key before quarantine."""
     return _run(spark, folder, latest=True, job="sales_medallion_cdc")
