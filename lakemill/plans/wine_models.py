@@ -102,6 +102,10 @@ def wine_alcohol_feature_regression(spark: SparkSession, folder: str) -> DataFra
     rf = RandomForestRegressor(labelCol="alcohol", featuresCol="features", maxDepth=3, numTrees=20, seed=SEED)
     model = models.pipeline([*models.imputed_features(feature_cols), rf]).fit(train)
     model = models.save_and_reload(model, f"{ws}/model")
+    # the model is stored with the lookups that give it its features
+    spark.createDataFrame([(f"{ws}/wine_features", "wine_id", ",".join(feature_cols))],
+                          "feature_table string, keys string, features string").write.mode(
+        "overwrite").json(f"{ws}/model_lookups")
     keys = spine.filter("split = 'test'").select("wine_id")
     scored = model.transform(training_set(keys, [lookup]))
     return scored.join(spine.select("wine_id", "alcohol"), "wine_id").select("wine_id", "alcohol", "prediction")
