@@ -111,11 +111,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+# files per micro-batch when a job does not say otherwise
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def read_stream(
     spark: SparkSession,
     folder: str,
     name: str,
-    max_files_per_trigger: int | None = 1000,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read the stored table ``name`` from ``folder`` as a stream of new files.
 
@@ -124,8 +128,9 @@ def read_stream(
     ``max_files_per_trigger`` bounds the size of each micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = max_files_per_trigger or MAX_FILES_PER_TRIGGER
+    if limit:
+        reader = reader.option("maxFilesPerTrigger", limit)
     path = table_path(folder, name)
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in local and os.path.isdir(local):
