@@ -44,13 +44,15 @@ class VersionedTable:
         root: str,
         merge: Callable[[DataFrame | None, DataFrame], DataFrame],
         keys: Sequence[str],
-        buckets: int = 64,
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.merge = merge
         self.keys = list(keys)
-        self.buckets = buckets
+        # a new table takes as many buckets as the session shuffles into;
+        # an existing table keeps the count stored in its manifest
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         self._superseded: list[str] = []
         self._written: set[str] = set()
 
@@ -71,17 +73,18 @@ class VersionedTable:
         if not versions:
             return {}
         raw = json.loads(files.read_text(self.spark, self._manifest_path(versions[-1])))
-        return {int(b): int(v) for b, v in raw.items()}
+        self.buckets = int(raw["buckets"])
+        return {int(b): int(v) for b, v in raw["versions"].items()}
 
     # --- batch --------------------------------------------------------------------
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        manifest = self._manifest(before=batch_id)
         batch = batch.withColumn("_bucket", bucket_column(self.keys, self.buckets)).persist()
         try:
             touched = sorted(r["_bucket"] for r in batch.select("_bucket").distinct().collect())
             if not touched:
                 return
-            manifest = self._manifest(before=batch_id)
             paths = [self._bucket_path(manifest[b], b) for b in touched if b in manifest]
             old = self.spark.read.parquet(*paths) if paths else None
             new = self.merge(old, batch.drop("_bucket"))
@@ -98,7 +101,8 @@ class VersionedTable:
                     updated[b] = batch_id
                 else:
                     updated.pop(b, None)
-            files.write_text(self.spark, self._manifest_path(batch_id), json.dumps(updated))
+            files.write_text(self.spark, self._manifest_path(batch_id),
+                             json.dumps({"buckets": self.buckets, "versions": updated}))
         finally:
             batch.unpersist()
         # data replaced by this version stays until the next version commits,

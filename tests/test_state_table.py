@@ -30,3 +30,11 @@ def test_batches_replays_and_untouched_buckets(spark, tmp_path):
     again = VersionedTable(spark, str(tmp_path / "t"), _add, ["k"], buckets=8)
     again(spark.createDataFrame([(3, 1)], "k long, v long"), 3)
     assert {r.k: r.v for r in again.read().collect()}[3] == 2
+
+
+def test_bucket_count_is_kept_by_the_table(spark, tmp_path):
+    first = VersionedTable(spark, str(tmp_path / "t"), _add, ["k"], buckets=4)
+    first(spark.createDataFrame([(k, 1) for k in range(10)], "k long, v long"), 0)
+    later = VersionedTable(spark, str(tmp_path / "t"), _add, ["k"], buckets=32)
+    later(spark.createDataFrame([(k, 1) for k in range(10)], "k long, v long"), 1)
+    assert {r.k: r.v for r in later.read().collect()} == {k: 2 for k in range(10)}
