@@ -9,6 +9,8 @@ rows or on partitioning.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
@@ -288,14 +290,14 @@ def good_wine_cross_validation(spark: SparkSession, folder: str, folds: int = 5)
     data = _good_rows(spark, folder).withColumn("fold", models.hash_fold("wine_id", folds, SEED))
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(data).cache()
 
-    def one(p):
-        f = p["fold"]
+    def one(f: int) -> tuple[int, int, float]:
         model = LogisticRegression(labelCol="good", maxIter=100).fit(data.filter(F.col("fold") != f))
         pred = models.positive_probability(model.transform(data.filter(F.col("fold") == f)))
-        return _auc(pred), pred.count()
+        return f, pred.count(), _auc(pred)
 
-    done = models.run_trials([{"fold": f} for f in range(folds)], lambda p: one(p))
-    rows = [(t.params["fold"], int(t.model), float(t.score)) for t in done]
+    # the folds are fitted at the same time, each from its own driver thread
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        rows = list(pool.map(one, range(folds)))
     rows.append((-1, sum(r[1] for r in rows), float(np.mean([r[2] for r in rows]))))
     return spark.createDataFrame(rows, "fold int, test_rows bigint, auc double")
 
