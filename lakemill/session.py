@@ -27,9 +27,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        # Spark adds a folder per application below the folder it was given;
+        # jobs keep their state beside it, so a restarted application finds it
+        return current.rstrip("/").rsplit("/", 1)[0]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage so "
@@ -37,7 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="lakemill-")
     sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    return root
 
 
 def _strip_scheme(path: str) -> str:
