@@ -35,3 +35,30 @@ def test_existing_table_is_kept_unless_replaced(spark, tmp_path):
     again = sinks.table_from_spec(spark, spec, str(tmp_path / "b"), spark.createDataFrame([(2,), (3,)], "x int"),
                                   database="spec_test", replace=False)
     assert [r.x for r in again.collect()] == [1]
+
+
+def test_insert_describe_and_clustered_write(spark, tmp_path):
+    spec = {"table": "inserted", "comment": "made-up rows for the test",
+            "columns": [{"name": "k", "type": "int", "nullable": False, "comment": "key"},
+                        {"name": "v", "type": "string"}]}
+    sinks.table_from_spec(spark, spec, str(tmp_path / "t"), spark.createDataFrame([(1, "a")], "k int, v string"),
+                          database="spec_test", replace=True)
+    sinks.insert_into(spark, "spec_test.inserted", spark.createDataFrame([("b", 2)], "v string, k int"))
+    assert sorted((r.k, r.v) for r in spark.table("spec_test.inserted").collect()) == [(1, "a"), (2, "b")]
+    described = {r.col_name: r.comment for r in sinks.describe_table(spark, "spec_test.inserted").collect()}
+    assert described["k"] == "key"
+    sinks.tag_table(spark, "spec_test.inserted", {"owner_team": "retail"}, column="v")
+    assert {r.tag: r.value for r in sinks.table_tags(spark, "spec_test.inserted").collect()}["v.owner_team"] == "retail"
+    # one hot key value next to many small ones; partition merging is off so
+    # that the range partitions of this small frame stay visible as files
+    rows = spark.createDataFrame([(0 if i % 3 == 0 else i, i) for i in range(3000)], "k int, v int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_clustered(rows, str(tmp_path / "c"), ["k"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    back = spark.read.parquet(str(tmp_path / "c"))
+    assert back.count() == 3000
+    files = [f for f in (tmp_path / "c").iterdir() if f.name.endswith(".parquet")]
+    hot = [f for f in files if spark.read.parquet(str(f)).filter("k = 0").count() > 0]
+    assert len(hot) > 1
