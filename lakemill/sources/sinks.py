@@ -24,14 +24,24 @@ def write_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """One folder per value of ``by``.
-
-    Rows are sorted by the partition values within each task, not shuffled
-    by them: each task writes its own file per value, one at a time, and a
-    value holding a large share of the rows is still written by many tasks.
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], rows_per_file: int = 1_000_000) -> None:
+    """One folder per value of ``by``, with files of about ``rows_per_file`` rows.
+
+    One aggregate counts the rows of every partition value - a table with one
+    row per folder being written.  Each value is then given as many writers
+    as its size needs, by a hash of the row, so a value holding a large share
+    of the rows is written by many tasks and a small value by one, instead of
+    every task writing a small file for every value.
     """
-    df.sortWithinPartitions(*by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    by = list(by)
+    sizes = df.groupBy(*by).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_spread"))
+    left, right = df.alias("_rows"), sizes.alias("_sizes")
+    spread = left.join(right, [F.col(f"_rows.{c}").eqNullSafe(F.col(f"_sizes.{c}")) for c in by]).select(
+        *[F.col(f"_rows.{c}").alias(c) for c in df.columns], F.col("_sizes._spread").alias("_spread"))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_spread"))
+    (spread.withColumn("_writer", salt).repartition(*[F.col(c) for c in by], F.col("_writer"))
+     .drop("_spread", "_writer").write.mode("overwrite").partitionBy(*by).parquet(path))
 
 
 def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:

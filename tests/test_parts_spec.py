@@ -62,3 +62,18 @@ def test_insert_describe_and_clustered_write(spark, tmp_path):
     files = [f for f in (tmp_path / "c").iterdir() if f.name.endswith(".parquet")]
     hot = [f for f in files if spark.read.parquet(str(f)).filter("k = 0").count() > 0]
     assert len(hot) > 1
+
+
+def test_partitioned_write_spreads_a_hot_value(spark, tmp_path):
+    rows = spark.createDataFrame([("hot" if i % 2 else f"d{i % 7}", i) for i in range(4000)], "day string, v int")
+    # partition merging is off so that this small frame behaves like a large one
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_partitioned(rows, str(tmp_path / "p"), ["day"], rows_per_file=500)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    back = spark.read.parquet(str(tmp_path / "p"))
+    assert sorted(map(tuple, back.select("day", "v").collect())) == sorted(map(tuple, rows.collect()))
+    hot_files = [f for f in (tmp_path / "p" / "day=hot").iterdir() if f.name.endswith(".parquet")]
+    small_files = [f for f in (tmp_path / "p" / "day=d0").iterdir() if f.name.endswith(".parquet")]
+    assert len(hot_files) >= 2 and len(small_files) == 1
