@@ -179,3 +179,25 @@ SELECT CASE WHEN size = 1 THEN 'alone' WHEN size = 2 THEN 'couple' WHEN size = 3
             ELSE 'large group' END AS party, time, AVG(tip / total_bill) AS tip_rate, COUNT(*) AS tips
 FROM tip_events WHERE total_bill > 0 GROUP BY 1, 2
 """
+
+
+def income_by_cuisine(spark: SparkSession, folder: str) -> DataFrame:
+    """Bills, tips and their count per restaurant cuisine.
+
+    Tips are summed per restaurant first, so the join to the restaurant
+    table moves one row per restaurant rather than one per tip; tips of no
+    known restaurant (id 0 or missing) drop out.
+    """
+    per_restaurant = tips(spark, folder).groupBy(F.col("restaurant_id").cast("bigint").alias("id")).agg(
+        F.sum("total_bill").alias("income"), F.sum("tip").alias("tips_total"), F.count(F.lit(1)).alias("tips"))
+    restaurants = read_table(spark, folder, "restaurants").select("id", "cuisine")
+    return per_restaurant.join(restaurants, "id").groupBy("cuisine").agg(
+        F.sum("income").alias("income"), F.sum("tips_total").alias("tips_total"),
+        F.sum("tips").cast("bigint").alias("tips"))
+
+
+INCOME_BY_CUISINE_SQL = """
+SELECT r.cuisine, SUM(t.total_bill) AS income, SUM(t.tip) AS tips_total, COUNT(*) AS tips
+FROM tip_events t JOIN restaurants r ON CAST(t.restaurant_id AS BIGINT) = r.id
+GROUP BY r.cuisine
+"""
