@@ -87,3 +87,35 @@ def test_feature_table_regression(spark, mid_dir):
 def test_svm_search_finds_an_accurate_colour_model(spark, mid_dir):
     trials = wm.wine_color_svm_search(spark, mid_dir).toPandas()
     assert len(trials) == 16 and trials["cv_accuracy"].max() >= 0.9
+
+
+def test_boosted_classifier_separates_good_wine(spark, mid_dir):
+    from lakemill.operators.evaluation import roc_auc
+
+    scored = wm.wine_quality_classifier(spark, mid_dir)
+    assert scored.filter("score < 0 OR score > 1 OR score IS NULL").count() == 0
+    assert roc_auc(scored, [], "score", "good").first()["auc"] >= 0.8
+
+
+def test_regularization_path_starts_at_zero_and_minimises(spark, mid_dir):
+    path = wm.alcohol_regularization_path(spark, mid_dir).toPandas()
+    assert path["step"].nunique() == 100
+    assert (path[path["step"] == 0]["coefficient"].abs() < 1e-12).all()
+    alphas = path.groupby("step")["alpha"].first().to_numpy()
+    assert np.all(np.diff(alphas) < 0) and math.isclose(alphas[-1] / alphas[0], 0.005, rel_tol=1e-9)
+    rows = pd.read_parquet(f"{mid_dir}/wine_samples.parquet").drop_duplicates("wine_id").dropna(
+        subset=["alcohol", *wm.PREDICTORS])
+    x = rows[wm.PREDICTORS].to_numpy(float)
+    y = rows["alcohol"].to_numpy(float)
+    x, y = x - x.mean(0), y - y.mean()
+    step = path[path["step"] == 60].set_index("term").loc[wm.PREDICTORS]
+    a, w = step["alpha"].iloc[0], step["coefficient"].to_numpy()
+
+    def objective(v):
+        r = y - x @ v
+        return r @ r / (2 * len(y)) + a * 0.5 * np.abs(v).sum() + a * 0.25 * v @ v
+
+    best = objective(w)
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        assert objective(w + rng.normal(0, 1e-3, len(w))) >= best * (1 - 1e-9)
