@@ -27,8 +27,6 @@ from lakemill.llm import words as W
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# bits of the map of benchmark shingles: at most 16 MB reach the executors
-MAP_BITS = 27
 
 
 def benchmark_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -51,28 +49,22 @@ def _shingles(words: F.Column, size: int) -> F.Column:
 
 def _shingle_map(windows: DataFrame, size: int) -> tuple[np.ndarray, list[int], int]:
     """Bit map of the windows' shingles, the shingles' lengths, and the shortest window's length."""
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.blocks(batches, "shingle"):
             split = W.split(batch["shingle"], W.alphanumeric_bytes())
-            hashes = W.spans(split.sums(), split.first[:-1], split.first[1:]) >> np.uint64(64 - MAP_BITS)
-            yield pa.record_batch({"bit": pa.array(np.unique(hashes).astype(np.int64) + 1)})
+            found = W.spans(split.sums(), split.first[:-1], split.first[1:])
+            yield pa.record_batch({"hash": pa.array(np.unique(found).view(np.int64))})
 
     shape = windows.agg(F.min(F.size("window")), F.collect_set(F.least(F.size("window"), F.lit(size)))).first()
-    marked = np.zeros(1 << (MAP_BITS - 3), np.uint8)
-    found = (windows.select(F.explode(_shingles(F.col("window"), size)).alias("shingle"))
-             .mapInArrow(bits, "bit long")
-             .groupBy(F.bitmap_bucket_number("bit").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
-    for part, bits_of_part in found.toLocalIterator():
-        at = (part - 1) * 4096
-        marked[at:at + 4096] = np.frombuffer(bits_of_part, np.uint8)
-    return marked, sorted(shape[1] or []), shape[0] or 1
+    shingles = windows.select(F.explode(_shingles(F.col("window"), size)).alias("shingle"))
+    marks = W.mark(shingles.mapInArrow(hashes, "hash long"), "hash")
+    return marks, sorted(shape[1] or []), shape[0] or 1
 
 
 def _stretches(docs: DataFrame, windows: DataFrame, size: int) -> tuple[DataFrame, list[int]]:
     """Per document its number of words and the stretches that consist of benchmark shingles; the shingles' lengths."""
-    marked, sizes, shortest = _shingle_map(windows, size)
-    shared = docs.sparkSession.sparkContext.broadcast(marked)
+    marks, sizes, shortest = _shingle_map(windows, size)
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, known = W.alphanumeric_bytes(), shared.value
@@ -81,8 +73,7 @@ def _stretches(docs: DataFrame, windows: DataFrame, size: int) -> tuple[DataFram
             covered, sums = np.zeros(len(split) + 1, np.int64), split.sums()
             for n in sizes:
                 start, hashes = W.windows(split, n, sums)
-                bit = (hashes >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-                start = start[(known[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0]
+                start = start[W.marked(known, hashes)]
                 covered[start] += 1  # each word starts at most one run of n words
                 covered[start + n] -= 1
             inside = np.cumsum(covered)[:-1] > 0

@@ -11,7 +11,7 @@ the search narrows in three steps, all exact:
    anchors; an anchor of one document alone needs no further look.
 2. Equal stretches hold equal windows: all but the first document's copy go.
 3. Where an anchor stands in different stretches, as at the edges of a shared
-   passage, one copy of each is cut into windows, and these are compared.
+   passage, the windows of one copy of each are compared.
 
 All grouping is by hashes with partial aggregation, and the joins are plain
 equi-joins whose hot keys Spark can split.
@@ -23,7 +23,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,80 +42,64 @@ def _least(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def _stretches(docs: DataFrame, window: int, anchor: int) -> DataFrame:
-    """Runs of windows with a common anchor: where they start, how many they are, and a hash of their words."""
+def _stretches(docs: DataFrame, window: int, anchor: int, shared: np.ndarray | None = None, mixed: np.ndarray | None = None) -> DataFrame:
+    """Runs of windows with a common anchor: where they start, how many they are, and a hash of their words.
+
+    The maps ``shared`` and ``mixed`` say which anchors' stretches to give,
+    and for which of them to list the hash of every window.
+    """
+    maps = docs.sparkSession.sparkContext.broadcast((shared, mixed))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = W.non_space_bytes()
+        table, (shared, mixed) = W.non_space_bytes(), maps.value
         for batch in W.blocks(batches):
             split = W.split(batch["text"], table)
-            if len(split) < window:
-                continue
-            sums, at = split.sums(), np.arange(len(split) - anchor + 1)
-            least = _least(W.spans(sums, at, at + anchor), window - anchor + 1)
-            rows = split.rows()
-            start = np.flatnonzero(rows[: len(rows) - window + 1] == rows[window - 1:])
+            sums = split.sums()
+            start, hashes = W.windows(split, window, sums)
             if not len(start):
                 continue
-            key = least[start]
+            at = np.arange(len(split) - anchor + 1)
+            key = _least(W.spans(sums, at, at + anchor), window - anchor + 1)[start]
             new = np.ones(len(start), bool)
             new[1:] = (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)
             first = np.flatnonzero(new)
             n = np.diff(np.append(first, len(start)))
-            begin = start[first]
-            row = rows[begin]
+            if shared is not None:
+                kept = W.marked(shared, key[first])
+                first, n = first[kept], n[kept]
+            begin, key = start[first], key[first]
+            row = split.rows()[begin]
+            listed = np.where(W.marked(mixed, key), n, 0) if mixed is not None else np.zeros(len(n), np.int64)
+            step = np.arange(listed.sum()) - np.repeat(np.cumsum(listed) - listed, listed)
+            windows = hashes[np.repeat(first, listed) + step]
             yield pa.record_batch({
                 "doc_id": batch["doc_id"].take(pa.array(row)), "text_hash": batch["text_hash"].take(pa.array(row)),
-                "anchor": pa.array(key[first].view(np.int64)),
+                "anchor": pa.array(key.view(np.int64)),
                 "stretch": pa.array(W.spans(sums, begin, begin + n + window - 1).view(np.int64)),
-                "start": pa.array((begin - split.first[row]).astype(np.int32)), "n": pa.array(n.astype(np.int32))})
-
-    return docs.mapInArrow(scan, "doc_id long, text_hash long, anchor long, stretch long, start int, n int")
-
-
-def _windows(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """The windows of one copy of each wanted stretch, by hash."""
-    places = wanted.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("anchor", "stretch", "start", "n")).alias("places"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = W.non_space_bytes()
-        for batch in W.blocks(batches):
-            split = W.split(batch["text"], table)
-            sums, places = split.sums(), batch["places"]
-            place = places.flatten()
-            row = np.repeat(np.arange(batch.num_rows), np.asarray(pc.list_value_length(places)))
-            n = np.asarray(place.field("n")).astype(np.int64)
-            each = np.repeat(np.arange(len(n)), n)
-            step = np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
-            at = split.first[row][each] + np.asarray(place.field("start"))[each] + step
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"].take(pa.array(row[each])), "anchor": place.field("anchor").take(pa.array(each)),
-                "stretch": place.field("stretch").take(pa.array(each)), "step": pa.array(step.astype(np.int32)),
-                "window": pa.array(W.spans(sums, at, at + window).view(np.int64))})
+                "start": pa.array((begin - split.first[row]).astype(np.int32)), "n": pa.array(n.astype(np.int32)),
+                "windows": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(listed)), pa.int32()), pa.array(windows.view(np.int64)))})
 
-    return docs.join(places, ["doc_id", "text_hash"]).select("doc_id", "text", "places").mapInArrow(
-        cut, "doc_id long, anchor long, stretch long, step int, window long")
+    return docs.mapInArrow(scan, "doc_id long, text_hash long, anchor long, stretch long, start int, n int, windows array<long>")
 
 
 def repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
     """Places of repeated windows: ``doc_id``, ``text_hash`` and ``places``, a list of first word and window count."""
-    found = _stretches(docs, window, anchor)
-    shared = W.stored(found.groupBy("anchor").agg(
+    shared = W.stored(_stretches(docs, window, anchor).groupBy("anchor").agg(
         (F.min("stretch") != F.max("stretch")).alias("mixed"), (F.min("doc_id") < F.max("doc_id")).alias("shared"))
         .where("shared").drop("shared"))
-    repeated = W.stored(found.join(shared, "anchor"))
-    firsts = W.stored(repeated.groupBy("anchor", "stretch", "mixed").agg(
-        F.min(F.struct("doc_id", "text_hash", "start", "n")).alias("first")))
-
-    parts = W.stored(_windows(docs, firsts.where("mixed").select("anchor", "stretch", "first.*"), window))
+    # scanning the texts again costs less than keeping or shuffling the stretches of unshared anchors
+    again = _stretches(docs, window, anchor, W.mark(shared, "anchor"), W.mark(shared.where("mixed"), "anchor"))
+    repeated = W.stored(again.join(shared, "anchor"))
+    firsts = W.stored(repeated.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first_id")))
+
+    copies = repeated.join(firsts, ["anchor", "stretch"])
+    parts = copies.where("mixed and doc_id = first_id").select(
+        "anchor", "doc_id", "text_hash", "start", F.posexplode("windows").alias("step", "window"))
     holders = W.stored(parts.groupBy("anchor", "window").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
                        .where("holder < last").drop("last"))
-    late = parts.join(holders, ["anchor", "window"]).where("holder < doc_id").select("anchor", "stretch", "step").distinct()
-
-    copies = repeated.join(firsts.select("anchor", "stretch", F.col("first.doc_id").alias("first_id")), ["anchor", "stretch"])
-    whole = copies.where("doc_id > first_id").select("doc_id", "text_hash", "start", "n")
-    some = copies.where("doc_id = first_id and mixed").join(late, ["anchor", "stretch"]).select(
+    some = parts.join(holders, ["anchor", "window"]).where("holder < doc_id").select(
         "doc_id", "text_hash", (F.col("start") + F.col("step")).alias("start"), F.lit(1).alias("n"))
+    whole = copies.where("doc_id > first_id").select("doc_id", "text_hash", "start", "n")
     return whole.union(some).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "n")).alias("places"))
 
 
@@ -128,8 +111,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor
     one document.  A row without an id is kept whole and takes no part in the
     search.  Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    places = repeated_words(docs.where("doc_id is not null"), window, anchor)
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_hash"))
+    places = W.stored(repeated_words(docs.where("doc_id is not null"), window, anchor))
+    maps = docs.sparkSession.sparkContext.broadcast(W.mark(places, "text_hash"))
+
+    def choose(batches: Iterator[pa.RecordBatch], repeats: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(W.marked(maps.value, np.asarray(batch["text_hash"])) == repeats))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.blocks(batches):
@@ -149,5 +137,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": pa.array(totals, pa.int64()),
                                    "n_removed": pa.array(removed, pa.int64()), "text": pa.array(texts, pa.binary()).cast(pa.string())})
 
-    return docs.join(places, ["doc_id", "text_hash"], "left").select("doc_id", "text", "places").mapInArrow(
+    # only texts that may have repeats are shuffled to meet their places
+    with_repeats = docs.mapInArrow(lambda batches: choose(batches, True), docs.schema).join(places, ["doc_id", "text_hash"], "left")
+    others = docs.mapInArrow(lambda batches: choose(batches, False), docs.schema).withColumn("places", F.lit(None).cast(places.schema["places"].dataType))
+    return with_repeats.unionByName(others).select("doc_id", "text", "places").mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, text string")

@@ -9,6 +9,7 @@ hashes, so that every window of a text costs the same few steps at any length.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,11 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakemill.session import checkpoint_root
 
 # bytes of text handled at once; arrays of 8 bytes per byte of text stay near 100 MB
 BLOCK_BYTES = 2 << 20
+# bits of a map of hashes: 16 MB reach each executor
+MAP_BITS = 27
 
 _BYTE_VALUES = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _LETTER_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -166,6 +170,29 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             start = end
 
 
+def mark(df: DataFrame, column: str) -> np.ndarray:
+    """A bit map of the 64-bit hashes in ``column``, of the same size for any number of them.
+
+    :func:`marked` finds every hash again; the fuller the map, the more
+    others it lets pass.  It serves to leave out early what an exact join
+    would drop later.
+    """
+    bit = F.shiftrightunsigned(column, 64 - MAP_BITS) + 1
+    parts = df.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    marks = np.zeros(1 << (MAP_BITS - 3), np.uint8)
+    for part, bits in parts.toLocalIterator():
+        at = (part - 1) * len(bits)
+        marks[at:at + len(bits)] = np.frombuffer(bits, np.uint8)
+    return marks
+
+
+def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes are in the map, or seem to be."""
+    bit = (hashes.view(np.uint64) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+    return (marks[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder: computed once, and kept when executors are lost."""
     sc = df.sparkSession.sparkContext
@@ -173,3 +200,15 @@ def stored(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return df.checkpoint()
+
+
+def stored_table(df: DataFrame) -> DataFrame:
+    """As :func:`stored`, for tables that loops join again and again.
+
+    A checkpoint keeps the planner's guess of its size, which joins multiply
+    from round to round until planning takes longer than the job; a Parquet
+    table has its true size.  It stays in the checkpoint folder.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/lakemill/rounds/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
