@@ -113,11 +113,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_hash"))
     places = W.stored(repeated_words(docs.where("doc_id is not null"), window, anchor))
-    maps = docs.sparkSession.sparkContext.broadcast(W.mark(places, "text_hash"))
-
-    def choose(batches: Iterator[pa.RecordBatch], repeats: bool) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(W.marked(maps.value, np.asarray(batch["text_hash"])) == repeats))
+    marks = W.mark(places, "text_hash")
+    maps = docs.sparkSession.sparkContext.broadcast(marks)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.blocks(batches):
@@ -137,8 +134,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": pa.array(totals, pa.int64()),
                                    "n_removed": pa.array(removed, pa.int64()), "text": pa.array(texts, pa.binary()).cast(pa.string())})
 
+    def pass_unmarked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return remove(b.filter(pa.array(~W.marked(maps.value, np.asarray(b["text_hash"])))) for b in batches)
+
     # only texts that may have repeats are shuffled to meet their places
-    with_repeats = docs.mapInArrow(lambda batches: choose(batches, True), docs.schema).join(places, ["doc_id", "text_hash"], "left")
-    others = docs.mapInArrow(lambda batches: choose(batches, False), docs.schema).withColumn("places", F.lit(None).cast(places.schema["places"].dataType))
-    return with_repeats.unionByName(others).select("doc_id", "text", "places").mapInArrow(
-        remove, "doc_id long, n_words long, n_removed long, text string")
+    result = "doc_id long, n_words long, n_removed long, text string"
+    with_repeats = W.choose(docs, "text_hash", marks).join(places, ["doc_id", "text_hash"], "left")
+    others = docs.withColumn("places", F.lit(None).cast(places.schema["places"].dataType))
+    return with_repeats.select("doc_id", "text", "places").mapInArrow(remove, result).union(others.mapInArrow(pass_unmarked, result))

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from lakemill.session import checkpoint_root
 
-# bytes of text handled at once; arrays of 8 bytes per byte of text stay near 100 MB
-BLOCK_BYTES = 2 << 20
+# bytes of text handled at once; arrays of 8 bytes per byte of text stay near 50 MB
+BLOCK_BYTES = 1 << 20
 # bits of a map of hashes: 16 MB reach each executor
 MAP_BITS = 27
 
@@ -193,6 +193,13 @@ def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (marks[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
 
 
+def choose(rows: DataFrame, column: str, marks: np.ndarray) -> DataFrame:
+    """The rows whose 64-bit hash in ``column`` is in the map, and few others."""
+    shared = rows.sparkSession.sparkContext.broadcast(marks)
+    return rows.mapInArrow(lambda batches: (
+        b.filter(pa.array(marked(shared.value, np.asarray(b[column])))) for b in batches), rows.schema)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder: computed once, and kept when executors are lost."""
     sc = df.sparkSession.sparkContext
