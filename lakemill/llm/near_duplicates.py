@@ -10,8 +10,8 @@ compared exactly.
 Equal texts are one node from the start.  In a band's bucket all nodes are
 compared with one leader, the node that shares the most buckets with others:
 among edited copies of one text that is the least edited one, which is linked
-to whatever else is linked.  Nodes outside the leader's class then get a
-leader of their own, until a round links nothing more.  So a group of any size
+to whatever else is linked.  Nodes not linked to the leader then get a leader
+of their own, until a round links nothing more.  So a group of any size
 costs a few comparisons per member instead of one per pair.
 """
 
@@ -96,12 +96,6 @@ def _sketches(docs: DataFrame, size: int, bands: int, width: int) -> DataFrame:
 
 def _shingles_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """The shingle set of each node, from one of its documents."""
-    maps = docs.sparkSession.sparkContext.broadcast(W.mark(nodes.select(F.xxhash64("text_key").alias("h")), "h"))
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(W.marked(maps.value, np.asarray(batch["h"])))).drop_columns(["h"])
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = W.alphanumeric_bytes()
         for batch in W.blocks(batches):
@@ -110,7 +104,8 @@ def _shingles_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
             yield pa.record_batch({"node": batch["node"], "shingles": pa.ListArray.from_arrays(
                 pa.array(edges, pa.int32()), pa.array(hashes.view(np.int64)))})
 
-    texts = docs.withColumn("h", F.xxhash64("text_key")).mapInArrow(choose, docs.schema)
+    marks = W.mark(nodes.select(F.xxhash64("text_key").alias("h")), "h")
+    texts = W.choose(docs.withColumn("h", F.xxhash64("text_key")), "h", marks).drop("h")
     return (texts.join(nodes.select("node", "text_key", F.col("first_id").alias("doc_id")), ["text_key", "doc_id"])
             .select("node", "text").mapInArrow(cut, "node long, shingles array<long>").dropDuplicates(["node"]))
 
@@ -144,21 +139,19 @@ def _compare(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 def _link(members: DataFrame, sets: DataFrame, least: float) -> DataFrame | None:
     """Links between nodes that share a ``bucket``; None if there are none."""
-    links = labels = None
+    links = None
     while True:
         leaders = W.stored(members.groupBy("bucket").agg(
             F.max(F.struct("shared", "node")).alias("first"), F.count("*").alias("n")).where("n > 1")
             .select("bucket", F.col("first.node").alias("leader")))
-        rest = members.join(leaders, "bucket").where("node <> leader")
-        found = W.stored_table(_compare(rest.select("leader", "node").distinct(), sets, least))
+        rest = W.stored_table(members.join(leaders, "bucket").where("node <> leader"))
+        pairs = W.stored_table(rest.select("leader", "node").distinct())
+        either = pairs.select(F.xxhash64("leader").alias("h")).union(pairs.select(F.xxhash64("node")))
+        found = W.stored_table(_compare(pairs, W.choose(sets, "h", W.mark(either, "h")).drop("h"), least))
         if found.isEmpty():
             return links
         links = found if links is None else links.union(found)
-        labels = components(links)
-        leader_labels = labels.select(F.col("node").alias("leader"), F.col("label").alias("leader_label"))
-        members = W.stored_table(rest.join(labels, "node", "left").join(leader_labels, "leader", "left")
-                           .where("label is null or leader_label is null or label <> leader_label")
-                           .select("bucket", "node", "shared"))
+        members = rest.join(found.select(F.col("a").alias("leader"), F.col("b").alias("node")), ["leader", "node"], "left_anti").drop("leader")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE_WORDS,
@@ -179,7 +172,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
     sizes = W.stored(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
     found = W.stored(buckets.join(sizes, "bucket"))
     shared = W.stored(found.groupBy("node").agg(F.sum("n").alias("shared")))
-    sets = W.stored(_shingles_of(docs, nodes.join(shared, "node").select("node", "text_key", "first_id"), size))
+    sets = W.stored(_shingles_of(docs, nodes.join(shared, "node").select("node", "text_key", "first_id"), size).withColumn("h", F.xxhash64("node")))
     links = _link(W.stored(found.join(shared, "node").select("bucket", "node", "shared")), sets, similarity)
     classes = nodes.select("text_key", F.col("first_id").alias("class_id"))
     if links is not None:
