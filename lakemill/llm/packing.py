@@ -144,7 +144,7 @@ def _pack_share(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa
     moved = pa.array(np.asarray(flat.field("offset")) + np.repeat(base, inner))
     edges = np.concatenate([[0], np.cumsum(np.add.reduceat(inner, np.cumsum(per_bin) - per_bin))])
     out = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.StructArray.from_arrays([moved, flat.field("item")], ["offset", "item"]))
-    result = pa.table({"length": pa.array(np.add.reduceat(length, np.cumsum(per_bin) - per_bin)), "members": out})
+    result = pa.table({"length": pa.array(np.add.reduceat(length[order], np.cumsum(per_bin) - per_bin)), "members": out})
     yield from result.to_batches(max_chunksize=5_000)
 
 
