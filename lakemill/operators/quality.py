@@ -102,12 +102,17 @@ def not_null_check(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def write_not_null(df: DataFrame, columns: Sequence[str], path: str) -> None:
-    """Write ``df`` only when no constrained column holds NULL; else refuse."""
+def refuse_nulls(df: DataFrame, columns: Sequence[str]) -> None:
+    """Raise :class:`RuleViolation` if a constrained column holds NULL."""
     bad = [r for r in not_null_check(df, columns).collect() if not r["passes"]] if columns else []
     if bad:
         detail = ", ".join(f"{r['column_name']}: {r['null_rows']} NULL rows" for r in bad)
         raise RuleViolation(f"NOT NULL constraint violated: {detail}")
+
+
+def write_not_null(df: DataFrame, columns: Sequence[str], path: str) -> None:
+    """Write ``df`` only when no constrained column holds NULL; else refuse."""
+    refuse_nulls(df, columns)
     df.write.mode("overwrite").parquet(path)
 
 

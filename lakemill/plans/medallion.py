@@ -149,7 +149,8 @@ def _run(spark: SparkSession, folder: str, latest: bool, job: str, landed_csv: b
         if landed_csv:
             bronze = load_bronze(spark, f"{folder}/{feed.name}", "*.csv", feed, ws, "csv", CSV_OPTIONS)
         else:
-            bronze = load_bronze(spark, folder, f"{feed.name}.parquet", feed, ws)
+            source, names = tables.stream_source(spark, folder, feed.name)
+            bronze = load_bronze(spark, source, names, feed, ws)
         silver = load_silver_latest if latest else load_silver
         valid, _ = silver(spark, bronze, feed, ws)
         return valid
@@ -171,7 +172,7 @@ def medallion_from_landing(spark: SparkSession, landing: str, latest: bool = Fal
     Each feed's files carry a header and the feed's columns in declared order;
     rerunning picks up only files that arrived since the last run.
     """
-    return _run(spark, landing, latest=latest, job="medallion_landing", landed_csv=True)
+    return _run(spark, landing, latest=latest, job="medallion_landing_latest" if latest else "medallion_landing", landed_csv=True)
 
 
 def sales_medallion_cdc(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemill.operators.quality import write_not_null
+from lakemill.operators.quality import refuse_nulls
 
 TAG_PREFIX = "tag."
 
@@ -112,13 +112,14 @@ def table_from_spec(
     exists = spark.catalog.tableExists(name)
     if exists and not replace:
         return spark.table(name)
-    if exists:
-        spark.sql(f"DROP TABLE {name}")
     data = rows if rows is not None else spark.createDataFrame([], schema)
     data = data.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     required = [f.name for f in schema.fields if not f.nullable]
+    refuse_nulls(data, required)  # first, so that refused rows don't cost the old table
+    if exists:
+        spark.sql(f"DROP TABLE {name}")
     ordered = clustered(data, spec["cluster_by"]) if spec.get("cluster_by") else data
-    write_not_null(ordered, required, path)
+    ordered.write.mode("overwrite").parquet(path)
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema,
                               description=spec.get("comment"))
     props = table_properties(spec)

@@ -7,12 +7,11 @@ different table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakemill.session import table_path
+from lakemill.streaming import files
 
 _TS = T.TimestampType()
 _L = T.LongType()
@@ -111,8 +110,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-# files per micro-batch when a job does not say otherwise
-MAX_FILES_PER_TRIGGER = 1000
+# Files per micro-batch when a job does not say otherwise.  With no limit a
+# backlog is one batch, so the watermark cannot pass rows of files yet unread.
+MAX_FILES_PER_TRIGGER: int | None = None
+
+
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where a stream finds the stored table ``name``, and which file names there belong to it.
+
+    A table stored as a folder of parts is read as that folder.  Spark takes
+    no single file as a stream, so for one the folder around it is watched.
+    """
+    path = table_path(folder, name)
+    return (path, None) if files.is_folder(spark, path) else (folder, f"{name}.parquet")
 
 
 def read_stream(
@@ -131,8 +141,5 @@ def read_stream(
     limit = max_files_per_trigger or MAX_FILES_PER_TRIGGER
     if limit:
         reader = reader.option("maxFilesPerTrigger", limit)
-    path = table_path(folder, name)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isdir(local):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    source, names = stream_source(spark, folder, name)
+    return (reader.option("pathGlobFilter", names) if names else reader).parquet(source)
