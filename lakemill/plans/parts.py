@@ -1,4 +1,4 @@
-"""The parts table, created from its JSON specification."""
+"""A table of the demand for parts, created from its JSON specification."""
 
 from __future__ import annotations
 
@@ -13,26 +13,24 @@ from lakemill.session import workspace
 from lakemill.sources.sinks import table_from_spec
 from lakemill.session import table_path
 
-DATABASE = "lakemill_inventory"
+DATABASE = "lakemill_demand"
 
 
 def parts_spec() -> dict:
     return json.loads(resources.files("lakemill.plans").joinpath("specs/parts.json").read_text())
 
 
-def stocked_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per part: its number, brand as the plant, list price, and the
-    latest ship date of the part's order lines as its stock date."""
-    part = spark.read.parquet(table_path(folder, "part"))
-    shipped = spark.read.parquet(table_path(folder, "lineitem")).groupBy(
-        F.col("l_partkey").alias("p_partkey")).agg(F.max("l_shipdate").alias("stockdate"))
-    return part.join(shipped, "p_partkey", "left").select(
-        F.col("p_partkey").alias("partnumber"), F.col("stockdate").cast("timestamp").alias("stockdate"),
-        F.col("p_brand").alias("plant"), F.col("p_retailprice").alias("part_price"))
+def part_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per part: its type, and the lines, units and latest shipment of its orders."""
+    ordered = spark.read.parquet(table_path(folder, "lineitem")).groupBy(F.col("l_partkey").alias("p_partkey")).agg(
+        F.count("*").alias("lines"), F.sum("l_quantity").alias("units"), F.max("l_shipdate").alias("last_shipped"))
+    return spark.read.parquet(table_path(folder, "part")).join(ordered, "p_partkey", "left").select(
+        F.col("p_partkey").alias("part_id"), F.col("p_type").alias("part_type"),
+        F.coalesce("lines", F.lit(0)).alias("order_lines"), "units", "last_shipped")
 
 
 def parts_table_from_spec(spark: SparkSession, folder: str, replace: bool = True) -> DataFrame:
-    """Create or replace the parts table from its specification and load the parts.
+    """Create or replace the demand table from its specification and load it.
 
     Parts missing a NOT NULL column are kept out of the table and written to
     a table of rejected rows instead, so the constrained write can proceed.
@@ -40,18 +38,19 @@ def parts_table_from_spec(spark: SparkSession, folder: str, replace: bool = True
     ws = workspace(spark, "parts_table", folder)
     spec = parts_spec()
     required = [c["name"] for c in spec["columns"] if not c.get("nullable", True)]
-    rows = flag_quarantine(stocked_parts(spark, folder), required).persist()
+    rows = flag_quarantine(part_demand(spark, folder), required).persist()
     try:
-        rows.filter("is_quarantined").drop("is_quarantined").write.mode("overwrite").parquet(f"{ws}/parts_rejected")
-        return table_from_spec(spark, spec, f"{ws}/parts", rows.filter("NOT is_quarantined").drop("is_quarantined"),
+        rows.filter("is_quarantined").drop("is_quarantined").write.mode("overwrite").parquet(f"{ws}/rejected")
+        return table_from_spec(spark, spec, f"{ws}/part_demand", rows.filter("NOT is_quarantined").drop("is_quarantined"),
                                database=DATABASE, replace=replace)
     finally:
         rows.unpersist()
 
 
 PARTS_SQL = """
-SELECT CAST(p.p_partkey AS INTEGER) AS partnumber, s.stockdate, p.p_brand AS plant, p.p_retailprice AS part_price
-FROM part p LEFT JOIN (SELECT l_partkey, MAX(l_shipdate) AS stockdate FROM lineitem GROUP BY l_partkey) s
-  ON s.l_partkey = p.p_partkey
-WHERE p.p_partkey IS NOT NULL AND p.p_brand IS NOT NULL
+SELECT p_partkey AS part_id, ANY_VALUE(p_type) AS part_type, COUNT(l_partkey) AS order_lines,
+       CAST(SUM(l_quantity) AS DOUBLE) AS units, CAST(MAX(l_shipdate) AS TIMESTAMP) AS last_shipped
+FROM part LEFT JOIN lineitem ON l_partkey = p_partkey
+WHERE p_partkey IS NOT NULL AND p_type IS NOT NULL
+GROUP BY p_partkey
 """

@@ -128,11 +128,11 @@ def test_group_total_and_argmax_with_null_groups(spark):
 
 
 def test_merge_clauses_in_order(spark):
-    target = spark.createDataFrame([(1, 20.65), (2, 9.78), (3, 5.0)], "k int, bill double")
-    source = spark.createDataFrame([(1, 20.65, True), (2, 12.2, False), (4, 1.11, True)],
+    target = spark.createDataFrame([(7, 1.5), (8, 2.5), (9, 3.5)], "k int, bill double")
+    source = spark.createDataFrame([(9, None, True), (7, 40.0, False), (5, 6.0, False)],
                                    "k int, bill double, delete_row boolean")
     merged = changes.merge_rows(target, source, ["k"], ["bill"], F.col("delete_row"))
-    assert sorted((r.k, r.bill) for r in merged.collect()) == [(2, 12.2), (3, 5.0), (4, 1.11)]
+    assert sorted((r.k, r.bill) for r in merged.collect()) == [(5, 6.0), (7, 40.0), (8, 2.5)]
     with pytest.raises(changes.MergeConflict):
         changes.merge_rows(target, source.unionByName(source), ["k"], ["bill"], F.col("delete_row"))
 

@@ -7,23 +7,18 @@ from tests.compare import assert_matches_sql
 from tests.conftest import duck
 
 
-def test_parts_table_matches_sql_and_carries_metadata(spark, mid_dir):
+def test_demand_table_matches_sql_and_describes_itself(spark, mid_dir):
     table = parts.parts_table_from_spec(spark, mid_dir)
     assert_matches_sql(table, duck(mid_dir), parts.PARTS_SQL)
-    name = f"{parts.DATABASE}.parts"
-    fields = {f.name: f for f in spark.table(name).schema.fields}
-    assert fields["partnumber"].metadata.get("comment") == "Part number"
-    tags = {r["tag"]: r["value"] for r in sinks.table_tags(spark, name).collect()}
-    assert tags["layer"] == "silver" and tags["plant.pii"] == "false"
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    assert props["clustering_columns"] == "plant" and props["data_owner"] == "inventory-team"
+    name = f"{parts.DATABASE}.part_demand"
+    described = {r.col_name: r.comment for r in sinks.describe_table(spark, name).collect()}
+    assert described["units"] == "Units ordered, NULL if never ordered"
+    assert {(r["tag"], r["value"]) for r in sinks.table_tags(spark, name).collect()} >= {("subject", "demand"), ("part_id.role", "key")}
 
 
 def test_not_null_columns_are_enforced(spark, tmp_path):
-    spec = {"table": "strict_parts", "columns": [
-        {"name": "partnumber", "type": "int", "nullable": False},
-        {"name": "plant", "type": "string", "nullable": False}]}
-    rows = spark.createDataFrame([(1, "A"), (2, None)], "partnumber int, plant string")
+    spec = {"table": "strict", "columns": [{"name": "code", "type": "string", "nullable": False}]}
+    rows = spark.createDataFrame([("A",), (None,)], "code string")
     with pytest.raises(RuleViolation):
         sinks.table_from_spec(spark, spec, str(tmp_path / "t"), rows, database="spec_test", replace=True)
 
