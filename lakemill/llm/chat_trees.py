@@ -9,6 +9,8 @@ the longest path.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -34,27 +36,29 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     at a root) and ``score``.  A path's score is the sum over its messages;
     ties go to the leaf with the least id.  Gives ``tree``, ``leaf``, ``id``
     and ``back``, the steps from the leaf.  A message whose parent is missing
-    counts as a root.
+    counts as a root; messages that answer each other in a circle have no root
+    and are left out.
     """
     known = messages.select("tree", F.col("id").alias("parent"), F.lit(True).alias("has_parent"))
     steps = W.stored_table(messages.select("tree", "id", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("total"))
                            .join(known, ["tree", "parent"], "left")
                            .select("tree", "id", F.when(F.col("has_parent"), F.col("parent")).alias("up"), "total"))
     leaves = steps.join(steps.select("tree", F.col("up").alias("id")).where("id is not null").distinct(), ["tree", "id"], "left_anti")
-    jumps = [steps]
-    while not jumps[-1].where("up is not null").isEmpty():
+    ended, jumps, n_messages = [steps.where("up is null")], [steps.where("up is not null")], steps.count()
+    while 1 << len(jumps) - 1 < n_messages and not jumps[-1].isEmpty():
         now = jumps[-1]
-        above = now.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
-        jumps.append(W.stored_table(now.join(above, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))))
+        above = reduce(DataFrame.union, ended, now).select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
+        after = W.stored_table(now.join(above, ["tree", "up"]).select(
+            "tree", "id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total")))
+        ended.append(after.where("up is null"))
+        jumps.append(after.where("up is not null"))
     rank = Window.partitionBy("tree").orderBy(F.desc("total"), "id")
-    path = (jumps[-1].join(leaves.select("tree", "id"), ["tree", "id"]).withColumn("rank", F.row_number().over(rank))
-            .where(F.col("rank") <= branches).select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("back")))
-    for power in range(len(jumps) - 2, -1, -1):
-        further = path.join(jumps[power].where("up is not null"), ["tree", "id"]).select(
-            "tree", "leaf", F.col("up").alias("id"), (F.col("back") + (1 << power)).alias("back"))
-        path = path.union(further)
-    return path
+    path = [W.stored_table(reduce(DataFrame.union, ended).join(leaves.select("tree", "id"), ["tree", "id"]).withColumn("rank", F.row_number().over(rank))
+                           .where(F.col("rank") <= branches).select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("back")))]
+    for power in range(len(jumps) - 1, -1, -1):  # each round doubles the messages known; each is written once
+        path.append(W.stored_table(reduce(DataFrame.union, path).join(jumps[power], ["tree", "id"]).select(
+            "tree", "leaf", F.col("up").alias("id"), (F.col("back") + (1 << power)).alias("back"))))
+    return reduce(DataFrame.union, path)
 
 
 def format_chats(messages: DataFrame, branches: int = 1, learned_role: str = "assistant") -> DataFrame:

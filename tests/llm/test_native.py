@@ -37,7 +37,8 @@ def test_personal_data_and_revealing_terms(spark):
 
 def test_best_branch_is_formatted_and_read_back(spark):
     rows = [("t", 1, None, 0.0, "user", CONTROL), ("t", 2, 1, 1.0, "assistant", CONTROL), ("t", 3, 1, 5.0, "assistant", None),
-            ("t", 4, 2, 1.0, "user", "no"), ("t", 5, 3, 0.0, "us\ner", "line\nbreak"), ("u", 1, 77, None, "assistant", "parent is missing")]
+            ("t", 4, 2, 1.0, "user", "no"), ("t", 5, 3, 0.0, "us\ner", "line\nbreak"), ("u", 1, 77, None, "assistant", "parent is missing"),
+            ("v", 1, 2, 0.0, "user", "in a circle"), ("v", 2, 1, 0.0, "user", "in a circle"), ("v", 3, 2, 0.0, "user", "below a circle")]
     out = chat_trees.format_chats(spark.createDataFrame(rows, "tree string, id long, parent long, score double, role string, text string"), branches=2)
     found = {(r.tree, r.leaf): (r.turns, r.learned) for r in out.select(
         "tree", "leaf", chat_trees.read_turns(F.col("formatted")).alias("turns"),
