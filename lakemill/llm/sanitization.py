@@ -117,12 +117,12 @@ def sanitize(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("spans", "clean_text")
     found = find_personal_data(docs)
-    terms = W.stored(revealing_terms(found))
+    terms = W.stored_table(revealing_terms(found))  # its true size lets a short list be broadcast
     spans = F.col("spans")
     if not terms.isEmpty():
         key = F.xxhash64("text")
         held = (docs.select(key.alias("_text"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-                .distinct().join(terms, "term").groupBy("_text").agg(F.collect_list(F.struct("term", "share")).alias("_terms")))
+                .join(terms, "term").groupBy("_text").agg(F.collect_set(F.struct("term", "share")).alias("_terms")))
         found = found.withColumn("_text", key).join(W.stored(held), "_text", "left").drop("_text")
         for kind, test in (("term", lambda t: t["share"] < REMOVED_SHARE), ("removed", lambda t: t["share"] >= REMOVED_SHARE)):
             some = F.transform(F.filter("_terms", test), lambda t: t["term"])
