@@ -8,11 +8,11 @@ their shingles overlap.  Texts that agree in all registers of a band are
 compared exactly.
 
 Equal texts are one node from the start.  In a band's bucket all nodes are
-compared with one leader, the node that shares the most buckets with others:
-among edited copies of one text that is the least edited one, which is linked
-to whatever else is linked.  Nodes not linked to the leader then get a leader
-of their own, until a round links nothing more.  So a group of any size
-costs a few comparisons per member instead of one per pair.
+first compared with one leader, the node that shares the most buckets with
+others: among edited copies of one text that is the least edited one, which is
+linked to most of them.  Then all pairs in a bucket that are not linked yet,
+directly or over others, are compared too.  So no link is lost, and a group of
+any size costs few comparisons per member unless many stay apart.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_REGISTERS = 4
+# nodes and different shingles compared at once
+BLOCK_NODES = 256
+BLOCK_SHINGLES = 4096
 
 
 def _shingle_sets(split: W.Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,21 +141,63 @@ def _compare(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
         F.col("leader").alias("a"), F.col("node").alias("b"))
 
 
-def _link(members: DataFrame, sets: DataFrame, least: float) -> DataFrame | None:
-    """Links between nodes that share a ``bucket``; None if there are none."""
-    links = None
-    while True:
-        leaders = W.stored(members.groupBy("bucket").agg(
-            F.max(F.struct("shared", "node")).alias("first"), F.count("*").alias("n")).where("n > 1")
-            .select("bucket", F.col("first.node").alias("leader")))
-        rest = W.stored_table(members.join(leaders, "bucket").where("node <> leader"))
-        pairs = W.stored_table(rest.select("leader", "node").distinct())
-        either = pairs.select(F.xxhash64("leader").alias("h")).union(pairs.select(F.xxhash64("node")))
-        found = W.stored_table(_compare(pairs, W.choose(sets, "h", W.mark(either, "h")).drop("h"), least))
-        if found.isEmpty():
-            return links
-        links = found if links is None else links.union(found)
-        members = rest.join(found.select(F.col("a").alias("leader"), F.col("b").alias("node")), ["leader", "node"], "left_anti").drop("leader")
+def _meet(group: pa.Table, least: float) -> pa.Table:
+    """Links between the ``apart`` nodes of ``group`` and all others, one for each two labels."""
+    sizes = np.asarray(pc.list_value_length(group["shingles"])).astype(np.int64)
+    label, apart = np.asarray(group["label"]), np.flatnonzero(np.asarray(group["apart"]))
+    _, code, often = np.unique(np.asarray(pc.list_flatten(group["shingles"])), return_inverse=True, return_counts=True)
+    rows, held = np.repeat(np.arange(len(sizes)), sizes), often[code] > 1
+    rows, code = rows[held], (np.cumsum(often > 1) - 1)[code[held]]
+    order = np.argsort(code, kind="stable")
+    rows, code = rows[order], code[order]
+    common = np.zeros((len(apart), len(sizes)), np.float32)
+    for start in range(0, int((often > 1).sum()), BLOCK_SHINGLES):
+        at = slice(*np.searchsorted(code, [start, start + BLOCK_SHINGLES]))
+        has = np.zeros((len(sizes), min(BLOCK_SHINGLES, int(code[-1]) + 1 - start)), np.float32)
+        has[rows[at], code[at] - start] = 1
+        common += has[apart] @ has.T
+    a, b = np.nonzero((common >= least * (sizes[apart][:, None] + sizes - common)) & (label[apart][:, None] != label))
+    ends = np.unique(np.sort(np.column_stack([label[apart[a]], label[b]]), axis=1), axis=0)
+    return pa.table({"a": pa.array(ends[:, 0], pa.int64()), "b": pa.array(ends[:, 1], pa.int64())})
+
+
+def _links_between(members: DataFrame, labels: DataFrame, sets: DataFrame, least: float, block: int) -> DataFrame:
+    """Links between the labels of similar nodes that share a ``bucket`` but no label yet.
+
+    All nodes of a bucket without its most frequent label meet all its nodes.
+    Both are dealt into blocks, and a task compares two blocks at a time.
+    """
+    labelled = W.stored(members.select("bucket", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    # two nodes alone in a bucket have been compared
+    mixed = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n")).where("n > 2 and main.n < n")
+    blocks = lambda n: F.ceil(n / block).cast("int")
+    dealt = labelled.join(mixed, "bucket").select(
+        "bucket", "node", "label", (F.col("label") != F.col("main.label")).alias("odd"),
+        blocks(F.col("n") - F.col("main.n")).alias("rows"), blocks(F.col("n")).alias("columns")).withColumns({
+            "row": F.pmod(F.xxhash64("node"), "rows").cast("int"), "column": F.pmod(F.xxhash64("node"), "columns").cast("int")})
+    cell = lambda row, column, apart: F.struct(row.alias("row"), column.alias("column"), F.lit(apart).alias("apart"))
+    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: cell(F.col("row"), c, True))
+    down = F.transform(F.filter(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: ~F.col("odd") | (r != F.col("row"))),
+                       lambda r: cell(r, F.col("column"), False))
+    cells = W.stored_table(dealt.select("bucket", "node", "label", F.explode(F.when(F.col("odd"), F.concat(across, down)).otherwise(down)).alias("cell")))
+    chosen = W.choose(sets, "h", W.mark(cells.select(F.xxhash64("node").alias("h")), "h")).select("node", "shingles")
+    return cells.join(chosen, "node").select("bucket", "cell.*", "label", "shingles").groupBy("bucket", "row", "column").applyInArrow(
+        lambda group: _meet(group, least), "a long, b long").distinct()
+
+
+def connect(members: DataFrame, sets: DataFrame, least: float, block: int = BLOCK_NODES) -> DataFrame:
+    """``node`` and ``label`` of all nodes linked to others; linked nodes, over any number of links, have one label.
+
+    Nodes that share a ``bucket`` are linked if their ``sets`` are similar.
+    """
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("shared", "node"))["node"].alias("leader"))
+    pairs = W.stored_table(members.join(leaders, "bucket").where("node <> leader").select("leader", "node").distinct())
+    either = pairs.select(F.xxhash64("leader").alias("h")).union(pairs.select(F.xxhash64("node")))
+    links = W.stored_table(_compare(pairs, W.choose(sets, "h", W.mark(either, "h")).drop("h"), least))
+    labels = components(links)
+    more = W.stored_table(_links_between(members, labels, sets, least, block))
+    return labels if more.isEmpty() else components(links.union(more))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE_WORDS,
@@ -173,13 +219,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
     found = W.stored(buckets.join(sizes, "bucket"))
     shared = W.stored(found.groupBy("node").agg(F.sum("n").alias("shared")))
     sets = W.stored(_shingles_of(docs, nodes.join(shared, "node").select("node", "text_key", "first_id"), size).withColumn("h", F.xxhash64("node")))
-    links = _link(W.stored(found.join(shared, "node").select("bucket", "node", "shared")), sets, similarity)
-    classes = nodes.select("text_key", F.col("first_id").alias("class_id"))
-    if links is not None:
-        linked = W.stored(nodes.select("node", "text_key", "first_id").join(components(links), "node", "left")
-                          .withColumn("label", F.coalesce("label", "node")))
-        least = W.stored(linked.groupBy("label").agg(F.min("first_id").alias("class_id")))
-        classes = linked.join(least, "label").select("text_key", "class_id")
+    labels = connect(W.stored(found.join(shared, "node").select("bucket", "node", "shared")), sets, similarity)
+    linked = W.stored(nodes.select("node", "text_key", "first_id").join(labels, "node", "left")
+                      .withColumn("label", F.coalesce("label", "node")))
+    least = W.stored(linked.groupBy("label").agg(F.min("first_id").alias("class_id")))
+    classes = linked.join(least, "label").select("text_key", "class_id")
     return rows.select("doc_id", "text_key").join(W.stored(classes), "text_key", "left").select(
         "doc_id", "text_key", F.coalesce("class_id", "doc_id").alias("class_id"))
 

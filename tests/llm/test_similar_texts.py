@@ -29,6 +29,16 @@ def test_classes_join_copies_and_edited_copies_only(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_members_of_a_bucket_are_linked_without_its_leader(spark):
+    # neighbours in a chain have a similarity of 0.82, others at most 0.67; the leader is at one end
+    chain = [(i, list(range(10 * i, 10 * i + 100))) for i in range(12)] + [(50, list(range(5000, 5100)))]
+    sets = spark.createDataFrame(chain, "node long, shingles array<long>").selectExpr("*", "xxhash64(node) as h")
+    members = sets.selectExpr("7L as bucket", "node", "100 - node as shared")
+    for block in (3, 256):
+        labels = near_duplicates.connect(members, sets, 0.8, block)
+        assert {(r.node, r.label) for r in labels.collect()} == {(i, 0) for i in range(12)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {(r.node, r.label) for r in near_duplicates.components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
