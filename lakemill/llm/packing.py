@@ -1,9 +1,11 @@
 """Pack tokenized documents into training sequences of fixed capacity.
 
 Packing is hierarchical.  Each task packs its share of the pieces best fit,
-longest first, and nearly full sequences are done.  The others go on as single
-items to fewer tasks, which pack them again, until one task has the last few.
-A task never holds more than a set number of items.
+longest first.  That leaves it at most one sequence that is not more than half
+full, as two of them would have been one.  Only these go on, as single items,
+to fewer tasks, which pack them again, until one task has the last few.  The
+number of tasks follows from the pieces still to pack, so that a task holds
+about a set number of them in every round.
 """
 
 from __future__ import annotations
@@ -24,9 +26,7 @@ from lakemill.llm.vocabulary import END_OF_TEXT, SPLIT_PATTERN, read_ranks
 CAPACITY = 1024
 END_ID = 2
 ITEMS_PER_TASK = 50_000
-MERGED_TASKS = 8
-NEARLY_FULL = 0.995
-# rounds are numbered inside sequence ids; 8**31 tasks would be merged by then
+# rounds are numbered inside sequence ids; 2**31 tasks would be merged by then
 MOST_ROUNDS = 32
 REMEMBERED_WORDS = 300_000
 REMEMBERED_CHARS = 64
@@ -159,18 +159,21 @@ def pack(items: DataFrame, capacity: int = CAPACITY, items_per_task: int = ITEMS
     alone = items.where(full).withColumns({"sequence_id": number, "offset": F.lit(0).cast("long")})
     left = items.where(~full).select(F.col("length").cast("long"), F.array(F.struct(
         F.lit(0).cast("long").alias("offset"), F.struct(*[F.col(f"`{c}`") for c in items.columns]).alias("item"))).alias("members"))
-    tasks, packed = math.ceil(left.count() / items_per_task), alone
+    packed = alone
     for turn in range(1, MOST_ROUNDS):
-        if not tasks:
+        n, pieces = left.agg(F.count("*"), F.sum(F.size("members"))).first()
+        if not n:
             break
+        tasks = max(1, min(math.ceil(pieces / items_per_task), n // 2))
         key = F.xxhash64("members")  # equal on every run, so a repeated task packs the same items the same way
         bins = W.stored(left.repartition(tasks, key).sortWithinPartitions(F.desc("length"), key).mapInArrow(
             lambda batches: _pack_share(batches, capacity), left.schema).withColumn("sequence_id", number + turn))
-        done = F.lit(tasks == 1) | (F.col("length") >= NEARLY_FULL * capacity)
+        done = F.lit(tasks == 1) | (2 * F.col("length") > capacity)
         packed = packed.union(bins.where(done).select("sequence_id", F.explode("members").alias("m")).select(
             "m.item.*", "sequence_id", "m.offset"))
+        if tasks == 1:
+            break
         left = bins.where(~done).drop("sequence_id")
-        tasks = 0 if tasks == 1 else math.ceil(tasks / MERGED_TASKS)
     return packed
 
 

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lakemill.llm import packing, token_counts
 from lakemill.llm.vocabulary import read_ranks
@@ -65,5 +66,13 @@ def test_merged_rounds_lose_no_item_and_fill_sequences(spark):
     assert packing.pack(items.limit(0), 1000).count() == 0
 
 
+def test_items_that_never_share_a_sequence_stay_in_small_tasks(spark):
+    packed = packing.pack(spark.range(3000).selectExpr("id", "600 as length"), 1000, items_per_task=100)
+    # a sequence id holds the round and, above it, the task that made the sequence
+    per_task = packed.groupBy((F.col("sequence_id") % packing.MOST_ROUNDS).alias("round"),
+                              F.shiftright(F.floor(F.col("sequence_id") / packing.MOST_ROUNDS), 33).alias("task")).count()
+    assert packed.select("sequence_id").distinct().count() == 3000 and per_task.agg(F.max("count")).first()[0] <= 150
+
+
 def test_ranks_cover_all_bytes():
     assert {bytes([b]) for b in range(256)} <= set(read_ranks())
