@@ -1,14 +1,17 @@
 """Find toxic passages and the probability that a document is toxic.
 
-Words that toxic documents use far more often get their log-odds as score,
-taken with a Dirichlet prior from all labelled text; every other word costs a
-little.  One pass over a document finds all its maximal-scoring segments.  How
+Words that toxic documents use far more often get their log-odds as score; a
+prior shrinks those of words that few labelled documents hold.  Whether the
+excess may be chance is told by a likelihood ratio, which also holds for words
+that no clean document has, as in languages with few labels.  Every other word
+costs a little.  One pass over a document finds all its maximal-scoring segments.  How
 high a score arises by chance in a text of some length follows an extreme-value
 law; what a document's segments exceed it by, is turned into a probability.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from lakemill.llm import words as W
 
 TRAINING_DOCUMENTS = 20_000
-PRIOR_DOCUMENTS = 100.0  # weight of the prior
+PRIOR_DOCUMENTS = 10.0  # weight of the prior in each word's counts
 LEAST_LOG_ODDS = 1.0  # less may stem from topic or language
 LEAST_DEVIATIONS = 3.5
 REACH = 40  # neutral words that use up the score of one telling word
@@ -115,17 +118,17 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) ->
         F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     sums = texts.agg(F.sum("toxic"), F.count("*"), F.sum((1 - F.col("toxic")) * F.size("words"))).first()
     in_toxic, in_all, clean_words = (n or 0 for n in sums)
-    in_clean = in_all - in_toxic
-    prior = F.lit(PRIOR_DOCUMENTS) * F.col("n") / max(in_all, 1)
+    usual = (in_toxic + 0.5) / (in_all + 1)  # share of toxic texts
+    toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
 
-    def log_odds(n: F.Column, total: int) -> F.Column:
-        return F.log((n + prior) / (total + PRIOR_DOCUMENTS + 1 - n - prior))
+    def surprise(n: F.Column, share: float) -> F.Column:
+        return F.when(n > 0, n * F.log(n / (F.col("n") * share))).otherwise(0.0)
 
-    clean = F.col("n") - F.col("toxic")
-    telling = counts.where("toxic > 0").select(
-        "word", "toxic", clean.alias("clean"), (log_odds(F.col("toxic"), in_toxic) - log_odds(clean, in_clean)).alias("odds"),
-        F.sqrt(1 / (F.col("toxic") + prior) + 1 / (clean + prior)).alias("error")).where(
-        (F.col("odds") >= LEAST_LOG_ODDS) & (F.col("odds") >= LEAST_DEVIATIONS * F.col("error"))).toPandas()
+    telling = counts.where(toxic > usual * F.col("n")).select(
+        "word", clean.alias("clean"),
+        (F.log((toxic + PRIOR_DOCUMENTS * usual) / (clean + PRIOR_DOCUMENTS * (1 - usual))) - math.log(usual / (1 - usual))).alias("odds"),
+        F.sqrt(2 * (surprise(toxic, usual) + surprise(clean, 1 - usual))).alias("deviations")).where(
+        (F.col("odds") >= LEAST_LOG_ODDS) & (F.col("deviations") >= LEAST_DEVIATIONS)).toPandas()
     split = W.split(pa.array(telling["word"], pa.string()), W.alphanumeric_bytes())
     order = np.argsort(split.hashes)
     odds, often = telling["odds"].to_numpy()[order], telling["clean"].to_numpy()[order] + 0.5

@@ -65,6 +65,22 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.score(docs, none).where("score is null").count() == 0
 
 
+def test_toxic_words_of_a_rare_language_are_learned(spark):
+    random.seed(4)
+    rows = []
+    for i in range(1800):  # invented insults in two invented languages; one has 12 toxic texts, half of them labelled
+        rare = i % 15 == 0
+        words = [f"{'u' if rare else 'v'}{random.randrange(50)}" for _ in range(40)]
+        toxic = i % 150 == 0 if rare else i % 10 == 1
+        if toxic:
+            words[10] = words[14] = "zorgh" if rare else "blurgh"
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic").where("doc_id % 4 < 2"))
+    found = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
+    assert all((found[i] >= 0.7) == bool(toxic) for i, _, toxic in rows)
+
+
 def test_language_of_held_out_texts(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text", "lang")
     model = language_id.fit(docs.where("doc_id % 5 > 0"))
