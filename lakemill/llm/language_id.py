@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemill.llm import words as W
@@ -64,10 +64,18 @@ def presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def fit(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Model:
-    """Learn from ``text`` and ``lang`` of at most ``limit`` rows, drawn by a hash of the text; rows with a null are left out."""
-    drawn = docs.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"))
-    every = max(1, drawn.count() // limit)
-    texts = drawn.where(F.pmod("h", F.lit(every)) == 0).limit(limit).drop("h").toArrow()
+    """Learn from ``text`` and ``lang`` of at most ``limit`` different texts; rows with a null are left out.
+
+    Each language gets an equal part of them, one text at least, drawn by a
+    hash of the text.  So rare languages are learned too, and copies of a text
+    take no other's place.
+    """
+    known = docs.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"))
+    hashes = W.stored(known.select("lang", "h").distinct())
+    each = max(1, limit // max(2, hashes.select("lang").distinct().count()))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    drawn = W.stored(hashes.withColumn("turn", turn).where(F.col("turn") <= each).drop("turn"))
+    texts = known.join(F.broadcast(drawn), ["lang", "h"]).dropDuplicates(["lang", "h"]).toArrow().sort_by([("h", "ascending"), ("lang", "ascending")])
     if not texts.num_rows:
         return Model([UNKNOWN], np.zeros((SLOTS, 1), np.float32), np.zeros(1))
     languages = sorted(set(texts["lang"].to_pylist()))

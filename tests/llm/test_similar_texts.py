@@ -88,3 +88,12 @@ def test_language_of_held_out_texts(spark, mid_dir):
     assert held.where("lang = lang_pred").count() >= 0.97 * held.count()
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "über")], "doc_id long, text string")
     assert [r.lang_pred == "und" for r in language_id.identify(odd, model).orderBy("doc_id").collect()] == [True, True, True, False]
+
+
+def test_rare_languages_are_learned_beside_many_copies(spark):
+    random.seed(5)
+    text = lambda letters: " ".join("".join(random.choices(letters, k=5)) for _ in range(40))  # invented languages
+    rows = [("aa", text("abcde")) for _ in range(2000)] + [("bb", text("fghij"))] * 1000 + [("cc", text("klmno")) for _ in range(3)]
+    model = language_id.fit(spark.createDataFrame(rows, "lang string, text string"), limit=60)
+    new = spark.createDataFrame([(0, text("abcde")), (1, text("fghij")), (2, text("klmno"))], "doc_id long, text string")
+    assert [r.lang_pred for r in language_id.identify(new, model).orderBy("doc_id").collect()] == ["aa", "bb", "cc"]
