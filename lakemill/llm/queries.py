@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemill.llm import decontamination, language_id, near_duplicates, packing, quality_rules, repeated_passages, sanitization, token_counts, toxicity
+from lakemill.llm import byte_pairs, decontamination, language_id, near_duplicates, packing, quality_rules, repeated_passages, sanitization
+from lakemill.llm import phrases, token_alignment, token_counts, toxicity
 from lakemill.session import table_path
 
 
@@ -79,3 +80,24 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[F.size(sanitization.of_kind(F.col("spans"), kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(sanitization.span_list(F.col("spans"), kinds), 256).alias("base_sha256"),
         sanitization.span_list(F.col("spans"), [*kinds, "term", "removed"]).alias("spans"), F.sha2("clean_text", 256).alias("clean_sha256"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document digests of its token ids and of the text they decode to."""
+    encoded = byte_pairs.encode(_read(spark, folder, "documents"))
+    return byte_pairs.decode(encoded).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how two tokenizers' tokens of it meet, and how usual their links are in the corpus."""
+    aligned = token_alignment.align_documents(_read(spark, folder, "documents"))
+    return aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_read(spark, folder, "documents"))

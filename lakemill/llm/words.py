@@ -158,6 +158,32 @@ def split(texts: pa.Array, table: np.ndarray) -> Words:
     return Words(letters, starts, ends, np.searchsorted(starts, at), hashes)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a text column, one text after the other, and where each text starts and the last ends."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    at = np.frombuffer(offsets, np.int64)[texts.offset: texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data, np.uint8)[at[0]: at[-1]] if data else np.zeros(0, np.uint8)
+    return raw, at - at[0]
+
+
+def byte_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte ranges ``starts:ends``."""
+    up, down = _letter_powers(len(raw) + 1)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[raw] * up[:-1])])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different key once, with the sum of its counts."""
+    if not len(keys):
+        return keys, counts
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(counts[order], first)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``size`` bytes of text, one row at least."""
     for batch in batches:
