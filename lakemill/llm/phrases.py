@@ -8,7 +8,7 @@ first word, have both occurred often enough.  It stops when each share has
 been scanned once since, so its count is exact, whenever it started.  Phrases
 that never start can't be frequent.
 
-Between scans only bit maps of fixed size travel, one for each scan after
+Between scans only bit maps of bounded size travel, one for each scan after
 which phrases became frequent.  The fuller a map, the more phrases count for
 nothing; none is missed.  Phrases are known by 64-bit hashes while they are
 counted, and spelled out at the end.
@@ -22,8 +22,8 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemill.llm import words as W
@@ -37,6 +37,8 @@ UNKNOWN_LANGUAGE = "und"
 COVERED_PERCENT = 50
 # phrases a task holds before it adds them up and hands them on
 PHRASES_PER_TASK = 4_000_000
+# bits of a map for each phrase in it, up to the size of the largest map
+BITS_PER_PHRASE = 64
 # a language's phrases are ranked in so many parts first
 RANKED_PARTS = 64
 
@@ -85,21 +87,28 @@ class Phrases:
         return np.searchsorted(shorter, start), np.searchsorted(shorter, start + 1)
 
 
-def _reached(maps: list[np.ndarray | None], keys: np.ndarray) -> np.ndarray:
+def _mark(phrases: DataFrame) -> Broadcast | None:
+    """A map of the phrases, sized by their number, for all workers; None if there are none."""
+    n = phrases.count()
+    bits = min(W.MAP_BITS, max(15, (n * BITS_PER_PHRASE).bit_length()))
+    return phrases.sparkSession.sparkContext.broadcast(W.mark(phrases, "key", bits)) if n else None
+
+
+def _reached(maps: list[Broadcast | None], keys: np.ndarray) -> np.ndarray:
     """The scan after which each phrase was found frequent, 0 if none."""
     scan = np.zeros(len(keys), np.int64)
     for number, marks in reversed(list(enumerate(maps, 1))):
         if marks is not None:
-            scan[W.marked(marks, keys)] = number
+            scan[W.marked(marks.value, keys)] = number
     return scan
 
 
-def _scan(docs: DataFrame, scan: int, shares: int, longest: int, maps: list[np.ndarray | None]) -> DataFrame:
+def _scan(docs: DataFrame, scan: int, shares: int, longest: int, maps: list[Broadcast | None]) -> DataFrame:
     """Counts in one share of the corpus: ``size``, ``since``, ``key`` and ``n``.
 
     ``since`` is the scan before the phrase's first.  Size 0 counts all words of a language.
     """
-    known = docs.sparkSession.sparkContext.broadcast(maps)
+    maps = list(maps)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = defaultdict(list), 0
@@ -118,7 +127,7 @@ def _scan(docs: DataFrame, scan: int, shares: int, longest: int, maps: list[np.n
                 held[0, 0].append(found.language)
                 held[1, 0].append(found.keys[0])
             for size in range(2, longest + 1):
-                shorter = _reached(known.value, found.keys[size - 2])
+                shorter = _reached(maps, found.keys[size - 2])
                 left, right = (shorter[p] for p in found.parts(size))
                 since = np.where((left > 0) & (right > 0), np.maximum(left, right), 0)
                 for s in range(max(1, scan - shares), scan):
@@ -148,11 +157,8 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
             ~done | (F.col("n") >= least) | (F.col("size") == 0)))
         crossed = both.where((F.col("n") >= least) & (F.col("n") - F.col("new") < least) & F.col("size").between(1, longest - 1))
         totals = both.drop("new")
-        if crossed.isEmpty():
-            maps.append(None)
-        else:
-            maps.append(W.mark(crossed, "key"))
-            last = scan
+        maps.append(_mark(crossed))
+        last = scan if maps[-1] else last
         if scan >= last + shares:
             return totals.drop("since")
 
@@ -162,11 +168,11 @@ def _spell(docs: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
 
     ``cuts`` has the keys of both parts for a cut after the first word, the second and so on.
     """
-    marks = docs.sparkSession.sparkContext.broadcast(W.mark(phrases, "key"))
+    marks = _mark(phrases)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in W.blocks(batches):
+        for batch in W.blocks(batches) if marks else ():
             found = Phrases(batch, longest)
             row = found.words.rows()
             for size in range(2, longest + 1):

@@ -196,17 +196,17 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             start = end
 
 
-def mark(df: DataFrame, column: str) -> np.ndarray:
-    """A bit map of the 64-bit hashes in ``column``, of the same size for any number of them.
+def mark(df: DataFrame, column: str, bits: int = MAP_BITS) -> np.ndarray:
+    """A map of ``2 ** bits`` bits of the 64-bit hashes in ``column``, of the same size for any number of them.
 
     :func:`marked` finds every hash again; the fuller the map, the more
     others it lets pass.  It serves to leave out early what an exact join
     would drop later.
     """
-    bit = F.shiftrightunsigned(column, 64 - MAP_BITS) + 1
+    bit = F.shiftrightunsigned(column, 64 - bits) + 1
     parts = df.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    marks = np.zeros(1 << (MAP_BITS - 3), np.uint8)
+    marks = np.zeros(1 << (bits - 3), np.uint8)
     for part, bits in parts.toLocalIterator():
         at = (part - 1) * len(bits)
         marks[at:at + len(bits)] = np.frombuffer(bits, np.uint8)
@@ -215,7 +215,8 @@ def mark(df: DataFrame, column: str) -> np.ndarray:
 
 def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes are in the map, or seem to be."""
-    bit = (hashes.view(np.uint64) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+    unused = 62 - len(marks).bit_length()  # a map has 8 bits a byte
+    bit = (hashes.view(np.uint64) >> np.uint64(unused)).astype(np.int64)
     return (marks[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
 
 
