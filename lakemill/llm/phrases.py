@@ -11,7 +11,8 @@ that never start can't be frequent.
 Between scans only bit maps of bounded size travel, one for each scan after
 which phrases became frequent.  The fuller a map, the more phrases count for
 nothing; none is missed.  Phrases are known by 64-bit hashes while they are
-counted, and spelled out at the end.
+counted, each with one part of the corpus that holds it.  At the end they are
+spelled out from that part alone.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ PHRASES_PER_TASK = 4_000_000
 BITS_PER_PHRASE = 64
 # a language's phrases are ranked in so many parts first
 RANKED_PARTS = 64
+# parts of the corpus that phrases are found again in; a part's number takes the top 8 bits of a hash
+PLACES = 256
 
 _NEXT_WORD = np.uint64(0x9FB21C651E98DF25)
 
@@ -61,7 +64,7 @@ LETTERS, PIECE_ENDS = _word_bytes()
 
 
 class Phrases:
-    """The words of a block of texts and the keys of all phrases up to ``longest`` words."""
+    """The words of a block of texts, and the keys and places of all phrases up to ``longest`` words."""
 
     def __init__(self, batch: pa.RecordBatch, longest: int):
         self.words = W.split(batch["text"], LETTERS)
@@ -69,6 +72,7 @@ class Phrases:
         row = self.words.rows()
         piece = np.cumsum(PIECE_ENDS[raw])[self.words.starts] if len(row) else row
         self.language = np.asarray(batch["language_key"]).view(np.uint64)[row]
+        self.place = np.asarray(batch["place"]).astype(np.uint8)[row]
         word = W.mix(self.words.hashes ^ W.mix(self.language))
         self.starts, self.keys = [np.arange(len(word))], [word]
         for size in range(2, longest + 1):
@@ -87,11 +91,11 @@ class Phrases:
         return np.searchsorted(shorter, start), np.searchsorted(shorter, start + 1)
 
 
-def _mark(phrases: DataFrame) -> Broadcast | None:
+def _mark(phrases: DataFrame, column: str = "key") -> Broadcast | None:
     """A map of the phrases, sized by their number, for all workers; None if there are none."""
     n = phrases.count()
     bits = min(W.MAP_BITS, max(15, (n * BITS_PER_PHRASE).bit_length()))
-    return phrases.sparkSession.sparkContext.broadcast(W.mark(phrases, "key", bits)) if n else None
+    return phrases.sparkSession.sparkContext.broadcast(W.mark(phrases, column, bits)) if n else None
 
 
 def _reached(maps: list[Broadcast | None], keys: np.ndarray) -> np.ndarray:
@@ -104,7 +108,7 @@ def _reached(maps: list[Broadcast | None], keys: np.ndarray) -> np.ndarray:
 
 
 def _scan(docs: DataFrame, scan: int, shares: int, longest: int, maps: list[Broadcast | None]) -> DataFrame:
-    """Counts in one share of the corpus: ``size``, ``since``, ``key`` and ``n``.
+    """Counts in one share of the corpus: ``size``, ``since``, ``key``, ``n`` and a ``place`` of the phrase.
 
     ``since`` is the scan before the phrase's first.  Size 0 counts all words of a language.
     """
@@ -114,25 +118,25 @@ def _scan(docs: DataFrame, scan: int, shares: int, longest: int, maps: list[Broa
         held, n_held = defaultdict(list), 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for (size, since), keys in held.items():
-                keys = np.concatenate(keys)
-                keys, n = W.add_up(keys, np.ones(len(keys), np.int64))
+            for (size, since), found in held.items():
+                keys, places = map(np.concatenate, zip(*found))
+                keys, at, n = np.unique(keys, return_index=True, return_counts=True)
                 yield pa.record_batch({"size": pa.array(np.full(len(n), size, np.int8)), "since": pa.array(np.full(len(n), since, np.int16)),
-                                       "key": pa.array(keys.view(np.int64)), "n": pa.array(n)})
+                                       "key": pa.array(keys.view(np.int64)), "n": pa.array(n), "place": pa.array(places[at].astype(np.int16))})
             held.clear()
 
         for batch in W.blocks(batches):
             found = Phrases(batch, longest)
             if scan <= shares:
-                held[0, 0].append(found.language)
-                held[1, 0].append(found.keys[0])
+                held[0, 0].append((found.language, found.place))
+                held[1, 0].append((found.keys[0], found.place))
             for size in range(2, longest + 1):
                 shorter = _reached(maps, found.keys[size - 2])
                 left, right = (shorter[p] for p in found.parts(size))
                 since = np.where((left > 0) & (right > 0), np.maximum(left, right), 0)
                 for s in range(max(1, scan - shares), scan):
                     if (now := since == s).any():
-                        held[size, s].append(found.keys[size - 1][now])
+                        held[size, s].append((found.keys[size - 1][now], found.place[found.starts[size - 1][now]]))
             n_held += sum(map(len, found.keys))
             if n_held > PHRASES_PER_TASK:
                 yield from counted()
@@ -140,20 +144,22 @@ def _scan(docs: DataFrame, scan: int, shares: int, longest: int, maps: list[Broa
         yield from counted()
 
     share = docs.where(F.pmod(F.xxhash64("language", "text"), F.lit(shares)) == scan % shares)
-    return share.select("language_key", "text").mapInArrow(run, "size tinyint, since smallint, key long, n long")
+    return share.select("language_key", "place", "text").mapInArrow(run, "size tinyint, since smallint, key long, n long, place smallint")
 
 
 def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, shares: int = SHARES) -> DataFrame:
-    """``size``, ``key`` and ``n`` of all phrases that occur ``least`` times; size 0 holds the words of each language.
+    """``size``, ``key``, ``n`` and ``place`` of all phrases that occur ``least`` times; size 0 holds the words of each language.
 
-    ``docs`` has ``language``, ``language_key`` and ``text``.
+    ``docs`` has ``language``, ``language_key``, ``place`` (0 to 255, any
+    fixed split of the texts) and ``text``.
     """
     totals, maps, last = None, [], 0
     for scan in count(1):
         new = _scan(docs, scan, shares, longest, maps).withColumn("new", F.col("n"))
         both = new if totals is None else new.union(totals.withColumn("new", F.lit(0).cast("long")))
         done = F.col("since") + shares <= scan
-        both = W.stored_table(both.groupBy("size", "since", "key").agg(F.sum("n").alias("n"), F.sum("new").alias("new")).where(
+        both = W.stored_table(both.groupBy("size", "since", "key").agg(
+            F.sum("n").alias("n"), F.max("place").alias("place"), F.sum("new").alias("new")).where(
             ~done | (F.col("n") >= least) | (F.col("size") == 0)))
         crossed = both.where((F.col("n") >= least) & (F.col("n") - F.col("new") < least) & F.col("size").between(1, longest - 1))
         totals = both.drop("new")
@@ -164,11 +170,12 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
 
 
 def _spell(docs: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
-    """Language, words and parts of the phrases in ``phrases``, and of a few others.
+    """Language, words and parts of the phrases in ``phrases``, each from its place, and of a few others.
 
     ``cuts`` has the keys of both parts for a cut after the first word, the second and so on.
     """
-    marks = _mark(phrases)
+    # the place goes into the bits that the map goes by
+    marks = _mark(phrases.select(F.col("key").bitwiseXOR(F.shiftleft(F.col("place").cast("long"), 56)).alias("there")), "there")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -176,11 +183,11 @@ def _spell(docs: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
             found = Phrases(batch, longest)
             row = found.words.rows()
             for size in range(2, longest + 1):
-                keys, at = np.unique(found.keys[size - 1], return_index=True)
-                wanted = W.marked(marks.value, keys)
-                keys, at = keys[wanted].view(np.int64), at[wanted]
+                keys, start = found.keys[size - 1], found.starts[size - 1]
+                wanted = W.marked(marks.value, keys ^ (found.place[start].astype(np.uint64) << np.uint64(56)))
+                keys, at = np.unique(keys[wanted].view(np.int64), return_index=True)
                 new = np.array([k not in seen for k in keys.tolist()], bool)
-                keys, start = keys[new], found.starts[size - 1][at[new]]
+                keys, start = keys[new], start[wanted][at[new]]
                 seen.update(keys.tolist())
                 cuts = [found.keys[n - 1][np.searchsorted(found.starts[n - 1], begin)].view(np.int64)
                         for k in range(1, size) for n, begin in ((k, start), (size - k, start + k))]
@@ -206,11 +213,12 @@ def mine_phrases(docs: DataFrame, top: int = TOP, longest: int = LONGEST, least:
     rows all count.  Ties are ranked by ``a`` and then by the phrase's bytes.
     """
     language = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
-    docs = docs.where("text is not null").select(language.alias("language"), F.xxhash64(language).alias("language_key"), "text")
+    docs = docs.where("text is not null").select(language.alias("language"), F.xxhash64(language).alias("language_key"),
+                                                   F.pmod(F.xxhash64("text"), F.lit(PLACES)).cast("smallint").alias("place"), "text")
     counts = count_phrases(docs, longest, least, shares)
     frequent = counts.where("size > 0").select("key", "n")
-    longer = counts.where("size > 1").select("key", F.col("n").alias("a"))
-    phrases = W.stored_table(_spell(docs, longer, longest).join(longer, "key"))
+    longer = counts.where("size > 1").select("key", F.col("n").alias("a"), "place")
+    phrases = W.stored_table(_spell(docs, longer, longest).join(longer.drop("place"), "key"))
 
     inner = phrases.where(F.size("cuts") > 1).select(
         F.explode(F.array(F.element_at("cuts", -1)["left"], F.element_at("cuts", 1)["right"])).alias("key"), "a")
