@@ -6,11 +6,9 @@ at the same byte, the text is cut into groups.  The ends of each side are the
 keys of a dictionary; the keys they share, sorted, slice both id lists.  Within
 a group, tokens whose bytes overlap are linked.
 
-Neither vocabulary has a token that reaches over a space followed by a visible
-character, so both sides end there.  Documents are therefore aligned section by
-section, and each different section only once per worker while it is
-remembered.  Links are then counted over the corpus: in how many documents an
-id pair is linked, and which partners of an id are the most frequent.
+Documents are encoded once and their ids stored.  Links are then counted over
+the corpus: in how many documents an id pair is linked, and which partners of
+an id are the most frequent.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -29,151 +27,169 @@ from pyspark.sql import functions as F
 from lakemill.llm import words as W
 from lakemill.llm.vocabulary import SPLIT_PATTERN, read_file, read_ranks
 
-REMEMBERED_SECTIONS = 250_000
-REMEMBERED_CHARS = 64
 # id pairs a task counts before it hands them on, and those whose counts reach workers at once (24 bytes each)
 PAIRS_PER_TASK = 1_000_000
 PAIRS_AT_ONCE = 4_000_000
-# a section starts at a space that a visible character follows and no other space precedes
-SECTION = re.compile(r"(?<! ) (?=\S)")
+# characters after which a text is cut for encoding at the next chance
+PART_CHARS = 100_000
+# neither side has a token that reaches over a space that a visible character follows and no other space precedes
+CUT = re.compile(r"(?<! ) (?=\S)")
+# ids of both sides handled at once, one text at least, and ends in a dictionary
+HELD_IDS = 500_000
+ENDS_AT_ONCE = 50_000
 SPACE_MARK = "▁"
+# a pair of ids is left << ID_BITS | right
+ID_BITS = 20
 
 
-def align(left: Sequence[int], right: Sequence[int]) -> list[tuple[slice, slice]]:
-    """Groups between common ends; ``left`` and ``right`` are the byte lengths of each side's tokens."""
-    left_ends = {end: i for i, end in enumerate(accumulate(left), 1)}
-    right_ends = {end: i for i, end in enumerate(accumulate(right), 1)}
-    groups, a, b = [], 0, 0
-    for end in sorted(left_ends.keys() & right_ends.keys()):
-        groups.append((slice(a, left_ends[end]), slice(b, right_ends[end])))
-        a, b = left_ends[end], right_ends[end]
-    return groups
-
-
-def links(left: Sequence[int], right: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """Pairs of token numbers whose bytes overlap, in one group of :func:`align`."""
-    a = b = 0
-    a_end, b_end = left[0], right[0]
-    while True:
-        yield a, b
-        if a_end == b_end:  # only at the end of the group
-            return
-        if a_end < b_end:
-            a += 1
-            a_end += left[a]
-        else:
-            b += 1
-            b_end += right[b]
-
-
-@dataclass(slots=True)
-class Section:
-    """What one section adds to its document; ``sizes`` are left and right tokens, groups and links."""
+def align(left_ends: Sequence[int], right_ends: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each side have ended by each byte at which both sides have a token end."""
+    left, right = dict(zip(left_ends, count(1))), dict(zip(right_ends, count(1)))
+    common = sorted(left.keys() & right.keys())
+    return tuple(np.fromiter(map(side.__getitem__, common), np.int64, len(common)) for side in (left, right))
 
-    sizes: tuple[int, int, int, int]
-    groups: str
-    pairs: list[int]  # left id << 32 | right id of each link
 
-
-class Aligner:
-    """Both tokenizers and the sections aligned so far, kept by each Python worker."""
+class Encoder:
+    """Both tokenizers, loaded once by each Python worker."""
 
     def __init__(self, ranks: dict[bytes, int], model: bytes):
         self.ranks, self.model = ranks, model
-        self.known: dict[str, Section | None] = {}
         self.encoding = None
 
-    def _load(self) -> None:
+    def load(self) -> Encoder:
         import sentencepiece
         import tiktoken
 
-        self.encoding = tiktoken.Encoding("left", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
-        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-        self.left = {i: token for token, i in self.ranks.items()}
-        names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
-        if any(SPACE_MARK in name.lstrip(SPACE_MARK) for name in names):
-            raise ValueError("the piece model has pieces that reach over a space")
-        self.right = [bytes([int(name[1:-1], 16)]) if self.pieces.is_byte(i) else name.replace(SPACE_MARK, " ").encode()
-                      for i, name in enumerate(names)]
-
-    def _align(self, text: str, a: list[int], b: list[int]) -> Section | None:
-        left, right = [self.left[i] for i in a], [self.right[i] for i in b]
-        if not b"".join(left) == b"".join(right) == b" " + text.encode():
-            return None
-        left, right = list(map(len, left)), list(map(len, right))
-        groups = align(left, right)
-        names, pairs = [], []
-        for x, y in groups:
-            ids, others = a[x], b[y]
-            names.append(f"{','.join(map(str, ids))}|{','.join(map(str, others))}")
-            pairs += [ids[i] << 32 | others[j] for i, j in links(left[x], right[y])]
-        return Section((len(a), len(b), len(groups), len(pairs)), ";".join(names), pairs)
-
-    def sections(self, texts: Sequence[str]) -> list[Section | None]:
-        """Each text, which stands after a space, aligned; None where a side doesn't give its bytes back."""
         if self.encoding is None:
-            self._load()
-        new = [t for t in texts if t not in self.known]
-        aligned = dict(zip(new, map(self._align, new, (self.encoding.encode_ordinary(" " + t) for t in new),
-                                    self.pieces.encode(new, num_threads=1))))
-        found = [aligned[t] if t in aligned else self.known[t] for t in texts]
-        if len(self.known) + len(new) > REMEMBERED_SECTIONS:
-            self.known.clear()
-        self.known.update((t, s) for t, s in aligned.items() if len(t) <= REMEMBERED_CHARS)
-        return found
+            self.pieces = sentencepiece.SentencePieceProcessor(model_proto=self.model)
+            names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
+            if any(SPACE_MARK in name.lstrip(SPACE_MARK) for name in names):
+                raise ValueError("the piece model has pieces that reach over a space")
+            self.right = [bytes([int(name[1:-1], 16)]) if self.pieces.is_byte(i) else name.replace(SPACE_MARK, " ").encode()
+                          for i, name in enumerate(names)]
+            self.encoding = tiktoken.Encoding("left", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        return self
+
+    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of each token of both sides."""
+        left = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        left[list(self.ranks.values())] = list(map(len, self.ranks))
+        return left, np.array(list(map(len, self.load().right)))
+
+    def encode(self, texts: list[str | None]) -> tuple[pa.ListArray, pa.ListArray]:
+        """Ids of both sides; none for texts that the piece model doesn't give back byte by byte."""
+        cut = [list(_parts(text)) if text else [] for text in texts]
+        parts = [part for c in cut for part in c]
+        found = iter(self.load().pieces.encode(parts, num_threads=1) if parts else ())
+        left, right = [], []
+        for c in cut:
+            pieces = [next(found) for _ in c]
+            whole = all(b"".join(map(self.right.__getitem__, ids)) == b" " + part.encode() for ids, part in zip(pieces, c))
+            left.append([self.encoding.encode_ordinary(" " + part) for part in c if whole])
+            right.append(pieces if whole else [])
+        return _lists(left), _lists(right)
+
+
+def _parts(text: str) -> Iterator[str]:
+    """The text in parts that can be encoded apart; each stands after a space."""
+    start = 0
+    while len(text) - start > PART_CHARS and (cut := CUT.search(text, start + PART_CHARS)):
+        yield text[start:cut.start()]
+        start = cut.end()
+    yield text[start:]
+
+
+def _lists(ids: list[list[list[int]]]) -> pa.ListArray:
+    ends = np.cumsum([0, *(sum(map(len, parts)) for parts in ids)])
+    flat = np.fromiter(chain.from_iterable(chain.from_iterable(ids)), np.int32, ends[-1])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
 @dataclass
-class Block:
-    """Texts cut into sections: text ``r`` has the sections ``number[first[r]:first[r + 1]]`` of ``sections``."""
+class Tokens:
+    """Tokens of one side of several texts, one after the other."""
+
+    ids: np.ndarray
+    ends: np.ndarray  # the byte at which each ends
+    first: np.ndarray  # text ``r`` has the tokens ``first[r]:first[r + 1]``
+
+
+def _tokens(batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) -> list[Tokens]:
+    found = []
+    for column, size in zip(("left", "right"), sizes):
+        ids = batch[column].flatten().to_numpy().astype(np.int64)
+        found.append(Tokens(ids, np.cumsum(size[ids]), np.append(0, np.cumsum(batch[column].value_lengths().to_numpy()))))
+    return found
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``HELD_IDS`` ids."""
+    for batch in batches:
+        ids = np.cumsum(batch["left"].value_lengths().to_numpy() + batch["right"].value_lengths().to_numpy(), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(ids, (ids[start - 1] if start else 0) + HELD_IDS, "right")))
+            yield batch.slice(start, end - start)
+            start = end
 
-    sections: list[Section]
-    number: np.ndarray
-    first: np.ndarray
 
-    def rows(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+def links(left: Tokens, right: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The id pairs of tokens whose bytes overlap, and where each text's pairs start.
 
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """Per text the sum of its sections' ``values``."""
-        total = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values[self.number], axis=0)])
-        return total[self.first[1:]] - total[self.first[:-1]]
+    A link closes at every byte where a token of either side ends.
+    """
+    ends = np.sort(np.concatenate([left.ends, right.ends]), kind="stable")  # merges two sorted runs
+    ends = ends[np.diff(ends, prepend=0) > 0]
+    at = np.searchsorted(left.ends, ends)
+    return left.ids[at] << ID_BITS | right.ids[np.searchsorted(right.ends, ends)], np.searchsorted(at, left.first)
 
 
-def _block(aligner: Aligner, texts: list[str | None]) -> Block:
-    cut = []
-    for text in texts:
-        head, *rest = SECTION.split(" " + text) if text else [""]
-        cut.append([head[1:], *rest] if head else rest)
-    number = {t: i for i, t in enumerate(dict.fromkeys(chain.from_iterable(cut)))}
-    sections = aligner.sections(list(number))
-    if None in sections:
-        cut = [c if all(sections[number[t]] for t in c) else [] for c in cut]
-        sections = [s or Section((0, 0, 0, 0), "", []) for s in sections]
-    flat = np.fromiter(map(number.__getitem__, chain.from_iterable(cut)), np.int64)
-    return Block(sections, flat, np.cumsum([0, *map(len, cut)]))
+def groups(left: Tokens, right: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of each side up to the end of each group.
 
+    Texts end on both sides at once, so one search runs through all of them.
+    It goes on from the last shared end of each stretch.
+    """
+    found, a, b, size = [], 0, 0, ENDS_AT_ONCE
+    while a < len(left.ids):
+        stretch = left.ends[a:a + size]
+        x, y = align(stretch.tolist(), right.ends[b:np.searchsorted(right.ends, stretch[-1], "right")].tolist())
+        if len(x):
+            found.append((a + x, b + y))
+            a, b, size = a + x[-1], b + y[-1], ENDS_AT_ONCE
+        else:
+            size *= 2
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
-def _ranges(lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Places of the items of ``chosen`` lists, where lists of these ``lengths`` lie one after the other."""
-    starts, n = (np.cumsum(lengths) - lengths)[chosen], lengths[chosen]
-    return np.repeat(starts - (np.cumsum(n) - n), n) + np.arange(n.sum())
 
+def _spell(left: Tokens, right: Tokens, a_ends: np.ndarray, b_ends: np.ndarray, names: list[str]) -> pa.Array:
+    """Each text's groups as ``a1,a2|b1;a3|b2``; ``names`` has each id with a comma, a bar and a semicolon."""
+    a, b = np.arange(len(left.ids)), np.arange(len(right.ids))
+    order, a_mark, b_mark = np.empty(len(a) + len(b), np.int64), np.zeros_like(a), np.zeros_like(b)
+    a_mark[a_ends - 1], b_mark[b_ends - 1] = 1, 2
+    # a group's left ids stand after the right ids of all groups before it, its right ids after its left ids
+    order[a + np.repeat(b_ends - np.diff(b_ends, prepend=0), np.diff(a_ends, prepend=0))] = left.ids * 3 + a_mark
+    order[b + np.repeat(a_ends, np.diff(b_ends, prepend=0))] = right.ids * 3 + b_mark
+    edges = (left.first + right.first).tolist()
+    return pa.array(["".join(map(names.__getitem__, order[i:j].tolist()))[:-1] for i, j in zip(edges, edges[1:])], pa.string())
 
-def _documents_per_pair(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The id pairs linked in a block and the number of its texts that link them."""
-    lengths = np.array([len(s.pairs) for s in block.sections], np.int64)
-    pairs, number = np.unique(np.fromiter(chain.from_iterable(s.pairs for s in block.sections), np.int64), return_inverse=True)
-    row, section = np.divmod(np.unique(block.rows() * len(lengths) + block.number), max(len(lengths), 1))
-    held = np.unique(np.repeat(row, lengths[section]) * max(len(pairs), 1) + number[_ranges(lengths, section)])
-    counts = np.bincount(held % max(len(pairs), 1), minlength=len(pairs)) if len(pairs) else np.zeros(0, np.int64)
-    return pairs[counts > 0], counts[counts > 0]
 
+def _encoded(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in W.blocks(batches):
+            left, right = shared.value.encode(batch["text"].to_pylist())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "left": left, "right": right})
 
-def _pair_counts(docs: DataFrame, aligner) -> DataFrame:
-    """``pair``, ``left`` and ``documents``: in how many rows of ``docs`` each id pair is linked."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return W.stored_table(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, left array<int>, right array<int>"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _pair_counts(encoded: DataFrame, sizes) -> DataFrame:
+    """``pair``, ``left`` and ``documents``: in how many rows of ``encoded`` each id pair is linked."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def total() -> pa.RecordBatch:
@@ -181,8 +197,11 @@ def _pair_counts(docs: DataFrame, aligner) -> DataFrame:
             held[:] = [(pairs, documents)]
             return pa.record_batch({"pair": pa.array(pairs), "documents": pa.array(documents)})
 
-        for batch in W.blocks(batches):
-            held.append(_documents_per_pair(_block(aligner.value, batch["text"].to_pylist())))
+        for batch in _stretches(batches):
+            pairs, first = links(*_tokens(batch, sizes.value))
+            row = np.repeat(np.arange(batch.num_rows), np.diff(first))
+            once = np.unique(row << 2 * ID_BITS | pairs) & (1 << 2 * ID_BITS) - 1
+            held.append(np.unique(once, return_counts=True))
             if sum(len(p) for p, _ in held) > PAIRS_PER_TASK:
                 counted = total()
                 if counted.num_rows > PAIRS_PER_TASK // 2:
@@ -191,8 +210,8 @@ def _pair_counts(docs: DataFrame, aligner) -> DataFrame:
         if held:
             yield total()
 
-    return docs.select("text").mapInArrow(count, "pair long, documents long").groupBy("pair").agg(
-        F.sum("documents").alias("documents")).withColumn("left", F.shiftright("pair", 32))
+    return encoded.select("left", "right").mapInArrow(run, "pair long, documents long").groupBy("pair").agg(
+        F.sum("documents").alias("documents")).withColumn("left", F.shiftright("pair", ID_BITS))
 
 
 def align_documents(docs: DataFrame, ranks_path: str | None = None, model_path: str | None = None,
@@ -210,14 +229,19 @@ def align_documents(docs: DataFrame, ranks_path: str | None = None, model_path:
     and count as documents of their own; other columns are ignored.
     """
     spark = docs.sparkSession
-    aligner = spark.sparkContext.broadcast(Aligner(read_ranks(ranks_path), read_file(model_path, "piece_bpe_32k.model")))
-    counts = W.stored(_pair_counts(docs, aligner))
+    encoder = Encoder(read_ranks(ranks_path), read_file(model_path, "piece_bpe_32k.model"))
+    sizes = encoder.sizes()
+    if max(map(len, sizes)) > 1 << ID_BITS:
+        raise ValueError(f"only vocabularies of up to {1 << ID_BITS} ids can be aligned")
+    sizes = spark.sparkContext.broadcast(sizes)
+    encoded = _encoded(docs, Encoder(encoder.ranks, encoder.model))
+    counts = W.stored(_pair_counts(encoded, sizes))
     shares = max(1, math.ceil(counts.count() / pairs_at_once))
-    rows = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
+    rows = encoded.select("*", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
     for share in range(shares):
         # all pairs of an id are in one share; with several shares, each pass adds its part
         part = counts.where(F.col("left") % shares == share).select("pair", "documents").orderBy("pair").toArrow()
-        rows = _add_links(rows, aligner, spark.sparkContext.broadcast(_best(part)), last=share == shares - 1)
+        rows = _add_links(rows, sizes, spark.sparkContext.broadcast(_best(part)), last=share == shares - 1)
         if share < shares - 1:
             rows = W.stored(rows)
     return rows
@@ -228,37 +252,35 @@ def _best(counts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pairs, documents = (counts[c].to_numpy() for c in ("pair", "documents"))
     if not len(pairs):
         return np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1, bool)
-    left = pairs >> 32
+    left = pairs >> ID_BITS
     first = np.flatnonzero(np.append(True, left[1:] != left[:-1]))
     highest = np.repeat(np.maximum.reduceat(documents, first), np.diff(np.append(first, len(pairs))))
     return pairs, documents, documents == highest
 
 
-def _add_links(rows: DataFrame, aligner, counts, last: bool) -> DataFrame:
+def _add_links(rows: DataFrame, sizes, counts, last: bool) -> DataFrame:
     """Add the counts of one share of the id pairs to each row; the ``last`` pass gives the whole result."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, documents, best = counts.value
-        for batch in W.blocks(batches):
-            block = _block(aligner.value, batch["text"].to_pylist())
-            wanted = np.fromiter(chain.from_iterable(s.pairs for s in block.sections), np.int64)
+        names = [f"{i}{mark}" for i in range(max(map(len, sizes.value))) for mark in ",|;"] if last else []
+        for batch in _stretches(batches):
+            left, right = _tokens(batch, sizes.value)
+            wanted, first = links(left, right)
             at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
             here = pairs[at] == wanted
-            edges = np.cumsum([0, *(len(s.pairs) for s in block.sections)])
-            both = np.concatenate([[[0, 0]], np.cumsum(np.stack([best[at] & here, documents[at] * here], 1), axis=0, dtype=np.int64)])
-            n_best, count_sum = block.sums(both[edges[1:]] - both[edges[:-1]]).T
-            result = {"doc_id": batch["doc_id"], "n_best": pa.array(n_best + np.asarray(batch["n_best"])),
-                      "count_sum": pa.array(count_sum + np.asarray(batch["count_sum"]))}
+            result = {"doc_id": batch["doc_id"]}
+            for name, values in (("n_best", best[at] & here), ("count_sum", documents[at] * here)):
+                sums = np.append(0, np.cumsum(values, dtype=np.int64))
+                result[name] = pa.array(np.diff(sums[first]) + batch[name].to_numpy())
             if last:
-                sizes = block.sums(np.array([s.sizes for s in block.sections], np.int64).reshape(-1, 4)).T
-                result |= {name: pa.array(n) for name, n in zip(("n_a", "n_b", "n_groups", "n_links"), sizes)}
-                names = [s.groups for s in block.sections]
-                result["groups"] = pa.array([";".join([names[i] for i in block.number[a:b].tolist()])
-                                             for a, b in zip(block.first, block.first[1:])], pa.string())
+                ends = groups(left, right)
+                result |= {"n_a": np.diff(left.first), "n_b": np.diff(right.first), "n_groups": np.diff(np.searchsorted(ends[0], left.first, "right")),
+                           "n_links": np.diff(first), "groups": _spell(left, right, *ends, names)}
             else:
-                result["text"] = batch["text"]
+                result |= {"left": batch["left"], "right": batch["right"]}
             yield pa.record_batch(result)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    more = "n_a long, n_b long, n_groups long, n_links long, groups string" if last else "text string"
-    return rows.mapInArrow(add, f"doc_id {kind}, n_best long, count_sum long, {more}")
+    more = "n_a long, n_b long, n_groups long, n_links long, groups string" if last else "left array<int>, right array<int>"
+    return rows.mapInArrow(run, f"doc_id {kind}, n_best long, count_sum long, {more}")
