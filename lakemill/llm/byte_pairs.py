@@ -162,8 +162,11 @@ class Codec:
         ends = np.append(0, np.cumsum(sizes))[np.cumsum([0, *map(len, split)])]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
-    def decode(self, ids: list[int] | None) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids or ()))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        flat = ids.flatten().to_numpy().tolist()
+        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
+        return pa.array([b"".join(map(self.tokens.__getitem__, flat[a:b])) for a, b in zip(ends, ends[1:])], pa.binary())
 
 
 def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -193,8 +196,7 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, DECODED_ROWS):
                 part = batch.slice(at, DECODED_ROWS)
-                texts = [codec.value.decode(ids.as_py()) for ids in part["ids"]]
-                yield pa.record_batch([part["doc_id"], part["ids"], pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+                yield pa.record_batch([part["doc_id"], part["ids"], codec.value.decode(part["ids"])], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(
         run, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded binary")

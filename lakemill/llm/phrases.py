@@ -156,10 +156,11 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
     totals, maps, last = None, [], 0
     for scan in count(1):
         new = _scan(docs, scan, shares, longest, maps).withColumn("new", F.col("n"))
-        both = new if totals is None else new.union(totals.withColumn("new", F.lit(0).cast("long")))
+        both = new if totals is None else new.unionByName(totals.withColumn("new", F.lit(0).cast("long")))
         done = F.col("since") + shares <= scan
+        # the place follows the key, as two random columns side by side compress better than apart
         both = W.stored_table(both.groupBy("size", "since", "key").agg(
-            F.sum("n").alias("n"), F.max("place").alias("place"), F.sum("new").alias("new")).where(
+            F.max("place").alias("place"), F.sum("n").alias("n"), F.sum("new").alias("new")).where(
             ~done | (F.col("n") >= least) | (F.col("size") == 0)))
         crossed = both.where((F.col("n") >= least) & (F.col("n") - F.col("new") < least) & F.col("size").between(1, longest - 1))
         totals = both.drop("new")
