@@ -11,6 +11,7 @@ worker lives.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -91,32 +92,40 @@ class PerfectHash:
         return result
 
 
-def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of ``piece``: neighbours whose union has the lowest rank merge first, the leftmost among equals."""
-    size = len(piece)
+def merge_pairs(piece: bytes, ranks: dict[bytes, int], byte_pairs: list[int]) -> list[int]:
+    """Ids of ``piece``: neighbours whose union has the lowest rank merge first, the leftmost among equals.
+
+    ``byte_pairs`` has the rank of each two bytes, -1 if there is none.
+    """
+    size, rank_of = len(piece), ranks.get
+    bits = size.bit_length()
+    place = (1 << bits) - 1
     end = list(range(1, size + 1))  # of the part that starts here; 0 once it has merged into the one before
     before = list(range(-1, size - 1))
-    # rank of each part's union with the next one, or -1
-    rank = [ranks.get(piece[i:i + 2], -1) for i in range(size - 1)] + [-1]
-    pairs = [r * size + i for i, r in enumerate(rank) if r >= 0]
+    # each part's union with the next one, as rank << bits | start; negative if the vocabulary lacks it
+    union = [byte_pairs[a << 8 | b] << bits | i for i, (a, b) in enumerate(zip(piece, piece[1:]))] + [-1]
+    pairs = [u for u in union if u >= 0]
     heapq.heapify(pairs)
     while pairs:
-        lowest, start = divmod(heapq.heappop(pairs), size)
-        if rank[start] != lowest:
+        lowest = heapq.heappop(pairs)
+        start = lowest & place
+        if union[start] != lowest:
             continue
         middle = end[start]
         stop = end[start] = end[middle]
-        end[middle], rank[middle], rank[start] = 0, -1, -1
+        end[middle], union[middle], union[start] = 0, -1, -1
         if stop < size:
             before[stop] = start
-            rank[start] = new = ranks.get(piece[start:end[stop]], -1)
-            if new >= 0:
-                heapq.heappush(pairs, new * size + start)
-        left = before[start]
-        if left >= 0:
-            rank[left] = new = ranks.get(piece[left:stop], -1)
-            if new >= 0:
-                heapq.heappush(pairs, new * size + left)
+            if (rank := rank_of(piece[start:end[stop]])) is not None:
+                union[start] = rank << bits | start
+                heapq.heappush(pairs, union[start])
+        if start:
+            left = before[start]
+            if (rank := rank_of(piece[left:stop])) is None:
+                union[left] = -1
+            else:
+                union[left] = rank << bits | left
+                heapq.heappush(pairs, union[left])
     return [ranks[piece[start:stop]] for start, stop in enumerate(end) if stop]
 
 
@@ -133,16 +142,15 @@ class Codec:
         if [ranks[t] for t in self.tokens] != list(range(len(ranks))):
             raise ValueError("ids of the vocabulary must run from 0 without a gap")
         self.whole = PerfectHash(self.tokens)
+        self.byte_pairs = [ranks.get(bytes((a, b)), -1) for a in range(256) for b in range(256)]
         self.merged: dict[str, bytes] = {}
 
     def _merge(self, token: str) -> bytes:
-        ids = self.merged.get(token)
-        if ids is None:
-            ids = np.array(merge_pairs(token.encode(), self.ranks), "<i4").tobytes()
-            if len(token) <= REMEMBERED_CHARS:
-                if len(self.merged) >= REMEMBERED_TOKENS:
-                    self.merged.clear()
-                self.merged[token] = ids
+        ids = array("i", merge_pairs(token.encode(), self.ranks, self.byte_pairs)).tobytes()
+        if len(token) <= REMEMBERED_CHARS:
+            if len(self.merged) >= REMEMBERED_TOKENS:
+                self.merged.clear()
+            self.merged[token] = ids
         return ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -154,11 +162,11 @@ class Codec:
         chars = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
         edges = chars[np.cumsum([0, *map(len, tokens)])]
         ids = self.whole.find(raw, edges[:-1], edges[1:])
-        merged = [self._merge(tokens[i]) for i in np.flatnonzero(ids < 0)]
+        merged = [self.merged.get(t) or self._merge(t) for t in map(tokens.__getitem__, np.flatnonzero(ids < 0).tolist())]
         sizes = np.ones(len(ids), np.int64)
         sizes[ids < 0] = [len(m) // 4 for m in merged]
         flat = np.repeat(ids, sizes).astype(np.int32)
-        flat[flat < 0] = np.frombuffer(b"".join(merged), "<i4")
+        flat[flat < 0] = np.frombuffer(b"".join(merged), np.intc)
         ends = np.append(0, np.cumsum(sizes))[np.cumsum([0, *map(len, split)])]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 

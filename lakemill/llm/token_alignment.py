@@ -6,7 +6,7 @@ at the same byte, the text is cut into groups.  The ends of each side are the
 keys of a dictionary; the keys they share, sorted, slice both id lists.  Within
 a group, tokens whose bytes overlap are linked.
 
-Documents are encoded once and their ids stored.  Links are then counted over
+Documents are encoded once and their ids stored as 32-bit integers.  Links are then counted over
 the corpus: in how many documents an id pair is linked, and which partners of
 an id are the most frequent.
 """
@@ -34,8 +34,8 @@ PAIRS_AT_ONCE = 4_000_000
 PART_CHARS = 100_000
 # neither side has a token that reaches over a space that a visible character follows and no other space precedes
 CUT = re.compile(r"(?<! ) (?=\S)")
-# ids of both sides handled at once, one text at least, and ends in a dictionary
-HELD_IDS = 500_000
+# bytes of left ids handled at once, one text at least, and ends in a dictionary
+HELD_BYTES = 1_000_000
 ENDS_AT_ONCE = 50_000
 SPACE_MARK = "▁"
 # a pair of ids is left << ID_BITS | right
@@ -76,7 +76,7 @@ class Encoder:
         left[list(self.ranks.values())] = list(map(len, self.ranks))
         return left, np.array(list(map(len, self.load().right)))
 
-    def encode(self, texts: list[str | None]) -> tuple[pa.ListArray, pa.ListArray]:
+    def encode(self, texts: list[str | None]) -> tuple[pa.Array, pa.Array]:
         """Ids of both sides; none for texts that the piece model doesn't give back byte by byte."""
         cut = [list(_parts(text)) if text else [] for text in texts]
         parts = [part for c in cut for part in c]
@@ -87,7 +87,7 @@ class Encoder:
             whole = all(b"".join(map(self.right.__getitem__, ids)) == b" " + part.encode() for ids, part in zip(pieces, c))
             left.append([self.encoding.encode_ordinary(" " + part) for part in c if whole])
             right.append(pieces if whole else [])
-        return _lists(left), _lists(right)
+        return _binary(left), _binary(right)
 
 
 def _parts(text: str) -> Iterator[str]:
@@ -99,10 +99,9 @@ def _parts(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def _lists(ids: list[list[list[int]]]) -> pa.ListArray:
-    ends = np.cumsum([0, *(sum(map(len, parts)) for parts in ids)])
-    flat = np.fromiter(chain.from_iterable(chain.from_iterable(ids)), np.int32, ends[-1])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+def _binary(ids: list[list[list[int]]]) -> pa.Array:
+    """The parts' ids as 4 bytes each, which Spark passes on faster than lists."""
+    return pa.array([np.fromiter(chain.from_iterable(parts), "<i4").tobytes() for parts in ids], pa.binary())
 
 
 @dataclass
@@ -117,22 +116,12 @@ class Tokens:
 def _tokens(batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) -> list[Tokens]:
     found = []
     for column, size in zip(("left", "right"), sizes):
-        ids = batch[column].flatten().to_numpy().astype(np.int64)
-        found.append(Tokens(ids, np.cumsum(size[ids]), np.append(0, np.cumsum(batch[column].value_lengths().to_numpy()))))
+        raw, first = W.text_bytes(batch[column])
+        ids = raw.view("<i4").astype(np.int64)
+        found.append(Tokens(ids, np.cumsum(size[ids]), first // 4))
     return found
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``HELD_IDS`` ids."""
-    for batch in batches:
-        ids = np.cumsum(batch["left"].value_lengths().to_numpy() + batch["right"].value_lengths().to_numpy(), dtype=np.int64)
-        start = 0
-        while start < batch.num_rows:
-            end = max(start + 1, int(np.searchsorted(ids, (ids[start - 1] if start else 0) + HELD_IDS, "right")))
-            yield batch.slice(start, end - start)
-            start = end
-
-
 def links(left: Tokens, right: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """The id pairs of tokens whose bytes overlap, and where each text's pairs start.
 
@@ -183,7 +172,7 @@ def _encoded(docs: DataFrame, encoder: Encoder) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "left": left, "right": right})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return W.stored_table(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, left array<int>, right array<int>"))
+    return W.stored_table(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, left binary, right binary"))
 
 
 def _pair_counts(encoded: DataFrame, sizes) -> DataFrame:
@@ -197,7 +186,7 @@ def _pair_counts(encoded: DataFrame, sizes) -> DataFrame:
             held[:] = [(pairs, documents)]
             return pa.record_batch({"pair": pa.array(pairs), "documents": pa.array(documents)})
 
-        for batch in _stretches(batches):
+        for batch in W.blocks(batches, "left", HELD_BYTES):
             pairs, first = links(*_tokens(batch, sizes.value))
             row = np.repeat(np.arange(batch.num_rows), np.diff(first))
             once = np.unique(row << 2 * ID_BITS | pairs) & (1 << 2 * ID_BITS) - 1
@@ -264,7 +253,7 @@ def _add_links(rows: DataFrame, sizes, counts, last: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, documents, best = counts.value
         names = [f"{i}{mark}" for i in range(max(map(len, sizes.value))) for mark in ",|;"] if last else []
-        for batch in _stretches(batches):
+        for batch in W.blocks(batches, "left", HELD_BYTES):
             left, right = _tokens(batch, sizes.value)
             wanted, first = links(left, right)
             at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
@@ -282,5 +271,5 @@ def _add_links(rows: DataFrame, sizes, counts, last: bool) -> DataFrame:
             yield pa.record_batch(result)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    more = "n_a long, n_b long, n_groups long, n_links long, groups string" if last else "left array<int>, right array<int>"
+    more = "n_a long, n_b long, n_groups long, n_links long, groups string" if last else "left binary, right binary"
     return rows.mapInArrow(run, f"doc_id {kind}, n_best long, count_sum long, {more}")

@@ -159,8 +159,8 @@ def split(texts: pa.Array, table: np.ndarray) -> Words:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a text column, one text after the other, and where each text starts and the last ends."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    """The bytes of a text or binary column, one text after the other, and where each text starts and the last ends."""
+    texts = texts.fill_null("" if pa.types.is_string(texts.type) else b"").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset: texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8)[at[0]: at[-1]] if data else np.zeros(0, np.uint8)
