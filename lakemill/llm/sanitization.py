@@ -2,14 +2,21 @@
 
 Patterns find e-mail and IP addresses, payment cards and phone numbers.  A term
 that mostly stands next to one such value names it almost as well as the value
-itself.  The corpus tells which: for each term near a value, how many bits it
-reveals about the value, and in what share of its occurrences.  Terms above both
-thresholds are generalised, wherever they stand, and removed if they stand for
-hardly anything else.
+itself.  The corpus tells which: for each term near a value, in what share of
+its occurrences the value stands beside it, how much of the uncertainty about
+the value that takes away, and whether chance could explain it.  None of this
+changes as unrelated texts are added.  Terms above the thresholds are
+generalised, wherever they stand, and removed if they stand for hardly
+anything else.
+
+Only texts that seem to hold such a term are shuffled: a bit map of bounded
+size, sent to all executors, tells them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +34,18 @@ PATTERNS = {
 TERM = r"\p{L}{3,}"
 NEAR_CHARS = 40
 NEAR_TERMS = 3
-LEAST_BITS = 8.0
 LEAST_SHARE = 0.5
+# share of the uncertainty about a value, in bits, that the term takes away
+LEAST_REMOVED = 0.5
+# chance explains what is counted with a probability below exp(-LEAST_EVIDENCE)
+LEAST_EVIDENCE = 3.0
 REMOVED_SHARE = 0.9
 LEAST_CONTEXTS = 3
+# lists are gone through in stretches, and long texts cut in pieces, of these lengths
+STRETCH = 300
+PIECE_CHARS = 1000
+# copies of a text with revealing terms are dealt over so many parts
+SALTS = 32
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -45,20 +60,50 @@ def _valid(kind: str, value: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, not again for every element that a function inside goes through."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _before(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """What ``join`` makes of 0 and all values before each one.
+
+    Appending to a list copies it, so each stretch has a list of its own.
+    """
+    def within(stretch: Column, start: Column) -> Column:
+        none = F.struct(start.alias("at"), F.array().cast("array<int>").alias("done"))
+        return F.aggregate(stretch, none, lambda s, x: F.struct(
+            join(s["at"], x).alias("at"), F.concat(s["done"], F.array(s["at"])).alias("done")), lambda s: s["done"])
+
+    def joined(stretches: Column) -> Column:
+        starts = within(F.transform(stretches, lambda s: F.aggregate(s, F.lit(0), join)), F.lit(0))
+        return F.flatten(F.zip_with(stretches, starts, within))
+
+    count = F.floor(F.greatest(F.size(values) - 1, F.lit(0)) / STRETCH).cast("int")
+    return _with(values, lambda v: _with(F.transform(F.sequence(F.lit(0), count), lambda i: F.slice(v, i * STRETCH + 1, STRETCH)), joined))
+
+
+def _pieces() -> Column:
+    return F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+
+
+def _part(pieces: Column, start: Column, end: Column) -> Column:
+    """A part of the text, without going through all that stands before it."""
+    first, last = (F.floor(at / PIECE_CHARS).cast("int") for at in (start, end))
+    return F.substr(F.array_join(F.slice(pieces, first + 1, last - first + 1), ""), start - first * PIECE_CHARS + 1, end - start)
+
+
 def _places(text: Column, pattern: Column, kind: str) -> Column:
     """Start, end (exclusive, in characters) and value of each match."""
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.split(text, pattern, -1)
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>").alias("spans"))
+    def place(pairs: Column) -> Column:
+        before = _before(F.transform(pairs, lambda p: p["gap"] + p["size"]), lambda at, size: at + size)
+        return F.zip_with(before, pairs, lambda at, p: F.struct(
+            F.lit(kind).alias("kind"), (at + p["gap"]).alias("start"), (at + p["gap"] + p["size"]).alias("end"), p["value"].alias("value")))
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["value"])
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["value"].alias("value")))).alias("spans"))
-
-    pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    return F.aggregate(pairs, none, add, lambda done: done["spans"])
+    # the last part of the text follows the last match
+    return _with(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: _with(
+        F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found, lambda gap, value: F.struct(
+            F.length(gap).alias("gap"), F.length(value).alias("size"), value.alias("value"))), place))
 
 
 def _valid_places(text: Column, pattern: str, kind: str) -> Column:
@@ -88,23 +133,50 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     of a value counts once, so copies of a text prove nothing; a term needs
     ``LEAST_CONTEXTS`` of them.
     """
-    near = found.where(F.size("spans") > 0).select("text", F.explode("spans").alias("s")).select(
-        F.col("s.value").alias("value"),
-        F.substr("text", F.greatest(F.col("s.start") - NEAR_CHARS, F.lit(0)) + 1, F.least("s.start", F.lit(NEAR_CHARS))).alias("before"),
-        F.substr("text", F.col("s.end") + 1, F.lit(NEAR_CHARS)).alias("after")).distinct()
+    contexts = _with(_pieces(), lambda pieces: F.transform("spans", lambda s: F.struct(
+        s["value"].alias("value"), _part(pieces, F.greatest(s["start"] - NEAR_CHARS, F.lit(0)), s["start"]).alias("before"),
+        _part(pieces, s["end"], s["end"] + NEAR_CHARS).alias("after"))))
+    near = found.where(F.size("spans") > 0).select(F.explode(contexts).alias("near")).select("near.*").distinct()
     terms = lambda side: F.regexp_extract_all(F.lower(side), F.lit(rf"(?<!\p{{L}}){TERM}(?!\p{{L}})"), F.lit(0))
     beside = W.stored(near.select("value", F.explode(F.array_distinct(F.concat(
         F.slice(F.reverse(terms("before")), 1, NEAR_TERMS), F.slice(terms("after"), 1, NEAR_TERMS)))).alias("term"))
         .groupBy("term", "value").agg(F.count("*").alias("together")))
     values = beside.groupBy("value").agg(F.sum("together").alias("n_value"))
-    total = beside.agg(F.sum("together")).first()[0] or 1
-    every = found.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    every = W.stored(found.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
+                     .groupBy("term").agg(F.count("*").alias("n")))
+    pairs, terms = (t.agg(F.sum(c)).first()[0] or 1 for t, c in ((beside, "together"), (every, "n")))
     share = F.col("together") / F.greatest("n", "together")
+    removed = 1 - F.log2(share) / F.log2(F.least(F.col("n_value") / pairs, F.lit(0.999)))
+    # the terms beside a value are this share of all terms; as many as were seen beside it would be there by chance
+    # with a probability of at most exp(-evidence)
+    chance = F.least(F.col("n_value") / terms, F.lit(0.999))
+    apart = F.greatest(F.col("n") - F.col("together"), F.lit(0))
+    evidence = F.col("together") * F.log(share / chance) + F.when(apart > 0, apart * F.log((1 - share) / (1 - chance))).otherwise(0)
     return (beside.where(F.col("together") >= LEAST_CONTEXTS).join(values, "value").join(every, "term")
-            .where((share >= LEAST_SHARE) & (F.log2(share * total / F.col("n_value")) >= LEAST_BITS))
+            .where((share >= LEAST_SHARE) & (removed >= LEAST_REMOVED) & (share > chance) & (evidence >= LEAST_EVIDENCE))
             .groupBy("term").agg(F.max(share).alias("share")))
 
 
+def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``docs`` with ``_terms``, the revealing terms in each text; null if there are none."""
+    key = F.xxhash64("text")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    held = W.stored_table(docs.select(key.alias("_text"), F.explode(words).alias("term")).join(terms, "term")
+                          .groupBy("_text").agg(F.collect_set(F.struct("term", "share")).alias("_terms")))
+    bit = lambda text: F.shiftrightunsigned(text, 64 - W.MAP_BITS) + 1
+    # one row for each 32,768 bits: 16 MB at most
+    bits = held.groupBy(F.bitmap_bucket_number(bit(F.col("_text"))).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit(F.col("_text")))).alias("_bits"))
+    place = F.bitmap_bit_position(bit(key))
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False)) & F.col("text").isNotNull()
+    dealt = docs.withColumn("_part", F.bitmap_bucket_number(bit(key))).join(F.broadcast(bits), "_part", "left").select(*docs.columns, known.alias("_known"))
+    salted = held.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    some = dealt.where("_known").withColumn("_text", key).withColumn("_salt", F.pmod(F.xxhash64(*docs.columns[:1]), F.lit(SALTS)).cast("int"))
+    some = some.join(salted, ["_text", "_salt"], "left").select(*docs.columns, "_terms")
+    return some.unionByName(dealt.where("not _known").select(*docs.columns), allowMissingColumns=True)
+
+
 def sanitize(docs: DataFrame) -> DataFrame:
     """``docs`` with ``spans`` and ``clean_text``, in which each span is replaced.
 
@@ -120,26 +192,25 @@ def sanitize(docs: DataFrame) -> DataFrame:
     terms = W.stored_table(revealing_terms(found))  # its true size lets a short list be broadcast
     spans = F.col("spans")
     if not terms.isEmpty():
-        key = F.xxhash64("text")
-        held = (docs.select(key.alias("_text"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-                .join(terms, "term").groupBy("_text").agg(F.collect_set(F.struct("term", "share")).alias("_terms")))
-        found = found.withColumn("_text", key).join(W.stored(held), "_text", "left").drop("_text")
+        found = find_personal_data(_with_terms(docs, terms))
         for kind, test in (("term", lambda t: t["share"] < REMOVED_SHARE), ("removed", lambda t: t["share"] >= REMOVED_SHARE)):
             some = F.transform(F.filter("_terms", test), lambda t: t["term"])
             pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(some, "|"), F.lit(r")(?!\p{L})"))
             spans = F.when(F.size(some) > 0, F.concat(spans, _places(F.col("text"), pattern, kind))).otherwise(spans)
         found = found.withColumn("spans", spans).drop("_terms")
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def replace(done: Column, s: Column) -> Column:
-        mark = F.when(s["kind"] == "removed", F.lit("")).otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
-        before = F.substr("text", done["at"] + 1, s["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(
-            s["start"] >= done["at"], F.concat(done["parts"], F.array(before, mark))).otherwise(done["parts"]).alias("parts"))
+    def replaced(pieces: Column, ordered: Column) -> Column:
+        def replace(at: Column, s: Column) -> Column:
+            mark = F.when(s["kind"] == "removed", F.lit("")).otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
+            return F.when(s["start"] >= at, F.concat(_part(pieces, at, s["start"]), mark)).otherwise(F.lit(""))
+
+        ends = F.transform(ordered, lambda s: s["end"])
+        kept = F.zip_with(_before(ends, lambda at, end: F.greatest(at, end)), ordered, replace)
+        return F.concat(F.array_join(kept, ""), _part(pieces, F.array_max(ends), F.length("text")))
 
-    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substr("text", done["at"] + 1, F.length("text")))
-    return found.withColumn("clean_text", F.when(F.size("spans") > 0, F.aggregate(ordered, none, replace, rest)).otherwise(F.col("text")))
+    clean = _with(_pieces(), lambda p: _with(ordered, lambda o: replaced(p, o)))
+    return found.withColumn("clean_text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")))
 
 
 def span_list(spans: Column, kinds: list[str]) -> Column:

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakemill.llm import chat_trees, quality_rules, sanitization
@@ -23,11 +24,12 @@ def test_quality_counts_equal_plain_ones(spark):
         assert r.n_symbols == sum(c in "#*$%&|<>" for c in t) and not (r.base_failed and r.kept)
 
 
-def test_personal_data_and_revealing_terms(spark):
+@pytest.mark.parametrize("unrelated", [300, 3000])
+def test_personal_data_and_revealing_terms(spark, unrelated):
     # addresses, numbers and names are invented
     rows = [(1, "Mail a@b.c_d@e.f or 1.2.3.4, not 1.2.3.400; card 4111 1111 1111 1111, call +49 (170) 123-4567 ü"), (2, None), (3, "")]
     rows += [(10 + i, f"{w} Zorblax writes from max@zor.example on {w}") for i, w in enumerate(["alpha", "beta", "gamma", "delta"])]
-    rows += [(20, "Nobody knew Zorblax"), (20, "Nobody knew Zorblax")] + [(100 + i, f"many things mail{i}@x.example again {i}, who writes from home") for i in range(3000)]
+    rows += [(20, "Nobody knew Zorblax"), (20, "Nobody knew Zorblax")] + [(100 + i, f"many things mail{i}@x.example again {i}, who writes from home") for i in range(unrelated)]
     found = sanitization.sanitize(spark.createDataFrame([(*r, 0) for r in rows], "doc_id int, text string, term int"))
     clean = {r.doc_id: r.clean_text for r in found.where("doc_id < 100").collect()}
     assert clean[1] == "Mail [email][email] or [ip], not 1.2.3.400; card [card], call [phone] ü"
@@ -35,6 +37,14 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[10] == "alpha [term] writes from [email] on alpha"
 
 
+def test_many_matches_in_one_text(spark):
+    # invented addresses, with letters of more than one byte between them
+    text = " ".join(f"é{i} a{i}@b.example" for i in range(20_000))
+    row = sanitization.sanitize(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert [(s.start, s.end) for s in row.spans] == [m.span() for m in re.finditer(r"[A-Za-z0-9]+@[a-z.]+", text)]
+    assert row.clean_text == re.sub(r"[A-Za-z0-9]+@[a-z.]+", "[email]", text)
+
+
 def test_best_branch_is_formatted_and_read_back(spark):
     rows = [("t", 1, None, 0.0, "user", CONTROL), ("t", 2, 1, 1.0, "assistant", CONTROL), ("t", 3, 1, 5.0, "assistant", None),
             ("t", 4, 2, 1.0, "user", "no"), ("t", 5, 3, 0.0, "us\ner", "line\nbreak"), ("u", 1, 77, None, "assistant", "parent is missing"),
