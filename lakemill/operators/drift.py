@@ -185,13 +185,13 @@ def chi2_contingency(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     return out.select(*keys, "statistic", p.alias("p_value"), "k")
 
 
-def wilcoxon_signed_rank(pairs: DataFrame, keys: Sequence[str], a: str, b: str) -> DataFrame:
+def wilcoxon_signed_rank(pairs: DataFrame, keys: Sequence[str], a: str, b: str, continuity: float = 0.5) -> DataFrame:
     """Wilcoxon signed-rank test of paired values ``a`` and ``b`` per group.
 
     Differences of zero are dropped; absolute differences get mid-ranks from
     counts per distinct value; ``w_plus`` is the rank sum of positive
     differences.  The p-value is the two-sided normal approximation with a
-    tie correction and a 0.5 continuity correction.
+    tie correction and a ``continuity`` correction.
     """
     keys = list(keys)
     d = pairs.select(*keys, (F.col(a) - F.col(b)).alias("_d")).filter(
@@ -211,7 +211,7 @@ def wilcoxon_signed_rank(pairs: DataFrame, keys: Sequence[str], a: str, b: str)
     n = F.col("n")
     mean = n * (n + 1) / 4
     sigma = F.sqrt(n * (n + 1) * (2 * n + 1) / 24 - F.col("ties") / 48)
-    z = (F.abs(F.col("w_plus") - mean) - 0.5) / sigma
+    z = (F.abs(F.col("w_plus") - mean) - continuity) / sigma
     return out.select(
         *keys, "w_plus", n.cast("bigint").alias("n"),
         F.when(sigma > 0, F.least(F.lit(1.0), 2 * normal_p(z))).alias("p_value"),

@@ -73,6 +73,26 @@ def upsert_features(target: DataFrame, source: DataFrame, keys: Sequence[str]) -
     return kept.unionByName(source, allowMissingColumns=True).select(*cols)
 
 
+def merge_feature_table(path: str, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Upsert ``source`` into the feature table stored at ``path``, widening its columns.
+
+    The merged rows are written beside the table first, as a table can't be
+    read and replaced at once.
+    """
+    merging = f"{path.rstrip('/')}_merging"
+    upsert_features(source.sparkSession.read.parquet(path), source, keys).write.mode("overwrite").parquet(merging)
+    return publish_feature_table(source.sparkSession.read.parquet(merging), keys, path)
+
+
+def scoring_set(requests: DataFrame, lookup: FeatureLookup) -> DataFrame:
+    """Requests with all features of ``lookup``; a value that a request carries itself wins over the stored one."""
+    features = lookup.columns()
+    carried = [c for c in features if c in requests.columns]
+    asked = requests.withColumnsRenamed({c: f"_carried_{c}" for c in carried})
+    found = training_set(asked, [lookup])
+    return found.withColumns({c: F.coalesce(F.col(f"_carried_{c}"), F.col(c)) for c in carried}).drop(*[f"_carried_{c}" for c in carried])
+
+
 def on_demand(df: DataFrame, name: str, fn: Callable[..., Column], inputs: Sequence[str]) -> DataFrame:
     """Add a feature computed at lookup time from other columns."""
     return df.withColumn(name, fn(*[F.col(c) for c in inputs]))

@@ -94,40 +94,78 @@ def nearest_neighbors(vectors: DataFrame, id_col: str, vec_col: str, k: int = 5,
     return ranked.select(F.col("id").alias(id_col), "rank", "neighbor_id", "similarity")
 
 
+# a term is rare up to these shares of the corpus rows, one search after the other
+RARE_SHARES = (0.02, 0.2, 1.0)
+# scores are sums in any order, so bounds leave room for rounding
+ROUNDING = 1e-9
+
+
 def lexical_search(
     corpus: DataFrame, corpus_ids: Sequence[str], queries: DataFrame, query_id: str,
-    k: int = 5, max_df: float = 0.05, k1: float = 1.2, b: float = 0.75, text_col: str = "text",
+    k: int = 5, k1: float = 1.2, b: float = 0.75, text_col: str = "text",
 ) -> DataFrame:
-    """Top ``k`` corpus rows per query by BM25 score.
-
-    Only terms that occur in some query are counted in the corpus: token
-    streams are semi-joined with the (small) query vocabulary before any
-    aggregation, so the cost grows with the corpus size but not with its
-    vocabulary.  Terms in more than ``max_df`` of the corpus rows score
-    close to nothing and are left out, like stop words; this also keeps
-    every term's fan-out of candidate rows bounded.  Ties go to the smaller
-    corpus ids.
+    """The exact top ``k`` corpus rows per query by BM25 score over all its terms.
+
+    Rare terms find the candidates.  No row without a rare term can score
+    more than the query's common terms give at most, so a query is settled
+    once its ``k``-th best candidate is above that; only candidates that can
+    still reach it get the scores of their common terms.  Queries that are
+    not settled are searched again with more terms taken as rare, in the end
+    with all.  Queries with fewer than ``k`` matches are filled up with the
+    first other rows at score 0.  Ties go to the smaller corpus ids.
     """
-    corpus_ids = list(corpus_ids)
-    docs = corpus.select(*corpus_ids, tokens(F.col(text_col)).alias("_tok")).cache()
+    ids = list(corpus_ids)
+    docs = corpus.select(*ids, tokens(F.col(text_col)).alias("_tok")).cache()
     sizes = docs.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("_tok")).alias("avgdl")).first()
     n_docs, avgdl = sizes["n"], sizes["avgdl"] or 1.0
-    q_terms = queries.select(query_id, F.explode(tokens(F.col(text_col))).alias("term")).groupBy(
+    asked = queries.select(query_id, F.explode(tokens(F.col(text_col))).alias("term")).groupBy(
         query_id, "term").agg(F.count(F.lit(1)).alias("qtf"))
-    vocab = q_terms.select("term").distinct()
     postings = (
-        docs.select(*corpus_ids, F.size("_tok").alias("_len"), F.explode("_tok").alias("term"))
-        .join(vocab, "term", "left_semi")
-        .groupBy(*corpus_ids, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("_len").alias("_len"))
-    )
-    df_terms = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")).filter(
-        F.col("df") <= F.lit(max_df * n_docs))
-    idf = df_terms.select("term", F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"))
-    weighted = postings.join(idf, "term").select(
-        *corpus_ids, "term",
-        (F.col("idf") * F.col("tf") * (k1 + 1)
-         / (F.col("tf") + k1 * (1 - b + b * F.col("_len") / F.lit(avgdl)))).alias("w"))
-    scored = q_terms.join(weighted, "term").groupBy(query_id, *corpus_ids).agg(
-        F.sum(F.col("qtf") * F.col("w")).alias("score"))
-    w = Window.partitionBy(query_id).orderBy(F.col("score").desc(), *[F.col(c) for c in corpus_ids])
-    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        docs.select(*ids, F.size("_tok").alias("_len"), F.explode("_tok").alias("term"))
+        .join(asked.select("term").distinct(), "term", "left_semi")
+        .groupBy(*ids, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("_len").alias("_len"))
+        .select(*ids, "term", (F.col("tf") * (k1 + 1) / (F.col("tf") + k1 * (1 - b + b * F.col("_len") / F.lit(avgdl)))).alias("w"))
+    ).cache()
+    df = F.col("df")
+    terms = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.max("w").alias("most")).withColumn(
+        "idf", F.log(1 + (n_docs - df + 0.5) / (df + 0.5)))
+    asked = asked.join(terms, "term").select(
+        query_id, "term", "df", (F.col("qtf") * F.col("idf")).alias("weight"), (F.col("qtf") * F.col("idf") * F.col("most")).alias("bound")).cache()
+
+    def scores(of: DataFrame, on: list[str]) -> DataFrame:
+        return of.join(postings, on).groupBy(query_id, *ids).agg(F.sum(F.col("weight") * F.col("w")).alias("score"))
+
+    best = Window.partitionBy(query_id).orderBy(F.col("score").desc(), *ids)
+    pending, found = asked.select(query_id).distinct(), None
+    for share in RARE_SHARES:
+        here = asked.join(pending, query_id, "left_semi")
+        common = here.where(df > share * n_docs)
+        partial = scores(here.where(df <= share * n_docs), ["term"]).cache()
+        if share < 1:
+            top = partial.withColumn("_at", F.row_number().over(best)).where(F.col("_at") == k).select(query_id, F.col("score").alias("floor"))
+            rest = common.groupBy(query_id).agg(F.sum("bound").alias("rest"))
+            settled = top.join(rest, query_id, "left").na.fill(0.0, ["rest"]).where(
+                F.col("floor") > F.col("rest") * (1 + ROUNDING)).cache()
+            hopeful = partial.join(settled, query_id).where(F.col("score") + F.col("rest") >= F.col("floor") * (1 - ROUNDING)).select(
+                query_id, *ids, "score")
+            more = scores(hopeful.select(query_id, *ids).join(common.select(query_id, "term", "weight"), query_id), [*ids, "term"])
+            partial = hopeful.unionByName(more).groupBy(query_id, *ids).agg(F.sum("score").alias("score"))
+            pending = pending.join(settled, query_id, "left_anti").cache()
+        ranked = partial.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        found = ranked if found is None else found.unionByName(ranked)
+        if share < 1 and pending.isEmpty():
+            break
+    return _filled(found.cache(), docs.select(*ids), queries.select(query_id).distinct(), query_id, k)
+
+
+def _filled(found: DataFrame, rows: DataFrame, queries: DataFrame, query_id: str, k: int) -> DataFrame:
+    """``found`` with ``k`` rows for each query, if there are as many."""
+    ids = rows.columns
+    short = queries.join(found.groupBy(query_id).agg(F.count(F.lit(1)).alias("_n")), query_id, "left").na.fill(0, ["_n"]).where(F.col("_n") < k)
+    # a query has fewer than k rows, so k of the first 2k rows are new to it
+    first = rows.orderBy(*ids).limit(2 * k).agg(F.collect_list(F.struct(*ids)).alias("_row")).withColumn("_all", F.lit(1))
+    added = short.withColumn("_all", F.lit(1)).join(F.broadcast(first), "_all").select(query_id, "_n", F.explode("_row").alias("_row")).select(
+        query_id, "_n", "_row.*").join(found.select(query_id, *ids), [query_id, *ids], "left_anti")
+    place = F.row_number().over(Window.partitionBy(query_id).orderBy(*ids))
+    added = added.select(query_id, *ids, F.lit(0.0).alias("score"), (F.col("_n") + place).cast("int").alias("rank")).where(F.col("rank") <= k)
+    return found.unionByName(added)

@@ -4,8 +4,8 @@ restores, deletes, merges, a streamed replica and point-in-time prices.
 The catalog feed is a history: every landing adds product versions.  Version
 ``k`` is the k-th distinct ``landed_at``; the state at a version keeps the
 latest row per product up to it.  Operations that change the catalog
-(restore, delete, merge) append their change rows as a new version to a
-change table kept in the job's workspace.
+(restore, delete, merge) append their change rows to the job's history as a
+new version, from which their results are read.
 """
 
 from __future__ import annotations
@@ -37,10 +37,26 @@ def _state(versioned: DataFrame, v: int) -> DataFrame:
     return changes.state_at(versioned, KEYS, v)
 
 
-def _append_changes(spark: SparkSession, folder: str, job: str, rows: DataFrame, version: int) -> None:
-    ws = workspace(spark, job, folder)
-    rows.withColumn("version", F.lit(version).cast("bigint")).write.mode("overwrite").parquet(
-        f"{ws}/catalog_changes/version={version}")
+def catalog_history(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The catalog feed and all versions that ``job`` appended; ``change_type`` tells deletes."""
+    landed = versioned_catalog(spark, folder).select(*KEYS, *VALUES, "landed_at", "file_name", "version", F.lit("update").alias("change_type"))
+    changed = spark.read.schema(landed.schema).parquet(f"{workspace(spark, job, folder)}/catalog_changes")
+    return landed.unionByName(changed)
+
+
+def catalog_at(history: DataFrame, version: int) -> DataFrame:
+    """The catalog as :func:`catalog_history` has it at ``version``."""
+    return _state(history, version).filter("change_type <> 'delete'").select(*KEYS, *VALUES)
+
+
+def _append_changes(spark: SparkSession, folder: str, job: str, rows: DataFrame, versioned: DataFrame, version: int) -> DataFrame:
+    """Append change rows as ``version``, one landing after the last; a repeated run writes the same version again."""
+    last = versioned.agg(F.max("landed_at")).first()[0]
+    rows.select(
+        *KEYS, *VALUES, (F.lit(last) + F.expr("interval 1 microsecond")).cast("timestamp").alias("landed_at"), F.lit(job).alias("file_name"),
+        F.lit(version).cast("bigint").alias("version"), "change_type",
+    ).write.mode("overwrite").parquet(f"{workspace(spark, job, folder)}/catalog_changes")
+    return catalog_history(spark, folder, job)
 
 
 def catalog_as_of_version(spark: SparkSession, folder: str, v: int | None = None) -> DataFrame:
@@ -75,8 +91,8 @@ def catalog_restore_version(spark: SparkSession, folder: str, v: int | None = No
     if v is None:
         v = last // 2
     rows = changes.restore_changes(_state(versioned, last), _state(versioned, v), KEYS, VALUES)
-    _append_changes(spark, folder, "catalog_restore", rows, last + 1)
-    return rows.select(*KEYS, "change_type", *VALUES, F.lit(last + 1).cast("bigint").alias("version"))
+    history = _append_changes(spark, folder, "catalog_restore", rows, versioned, last + 1)
+    return history.filter(F.col("version") == last + 1).select(*KEYS, "change_type", *VALUES, "version")
 
 
 def catalog_change_feed(
@@ -101,8 +117,7 @@ def catalog_delete_where(spark: SparkSession, folder: str, threshold: float = 20
         *KEYS, F.lit("delete").alias("change_type"), *[F.lit(None).cast(t).alias(c) for c, t in
                                                      [("product_name", "string"), ("category", "string"),
                                                       ("manufacturer", "string"), ("list_price", "double")]])
-    _append_changes(spark, folder, "catalog_delete", deletes, last + 1)
-    return changes.delete_where(current, doomed)
+    return catalog_at(_append_changes(spark, folder, "catalog_delete", deletes, versioned, last + 1), last + 1)
 
 
 def catalog_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,9 +128,8 @@ def catalog_merge(spark: SparkSession, folder: str) -> DataFrame:
     target = _state(versioned, m).select(*KEYS, *VALUES)
     source = latest_per_key(versioned.filter(F.col("version") > m), KEYS).select(*KEYS, *VALUES)
     merged = changes.merge_rows(target, source, KEYS, VALUES, F.col("list_price").isNull())
-    feed = changes.change_feed(target, merged, KEYS, VALUES)
-    _append_changes(spark, folder, "catalog_merge", feed, last + 1)
-    return merged
+    feed = changes.change_feed(_state(versioned, last), merged, KEYS, VALUES)
+    return catalog_at(_append_changes(spark, folder, "catalog_merge", feed, versioned, last + 1), last + 1)
 
 
 REPLICA_COLUMNS = [*KEYS, *VALUES, "landed_at"]

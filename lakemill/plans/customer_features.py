@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakemill.functions.columns import normalized_customer
 from lakemill.operators.features import (
-    FeatureLookup, check_unique_key, on_demand, publish_feature_table, training_set, upsert_features,
+    FeatureLookup, merge_feature_table, on_demand, publish_feature_table, training_set,
 )
 from lakemill.operators.relational import latest_per_key
 from lakemill.session import workspace
@@ -22,12 +22,15 @@ FEATURES = ["transactions_sum_amount_in_last_30d", "transactions_sum_amount_in_l
 
 def qualifying_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Latest row per sales_id with every needed field present."""
-    latest = latest_per_key(read_table(spark, folder, "sales_records").filter(F.col("sales_id").isNotNull()),
-                            ["sales_id"])
+    return _complete_sales(latest_per_key(
+        read_table(spark, folder, "sales_records").filter(F.col("sales_id").isNotNull()), ["sales_id"]))
+
+
+def _complete_sales(latest: DataFrame, *more: str) -> DataFrame:
     needed = ["product_id", "customer_id", "sale_date", "quantity_sold", "sale_price_per_unit"]
     return latest.na.drop(subset=needed).select(
         normalized_customer("customer_id").alias("customer_id"), "sale_date",
-        (F.col("quantity_sold") * F.col("sale_price_per_unit")).alias("amount"))
+        (F.col("quantity_sold") * F.col("sale_price_per_unit")).alias("amount"), *more)
 
 
 def spend_features(sales: DataFrame, as_of: str = DEFAULT_AS_OF, with_count: bool = False) -> DataFrame:
@@ -60,13 +63,33 @@ def customer_feature_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert features as of July into the June table, adding sales_60d."""
     ws = workspace(spark, "customer_feature_upsert", folder)
     sales = qualifying_sales(spark, folder).cache()
-    target = publish_feature_table(spend_features(sales, "2024-06-01T00:00:00+00:00"), ["customer_id"],
-                                   f"{ws}/features_v1")
+    publish_feature_table(spend_features(sales, "2024-06-01T00:00:00+00:00"), ["customer_id"], f"{ws}/features")
     source = spend_features(sales, DEFAULT_AS_OF, with_count=True)
-    merged = upsert_features(target, source, ["customer_id"])
-    check_unique_key(merged, ["customer_id"])
-    merged.write.mode("overwrite").parquet(f"{ws}/features_v2")
-    return spark.read.parquet(f"{ws}/features_v2").select("customer_id", *FEATURES, "sales_60d")
+    merged = merge_feature_table(f"{ws}/features", source, ["customer_id"])
+    return merged.select("customer_id", *FEATURES, "sales_60d")
+
+
+SNAPSHOTS = [f"2024-{month:02}-01T00:00:00+00:00" for month in (3, 4, 5, 6)]
+
+
+def next_spend_training_set(spark: SparkSession, folder: str, snapshots: list[str] = SNAPSHOTS) -> DataFrame:
+    """Per snapshot and active customer: trailing spend as known then, and the spend of the next 30 days.
+
+    A feature sees only rows that had landed by the snapshot, so later
+    corrections never change it; the target sees all rows.
+    """
+    sales = read_table(spark, folder, "sales_records").filter(F.col("sales_id").isNotNull())
+    times = F.array(*[F.lit(datetime.fromisoformat(t)) for t in snapshots])
+    days = lambda n: F.make_dt_interval(F.lit(n))
+    at, t, amount = F.col("snapshot_ts"), F.col("sale_date"), F.col("amount")
+    landed = sales.withColumn("snapshot_ts", F.explode(F.filter(times, lambda s: F.col("landed_at") <= s)))
+    known = _complete_sales(latest_per_key(landed, ["sales_id", "snapshot_ts"]), "snapshot_ts")
+    features = known.filter((t > at - days(60)) & (t <= at)).groupBy("snapshot_ts", "customer_id").agg(
+        F.coalesce(F.sum(F.when(t > at - days(30), amount)), F.lit(0.0)).alias(FEATURES[0]), F.sum(amount).alias(FEATURES[1]))
+    following = qualifying_sales(spark, folder).withColumn(
+        "snapshot_ts", F.explode(F.filter(times, lambda s: (t > s) & (t <= s + days(30)))))
+    target = following.groupBy("snapshot_ts", "customer_id").agg(F.sum(amount).alias("spend_next_30d"))
+    return features.join(target, ["snapshot_ts", "customer_id"], "left").na.fill(0.0, ["spend_next_30d"])
 
 
 def customer_feature_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,6 +123,31 @@ q AS (
     AND quantity_sold IS NOT NULL AND sale_price_per_unit IS NOT NULL)
 """
 
+# trailing spend from the rows landed by each snapshot, and the next 30 days' spend from all rows
+NEXT_SPEND_SQL = """
+WITH snapshots AS (SELECT unnest([TIMESTAMPTZ '2024-03-01 00:00:00+00', TIMESTAMPTZ '2024-04-01 00:00:00+00',
+                                  TIMESTAMPTZ '2024-05-01 00:00:00+00', TIMESTAMPTZ '2024-06-01 00:00:00+00']) AS t),
+cut AS (SELECT t, t AS known_at FROM snapshots UNION ALL SELECT t, TIMESTAMPTZ '2100-01-01 00:00:00+00' FROM snapshots),
+q AS (
+  SELECT t, known_at, upper(trim(customer_id)) AS customer_id, sale_date, quantity_sold * sale_price_per_unit AS amount FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY t, known_at, sales_id ORDER BY landed_at DESC, file_name DESC,
+        product_id DESC NULLS LAST, sale_date DESC NULLS LAST, quantity_sold DESC NULLS LAST,
+        sale_price_per_unit DESC NULLS LAST, customer_id DESC NULLS LAST,
+        sales_region_id DESC NULLS LAST, salesperson_id DESC NULLS LAST) AS rn
+    FROM sales_records JOIN cut ON landed_at <= known_at WHERE sales_id IS NOT NULL)
+  WHERE rn = 1 AND product_id IS NOT NULL AND customer_id IS NOT NULL AND sale_date IS NOT NULL
+    AND quantity_sold IS NOT NULL AND sale_price_per_unit IS NOT NULL),
+f AS (
+  SELECT t, customer_id, COALESCE(SUM(amount) FILTER (WHERE sale_date > t - INTERVAL 30 DAY), 0) AS s30, SUM(amount) AS s60
+  FROM q WHERE known_at = t AND sale_date > t - INTERVAL 60 DAY AND sale_date <= t GROUP BY t, customer_id),
+y AS (
+  SELECT t, customer_id, SUM(amount) AS spend FROM q
+  WHERE known_at > t AND sale_date > t AND sale_date <= t + INTERVAL 30 DAY GROUP BY t, customer_id)
+SELECT f.t AS snapshot_ts, f.customer_id, s30 AS transactions_sum_amount_in_last_30d, s60 AS transactions_sum_amount_in_last_60d,
+       COALESCE(spend, 0) AS spend_next_30d
+FROM f LEFT JOIN y USING (t, customer_id)
+"""
+
 SPEND_FEATURES_SQL = f"""
 WITH {_QUALIFYING_SQL}, f AS ({_features_sql('2024-07-01 00:00:00+00')})
 SELECT *, transactions_sum_amount_in_last_60d - transactions_sum_amount_in_last_30d AS difference_60_30 FROM f

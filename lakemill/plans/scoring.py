@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemill.functions.columns import utc_week_monday
-from lakemill.operators import evaluation
+from lakemill.operators import drift, evaluation
 from lakemill.sources.tables import read_table
 
 CLASSIFIER = "wine_quality_classifier"
@@ -35,6 +35,23 @@ def scoring_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.roc_auc(rows, ["model_version"], "score", "label")
 
 
+def model_versions_paired_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether two versions of the classifier score the same wines differently.
+
+    Per pair of versions the Wilcoxon signed-rank test of the latest scores
+    of all wines that both have scored.
+    """
+    log = read_table(spark, folder, "scoring_log").filter((F.col("model_name") == CLASSIFIER) & F.col("score").isNotNull())
+    latest = log.groupBy("wine_id", "model_version").agg(F.max(F.struct("ts", "request_id", "score"))["score"].alias("score"))
+    a, b = (latest.select("wine_id", F.col("model_version").alias(f"version_{side}"), F.col("score").alias(f"score_{side}")) for side in "ab")
+    pairs = a.join(b, "wine_id").filter("version_a < version_b").select(
+        "version_a", "version_b", F.round(F.col("score_b") - F.col("score_a"), 9).alias("difference"), F.lit(0.0).alias("none")).cache()
+    keys = ["version_a", "version_b"]
+    tested = drift.wilcoxon_signed_rank(pairs, keys, "difference", "none", continuity=0.0)
+    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("wines")).join(tested, keys, "left").select(
+        *keys, "wines", F.coalesce("w_plus", F.lit(0.0)).alias("w"), F.round("p_value", 6).alias("p_value"))
+
+
 def scoring_regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """MSE, RMSE, MAE and R2 per regressor version."""
     return evaluation.regression_metrics(

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from lakemill.operators import linear, models
 from lakemill.operators.evaluation import roc_auc
+from lakemill.operators.features import FeatureLookup, publish_feature_table, scoring_set, training_set
 from lakemill.plans.wine_monitoring import WINDOW_A, WINDOW_B, in_window, wines
 from lakemill.session import checkpoint_root, workspace
-from lakemill.sources.tables import WINE_MEASUREMENTS
+from lakemill.sources.tables import WINE_MEASUREMENTS, read_table
 
 FEATURES = [*WINE_MEASUREMENTS, "is_red"]
 SEED = 1
@@ -92,8 +93,6 @@ def wine_quality_classifier(spark: SparkSession, folder: str, trials: int = 3) -
 def wine_alcohol_feature_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a keyed wine feature table, train a random forest for alcohol on
     features looked up by key, and score test wines given only their keys."""
-    from lakemill.operators.features import FeatureLookup, publish_feature_table, training_set
-
     ws = workspace(spark, "wine_alcohol_features", folder)
     w = wines(spark, folder)
     feature_cols = [c for c in WINE_MEASUREMENTS if c != "alcohol"] + ["is_red", "quality"]
@@ -113,6 +112,26 @@ def wine_alcohol_feature_regression(spark: SparkSession, folder: str) -> DataFra
     return scored.join(spine.select("wine_id", "alcohol"), "wine_id").select("wine_id", "alcohol", "prediction")
 
 
+def wine_request_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every logged request with a stored linear model of wine quality.
+
+    Features are looked up by wine.  Requests of the alcohol model whose true
+    value is known bring their own alcohol, which wins over the stored one.
+    """
+    ws = workspace(spark, "wine_request_scoring", folder)
+    stored = wines(spark, folder).select("wine_id", *FEATURES, "quality")
+    intercept, weights = linear.least_squares(linear.moments(_complete(stored, [*FEATURES, "quality"]), FEATURES, "quality"))
+    terms = [("intercept", float(intercept)), *zip(FEATURES, map(float, weights))]
+    spark.createDataFrame(terms, "term string, weight double").write.mode("overwrite").parquet(f"{ws}/model")
+    model = {r["term"]: r["weight"] for r in spark.read.parquet(f"{ws}/model").collect()}
+
+    measured = F.when(F.col("model_name") == "wine_alcohol_regressor", F.col("label"))
+    requests = read_table(spark, folder, "scoring_log").select("request_id", "wine_id", measured.alias("alcohol"))
+    features = scoring_set(requests, FeatureLookup(stored.drop("quality"), ["wine_id"]))
+    prediction = sum((F.lit(model[c]) * F.col(c) for c in FEATURES), F.lit(model["intercept"]))
+    return features.select("request_id", "wine_id", "alcohol", prediction.alias("prediction"))
+
+
 PREDICTORS = [c for c in WINE_MEASUREMENTS if c != "alcohol"] + ["is_red", "quality"]
 
 

@@ -63,11 +63,16 @@ def wine_shared_histograms(spark: SparkSession, folder: str) -> DataFrame:
 def wine_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """JS distance per measurement, chi-squared per category, and the change in
     the number of missing cells between the windows."""
-    both = two_windows(spark, folder)
-    a_cols = both.filter(F.col("side") == "a").columns
-    b_cols = both.filter(F.col("side") == "b").columns
-    if a_cols != b_cols:
-        raise ValueError("the two windows have different columns")
+    rows = wines(spark, folder)
+    return compare_windows(rows.filter(in_window(WINDOW_A)), rows.filter(in_window(WINDOW_B)))
+
+
+def compare_windows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The drift tests of :func:`wine_drift_monitor` for any two sets of wines, which must have the same columns."""
+    if sorted(a.dtypes) != sorted(b.dtypes):
+        different = sorted({c for c, _ in set(a.dtypes) ^ set(b.dtypes)})
+        raise ValueError(f"the two windows have different columns: {different}")
+    both = a.withColumn("side", F.lit("a")).unionByName(b.withColumn("side", F.lit("b")))
     hist = drift.shared_histograms(long_features(both, ["side"], NUMERIC), ["feature"], BINS)
     js = drift.js_distance(hist, ["feature"]).select(
         "feature", F.lit("js").alias("test"), F.col("js").alias("statistic"),
