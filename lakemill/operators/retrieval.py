@@ -10,14 +10,17 @@ every task holds at most two blocks.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 # A piece starts at a non-space character and is the longest run of at most
 # `size` characters followed by white space or the end; a word longer than
@@ -94,10 +97,9 @@ def nearest_neighbors(vectors: DataFrame, id_col: str, vec_col: str, k: int = 5,
     return ranked.select(F.col("id").alias(id_col), "rank", "neighbor_id", "similarity")
 
 
-# a term is rare up to these shares of the corpus rows, one search after the other
-RARE_SHARES = (0.02, 0.2, 1.0)
-# scores are sums in any order, so bounds leave room for rounding
-ROUNDING = 1e-9
+# queries whose weights reach the workers at once, and corpus rows scored at once
+QUERIES_AT_ONCE = 500
+ROWS_AT_ONCE = 1000
 
 
 def lexical_search(
@@ -106,66 +108,77 @@ def lexical_search(
 ) -> DataFrame:
     """The exact top ``k`` corpus rows per query by BM25 score over all its terms.
 
-    Rare terms find the candidates.  No row without a rare term can score
-    more than the query's common terms give at most, so a query is settled
-    once its ``k``-th best candidate is above that; only candidates that can
-    still reach it get the scores of their common terms.  Queries that are
-    not settled are searched again with more terms taken as rare, in the end
-    with all.  Queries with fewer than ``k`` matches are filled up with the
-    first other rows at score 0.  Ties go to the smaller corpus ids.
+    The queries' term weights go to every worker, a block of queries at a
+    time, and each task scores its corpus rows against them and keeps the
+    best ``k`` for each query.  So no term is too common to count, nothing
+    is shuffled but the terms' frequencies and the tasks' best rows, and every query gets ``k``
+    rows if there are as many.  Ties go to the smaller corpus ids.
     """
     ids = list(corpus_ids)
-    docs = corpus.select(*ids, tokens(F.col(text_col)).alias("_tok")).cache()
+    spark = corpus.sparkSession
+    docs = corpus.select(*ids, tokens(F.coalesce(F.col(text_col), F.lit(""))).alias("_tok")).cache()
     sizes = docs.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("_tok")).alias("avgdl")).first()
     n_docs, avgdl = sizes["n"], sizes["avgdl"] or 1.0
     asked = queries.select(query_id, F.explode(tokens(F.col(text_col))).alias("term")).groupBy(
-        query_id, "term").agg(F.count(F.lit(1)).alias("qtf"))
-    postings = (
-        docs.select(*ids, F.size("_tok").alias("_len"), F.explode("_tok").alias("term"))
-        .join(asked.select("term").distinct(), "term", "left_semi")
-        .groupBy(*ids, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("_len").alias("_len"))
-        .select(*ids, "term", (F.col("tf") * (k1 + 1) / (F.col("tf") + k1 * (1 - b + b * F.col("_len") / F.lit(avgdl)))).alias("w"))
-    ).cache()
-    df = F.col("df")
-    terms = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.max("w").alias("most")).withColumn(
-        "idf", F.log(1 + (n_docs - df + 0.5) / (df + 0.5)))
-    asked = asked.join(terms, "term").select(
-        query_id, "term", "df", (F.col("qtf") * F.col("idf")).alias("weight"), (F.col("qtf") * F.col("idf") * F.col("most")).alias("bound")).cache()
-
-    def scores(of: DataFrame, on: list[str]) -> DataFrame:
-        return of.join(postings, on).groupBy(query_id, *ids).agg(F.sum(F.col("weight") * F.col("w")).alias("score"))
-
-    best = Window.partitionBy(query_id).orderBy(F.col("score").desc(), *ids)
-    pending, found = asked.select(query_id).distinct(), None
-    for share in RARE_SHARES:
-        here = asked.join(pending, query_id, "left_semi")
-        common = here.where(df > share * n_docs)
-        partial = scores(here.where(df <= share * n_docs), ["term"]).cache()
-        if share < 1:
-            top = partial.withColumn("_at", F.row_number().over(best)).where(F.col("_at") == k).select(query_id, F.col("score").alias("floor"))
-            rest = common.groupBy(query_id).agg(F.sum("bound").alias("rest"))
-            settled = top.join(rest, query_id, "left").na.fill(0.0, ["rest"]).where(
-                F.col("floor") > F.col("rest") * (1 + ROUNDING)).cache()
-            hopeful = partial.join(settled, query_id).where(F.col("score") + F.col("rest") >= F.col("floor") * (1 - ROUNDING)).select(
-                query_id, *ids, "score")
-            more = scores(hopeful.select(query_id, *ids).join(common.select(query_id, "term", "weight"), query_id), [*ids, "term"])
-            partial = hopeful.unionByName(more).groupBy(query_id, *ids).agg(F.sum("score").alias("score"))
-            pending = pending.join(settled, query_id, "left_anti").cache()
-        ranked = partial.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-        found = ranked if found is None else found.unionByName(ranked)
-        if share < 1 and pending.isEmpty():
-            break
-    return _filled(found.cache(), docs.select(*ids), queries.select(query_id).distinct(), query_id, k)
-
-
-def _filled(found: DataFrame, rows: DataFrame, queries: DataFrame, query_id: str, k: int) -> DataFrame:
-    """``found`` with ``k`` rows for each query, if there are as many."""
-    ids = rows.columns
-    short = queries.join(found.groupBy(query_id).agg(F.count(F.lit(1)).alias("_n")), query_id, "left").na.fill(0, ["_n"]).where(F.col("_n") < k)
-    # a query has fewer than k rows, so k of the first 2k rows are new to it
-    first = rows.orderBy(*ids).limit(2 * k).agg(F.collect_list(F.struct(*ids)).alias("_row")).withColumn("_all", F.lit(1))
-    added = short.withColumn("_all", F.lit(1)).join(F.broadcast(first), "_all").select(query_id, "_n", F.explode("_row").alias("_row")).select(
-        query_id, "_n", "_row.*").join(found.select(query_id, *ids), [query_id, *ids], "left_anti")
-    place = F.row_number().over(Window.partitionBy(query_id).orderBy(*ids))
-    added = added.select(query_id, *ids, F.lit(0.0).alias("score"), (F.col("_n") + place).cast("int").alias("rank")).where(F.col("rank") <= k)
-    return found.unionByName(added)
+        query_id, "term").agg(F.count(F.lit(1)).alias("qtf")).cache()
+    df = docs.select(F.explode(F.array_distinct("_tok")).alias("term")).join(asked.select("term").distinct(), "term", "left_semi").groupBy(
+        "term").agg(F.count(F.lit(1)).alias("df"))
+    weights = asked.join(df, "term").select(query_id, "term", (F.col("qtf") * F.log(
+        1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))).alias("weight")).cache()
+
+    schema = T.StructType([queries.schema[query_id], *[corpus.schema[c] for c in ids], T.StructField("score", T.DoubleType())])
+    names = [r[0] for r in queries.select(query_id).distinct().collect()]
+    found = spark.createDataFrame([], schema)
+    for start in range(0, len(names), QUERIES_AT_ONCE):
+        block = names[start:start + QUERIES_AT_ONCE]
+        rows = weights.where(F.col(query_id).isin(block)).toPandas()
+        terms = pd.Index(rows["term"].unique())
+        matrix = np.zeros((len(terms), len(block)))
+        matrix[terms.get_indexer(rows["term"]), pd.Index(block).get_indexer(rows[query_id])] = rows["weight"]
+        shared = spark.sparkContext.broadcast((pa.array(terms, pa.string()), matrix, pa.array(block, to_arrow_type(queries.schema[query_id].dataType))))
+        found = found.unionByName(docs.mapInArrow(_best_rows(shared, ids, query_id, k, k1, b, avgdl), schema))
+    w = Window.partitionBy(query_id).orderBy(F.col("score").desc(), *ids)
+    return found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+
+
+def _best_rows(shared, ids: list[str], query_id: str, k: int, k1: float, b: float, avgdl: float):
+    """The best ``k`` rows of a task for each query of a block."""
+
+    def scores(batch: pa.RecordBatch) -> np.ndarray:
+        terms, matrix, _ = shared.value
+        lists = batch["_tok"]
+        length = lists.value_lengths().to_numpy()
+        term = pc.index_in(lists.flatten(), value_set=terms)
+        known = term.is_valid().to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(length)), length)[known]
+        pair, tf = np.unique(row * max(len(terms), 1) + term.drop_null().to_numpy(), return_counts=True)
+        row, term = np.divmod(pair, max(len(terms), 1))
+        part = tf * (k1 + 1) / (tf + k1 * (1 - b + b * length[row] / avgdl))
+        found = np.zeros((len(length), matrix.shape[1]))
+        edges = np.searchsorted(row, np.arange(len(length) + 1))
+        for i in np.flatnonzero(np.diff(edges)):
+            here = slice(edges[i], edges[i + 1])
+            found[i] = part[here] @ matrix[term[here]]
+        return found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, held = None, None  # ids of the rows among the best of any query, and their scores
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(start, ROWS_AT_ONCE)
+                rows, new = pa.Table.from_batches([batch]).select(ids), scores(batch)
+                if kept is not None:
+                    rows, new = pa.concat_tables([kept, rows]), np.concatenate([held, new])
+                order = pc.sort_indices(rows, sort_keys=[(c, "ascending") for c in ids], null_placement="at_start")
+                new = new[order.to_numpy()]
+                best = np.argsort(-new, axis=0, kind="stable")[:k]  # ties stay in the order of ids
+                used, at = np.unique(best, return_inverse=True)
+                kept, held, at = rows.take(order).take(pa.array(used)), new[used], at.reshape(best.shape)
+        if kept is not None:
+            _, _, names = shared.value
+            query = np.tile(np.arange(at.shape[1]), at.shape[0])
+            result = kept.take(pa.array(at.ravel())).combine_chunks()
+            yield pa.record_batch([names.take(pa.array(query)), *(result[c].combine_chunks() for c in ids), pa.array(held[at.ravel(), query])],
+                                  [query_id, *ids, "score"])
+
+    return run
