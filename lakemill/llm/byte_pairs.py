@@ -24,7 +24,7 @@ from lakemill.llm import words as W
 from lakemill.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 # pre-tokens whose ids a worker remembers, and the longest of them
-REMEMBERED_TOKENS = 300_000
+REMEMBERED_TOKENS = 600_000
 REMEMBERED_CHARS = 64
 # rows decoded at once
 DECODED_ROWS = 500
