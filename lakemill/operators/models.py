@@ -4,6 +4,7 @@ preparation, random search over parameters, and model persistence."""
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -89,3 +90,33 @@ def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
 
 def pipeline(stages: list) -> Pipeline:
     return Pipeline(stages=stages)
+
+
+class ModelHistory:
+    """Saved versions of one model and the record of which was deployed when.
+
+    Every version keeps its own folder.  Deploying appends a row to the
+    record, so the current model changes in one step and earlier ones can
+    still be loaded.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def deploy(self, model: PipelineModel, **notes: str | float | None) -> str:
+        """Save ``model`` as a new version, make it the current one and return the version."""
+        version = uuid.uuid4().hex
+        model.write().save(f"{self.folder}/versions/{version}")
+        row = self.spark.range(1).select(
+            F.lit(version).alias("version"), F.current_timestamp().alias("deployed_at"), F.to_json(F.create_map(
+                *[F.lit(x).cast("string") for pair in notes.items() for x in pair])).alias("notes"))
+        row.write.mode("append").parquet(f"{self.folder}/deployments")
+        return version
+
+    def deployments(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/deployments")
+
+    def current(self) -> PipelineModel:
+        """The model deployed last."""
+        last = self.deployments().orderBy(F.col("deployed_at").desc(), "version").first()
+        return PipelineModel.load(f"{self.folder}/versions/{last['version']}")

@@ -20,10 +20,10 @@ DEFAULT_AS_OF = "2024-07-01T00:00:00+00:00"
 FEATURES = ["transactions_sum_amount_in_last_30d", "transactions_sum_amount_in_last_60d", "difference_60_30"]
 
 
-def qualifying_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest row per sales_id with every needed field present."""
+def qualifying_sales(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """Latest row per sales_id with every needed field present; ``more`` names further columns to keep."""
     return _complete_sales(latest_per_key(
-        read_table(spark, folder, "sales_records").filter(F.col("sales_id").isNotNull()), ["sales_id"]))
+        read_table(spark, folder, "sales_records").filter(F.col("sales_id").isNotNull()), ["sales_id"]), *more)
 
 
 def _complete_sales(latest: DataFrame, *more: str) -> DataFrame:
