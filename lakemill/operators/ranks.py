@@ -6,7 +6,8 @@ number of values at or below it.  A window ordered over a whole feature
 would sort that feature on a single task.  Instead:
 
 1. rows are reduced to counts per (group, value) - a partial aggregate;
-2. each group's value range is cut into ``buckets`` equal-width buckets;
+2. some of each group's distinct values, drawn by their hash, cut it into
+   about ``buckets`` buckets of similar size, however its values are spread;
 3. bucket totals (a small table) give each bucket the count of all values
    in earlier buckets;
 4. running sums are taken within (group, bucket) partitions, which spread
@@ -18,6 +19,7 @@ up to and including it, the group totals and the next larger value.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,6 +40,34 @@ def counts_per_value(
     )
 
 
+def place_in_buckets(
+    counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str], buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Add ``total_<w>`` and ``_b``, a bucket number that grows with ``value`` within a group.
+
+    Whether a value is a cut depends on its hash and its group's size alone,
+    so a task that is run again places its rows as before.
+    """
+    v = F.col(value).cast("double")
+    totals = counts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(w).alias(f"total_{w}") for w in weights])
+    sized = counts.join(totals, on=list(keys))
+    drawn = F.pmod(F.xxhash64(v), F.ceil(F.col("_n") / buckets)) == 0
+    # the cuts in blocks: a value is compared with the first cut of each block, then with those of one block
+    width = math.isqrt(buckets)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size("_cuts") - 1) / width).cast("int")),
+                         lambda i: F.slice("_cuts", i * width + 1, width))
+    cuts = sized.filter(drawn).groupBy(*keys).agg(F.sort_array(F.collect_set(v)).alias("_cuts")).select(
+        *keys, blocks.alias("_blocks")).withColumn("_firsts", F.transform("_blocks", lambda b: b[0]))
+
+    def not_above(array: Column) -> Column:
+        return F.size(F.filter(array, lambda cut: cut <= v))
+
+    placed = sized.join(cuts, on=list(keys), how="left").withColumn("_block", F.coalesce(not_above(F.col("_firsts")), F.lit(0)))
+    within = F.when(F.col("_block") > 0, not_above(F.get("_blocks", F.col("_block") - 1))).otherwise(0)
+    return placed.withColumn("_b", F.col("_block") * (width + 1) + within).drop("_n", "_blocks", "_firsts", "_block")
+
+
 def cumulative_counts(
     counts: DataFrame,
     keys: Sequence[str],
@@ -51,17 +81,7 @@ def cumulative_counts(
     :func:`counts_per_value`).
     """
     keys = list(keys)
-    v = F.col(value).cast("double")
-    bounds = counts.groupBy(*keys).agg(
-        F.min(v).alias("_lo"), F.max(v).alias("_hi"),
-        *[F.sum(w).alias(f"total_{w}") for w in weights],
-    )
-    spread = F.col("_hi") - F.col("_lo")
-    bucket = F.when(spread <= 0, F.lit(0)).otherwise(
-        F.least(F.floor((v - F.col("_lo")) / spread * buckets), F.lit(buckets - 1))
-    ).cast("int")
-    placed = counts.join(bounds, on=keys).withColumn("_b", bucket)
-
+    placed = place_in_buckets(counts, keys, value, weights, buckets)
     per_bucket = placed.groupBy(*keys, "_b").agg(
         F.min(value).alias("_bmin"), *[F.sum(w).alias(f"_bt_{w}") for w in weights]
     )
