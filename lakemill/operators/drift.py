@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.functions.stats import chi2_p, ks_p, normal_p
@@ -26,30 +26,41 @@ def _clean(long: DataFrame, value: str = "value") -> DataFrame:
     return long.filter(v.isNotNull() & ~F.isnan(v))
 
 
-def shared_histograms(long: DataFrame, keys: Sequence[str], bins: int = 20) -> DataFrame:
-    """Equal-width histogram of both sides over their joint range.
+def shared_histograms(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), bins: int = 20) -> DataFrame:
+    """Equal-width histogram of both sides of each of ``features`` over their joint range.
 
-    ``bin = min(floor((x - lo) / (hi - lo) * bins), bins - 1)``, or 0 when the
-    range is a single value; every bin is listed, empty ones with 0.
+    ``rows`` has a ``side`` and a column per feature.  ``bin = min(floor((x -
+    lo) / (hi - lo) * bins), bins - 1)``, or 0 when the range is a single
+    value; every bin is listed, empty ones with 0.
+
+    Values get their bins in the wide rows, so only counts are shuffled.  The
+    ranges of the groups named by ``by`` are sent to every task: there must be
+    few groups, such as the months and slices of a report.
     """
-    keys = list(keys)
-    clean = _clean(long)
-    bounds = clean.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    spread = F.col("hi") - F.col("lo")
-    binned = clean.join(bounds, keys).withColumn(
-        "bin",
-        F.when(spread <= 0, F.lit(0)).otherwise(
-            F.least(F.floor((F.col("value") - F.col("lo")) / spread * bins), F.lit(bins - 1))
-        ).cast("int"),
-    )
-    counts = binned.groupBy(*keys, "bin").agg(
-        F.count_if(F.col("side") == SIDE_A).alias("count_a"),
-        F.count_if(F.col("side") == SIDE_B).alias("count_b"),
-    )
-    width = spread / bins
-    every_bin = bounds.select(*keys, "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    return every_bin.join(counts, [*keys, "bin"], "left").select(
-        *keys, "bin",
+    by = list(by)
+    value = {c: F.when(~F.isnan(c), F.col(c).cast("double")) for c in features}
+    ranges = rows.groupBy(*by).agg(F.struct(*[
+        F.struct(F.min(v).alias("lo"), F.max(v).alias("hi")).alias(c) for c, v in value.items()]).alias("_range"))
+    if by:
+        ranged = rows.join(F.broadcast(ranges), by)
+    else:
+        ranged = rows.withColumn("_range", ranges.scalar())
+
+    def bin_of(c: str) -> Column:
+        lo, hi = F.col("_range")[c]["lo"], F.col("_range")[c]["hi"]
+        return F.when(value[c].isNotNull(), F.when(hi <= lo, 0).otherwise(
+            F.least(F.floor((value[c] - lo) / (hi - lo) * bins), F.lit(bins - 1))).cast("int"))
+
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), bin_of(c).alias("bin")) for c in features]))
+    counts = ranged.select(*by, "side", cells.alias("cell")).groupBy(*by, "cell.feature", "cell.bin").agg(
+        F.count_if(F.col("side") == SIDE_A).alias("count_a"), F.count_if(F.col("side") == SIDE_B).alias("count_b"))
+    limits = ranges.select(*by, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col("_range")[c]["lo"].alias("lo"), F.col("_range")[c]["hi"].alias("hi"))
+        for c in features])).alias("limit")).select(*by, "limit.*").filter("lo is not null")
+    every_bin = limits.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    width = (F.col("hi") - F.col("lo")) / bins
+    return every_bin.join(counts, [*by, "feature", "bin"], "left").select(
+        *by, "feature", "bin",
         (F.col("lo") + F.col("bin") * width).alias("bin_low"),
         (F.col("lo") + (F.col("bin") + 1) * width).alias("bin_high"),
         F.coalesce("count_a", F.lit(0)).cast("bigint").alias("count_a"),
@@ -100,7 +111,15 @@ def _cumulative(long: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def ks_test(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Kolmogorov-Smirnov D, the sizes and the large-sample p-value per group."""
-    cum = _cumulative(long, keys)
+    return _ks(_cumulative(long, keys), keys)
+
+
+def ks_test_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As :func:`ks_test`, from one row per group and ``value`` with how often each side has it, ``a`` and ``b``."""
+    return _ks(cumulative_counts(counts, keys, "value", ["a", "b"]), keys)
+
+
+def _ks(cum: DataFrame, keys: Sequence[str]) -> DataFrame:
     fa = F.col("cum_a") / F.col("total_a")
     fb = F.col("cum_b") / F.col("total_b")
     out = cum.groupBy(*keys).agg(

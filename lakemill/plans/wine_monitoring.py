@@ -57,7 +57,7 @@ def _numeric_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def wine_shared_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Equal-width histograms of each measurement over the joint range of A and B."""
-    return drift.shared_histograms(_numeric_long(spark, folder), ["feature"], BINS)
+    return drift.shared_histograms(two_windows(spark, folder), NUMERIC, bins=BINS)
 
 
 def wine_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def compare_windows(a: DataFrame, b: DataFrame) -> DataFrame:
         different = sorted({c for c, _ in set(a.dtypes) ^ set(b.dtypes)})
         raise ValueError(f"the two windows have different columns: {different}")
     both = a.withColumn("side", F.lit("a")).unionByName(b.withColumn("side", F.lit("b")))
-    hist = drift.shared_histograms(long_features(both, ["side"], NUMERIC), ["feature"], BINS)
+    hist = drift.shared_histograms(both, NUMERIC, bins=BINS)
     js = drift.js_distance(hist, ["feature"]).select(
         "feature", F.lit("js").alias("test"), F.col("js").alias("statistic"),
         F.lit(None).cast("double").alias("p_value"), (F.col("js") >= 0.2).alias("drifted"))
@@ -93,7 +93,7 @@ def compare_windows(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def wine_drift_kl(spark: SparkSession, folder: str) -> DataFrame:
     """KL divergence of B from A per measurement on the shared bins."""
-    hist = drift.shared_histograms(_numeric_long(spark, folder), ["feature"], BINS)
+    hist = drift.shared_histograms(two_windows(spark, folder), NUMERIC, bins=BINS)
     return drift.kl_divergence(hist, ["feature"]).select("feature", F.col("kl").alias("statistic"))
 
 
@@ -220,14 +220,23 @@ def wine_drift_by_slice(spark: SparkSession, folder: str) -> DataFrame:
     window A of the same colour."""
     w = wines(spark, folder)
     months = F.array(*[F.lit(m) for m in OBSERVED_MONTHS])
-    base = w.filter(in_window(WINDOW_A)).select(
-        F.explode(months).alias("period"), "is_red", F.lit("a").alias("side"), *NUMERIC)
-    obs = w.withColumn("period", utc_month("sample_ts")).filter(F.col("period").isin(*OBSERVED_MONTHS)).select(
-        "period", "is_red", F.lit("b").alias("side"), *NUMERIC)
-    long = long_features(base.unionByName(obs), ["period", "is_red", "side"], NUMERIC)
+    month = utc_month("sample_ts")
     keys = ["period", "is_red", "feature"]
-    js = drift.js_distance(drift.shared_histograms(long, keys, BINS), keys)
-    ks = drift.ks_test(long, keys).select(*keys, F.col("statistic").alias("ks"))
+    # a wine of the baseline meets every month's range, one of an observed month only its own
+    sides = F.when(in_window(WINDOW_A), F.transform(months, lambda m: F.struct(m.alias("period"), F.lit("a").alias("side")))).when(
+        month.isin(*OBSERVED_MONTHS), F.array(F.struct(month.alias("period"), F.lit("b").alias("side"))))
+    placed = w.select(F.explode(sides).alias("s"), "is_red", *NUMERIC).select("s.*", "is_red", *NUMERIC)
+    js = drift.js_distance(drift.shared_histograms(placed, NUMERIC, ["period", "is_red"], BINS), keys)
+
+    # each value is counted once for the baseline and for every month before the months are told apart
+    used = w.withColumn("period", F.when(~in_window(WINDOW_A), month)).filter(in_window(WINDOW_A) | month.isin(*OBSERVED_MONTHS))
+    seen = counts_per_value(long_features(used, ["period", "is_red"], NUMERIC), ["is_red", "feature"], "value", {
+        "a": F.col("period").isNull().cast("int"),
+        **{f"b{i}": F.coalesce((F.col("period") == F.lit(m)).cast("int"), F.lit(0)) for i, m in enumerate(OBSERVED_MONTHS)}})
+    per_month = F.explode(F.array(*[F.struct(F.lit(m).alias("period"), F.col(f"b{i}").alias("b")) for i, m in enumerate(OBSERVED_MONTHS)]))
+    counts = seen.select("is_red", "feature", "value", "a", per_month.alias("m")).select(
+        "m.period", "is_red", "feature", "value", "a", "m.b").filter("a + b > 0")
+    ks = drift.ks_test_of_counts(counts, keys).select(*keys, F.col("statistic").alias("ks"))
     grid = (w.select("is_red").distinct()
             .withColumn("period", F.explode(months))
             .withColumn("feature", F.explode(F.array(*[F.lit(c) for c in NUMERIC]))))
@@ -249,32 +258,32 @@ def wine_psi_monitor(
     feb = in_window(("2024-02-01", "2024-03-01"))
     jun = in_window(("2024-06-01", "2024-07-01"))
     sided = w.withColumn("side", F.when(feb, "a").when(jun, "b")).filter(F.col("side").isNotNull())
-    num = long_features(sided, ["side"], NUMERIC)
-    cat = long_features(sided, ["side"], CATEGORICAL)
-    present = F.col("value").isNotNull() & ~F.isnan("value")
-
-    base_counts = counts_per_value(num.filter(F.col("side") == "a"), ["feature"], "value", {"n": F.lit(1)})
-    cum = cumulative_counts(base_counts, ["feature"], "value", ["n"])
+    num = long_features(sided.filter("side = 'a'"), [], NUMERIC)
+    cum = cumulative_counts(counts_per_value(num, ["feature"], "value", {"n": F.lit(1)}), ["feature"], "value", ["n"])
     edges = cum.groupBy("feature").agg(F.array(*[
         F.min(F.when(F.col("cum_n") >= F.ceil(F.lit(k) * F.col("total_n") / 10), F.col("value")))
-        for k in range(1, 10)]).alias("edges"))
-    num_bins = num.join(edges, "feature", "left").withColumn(
-        "bin",
-        F.when(present, F.size(F.filter(F.coalesce("edges", F.array().cast("array<double>")),
-                                        lambda e: e < F.col("value"))).cast("string")))
+        for k in range(1, 10)]).alias("values"))
 
-    top = (cat.filter((F.col("side") == "a") & present).groupBy("feature", "value").count())
+    top = counts_per_value(long_features(sided.filter("side = 'a'"), [], CATEGORICAL), ["feature"], "value", {"n": F.lit(1)})
     # ranks only the distinct base values of the two categorical features
-    ranked = top.withColumn("_r", F.row_number().over(
-        Window.partitionBy("feature").orderBy(F.col("count").desc(), F.col("value"))))
-    keep = ranked.filter(F.col("_r") <= top_n).select("feature", "value", F.lit(True).alias("_top"))
-    cat_bins = cat.join(keep, ["feature", "value"], "left").withColumn(
-        "bin", F.when(present, F.when(F.col("_top"), F.col("value").cast("string")).otherwise("other")))
-
-    cols = ["feature", "side", "bin"]
-    binned = num_bins.select(*cols).unionByName(cat_bins.select(*cols))
-    binned = binned.withColumn("bin", F.coalesce("bin", F.lit("missing")) if keep_missing else F.col("bin"))
-    binned = binned.filter(F.col("bin").isNotNull())
+    ranked = top.withColumn("_r", F.row_number().over(Window.partitionBy("feature").orderBy(F.col("n").desc(), "value")))
+    kept = ranked.filter(F.col("_r") <= top_n).groupBy("feature").agg(F.collect_list("value").alias("values"))
+
+    # nine edges or top_n values per feature go into one map, and the wide rows get their bins from it
+    known = edges.unionByName(kept).agg(F.map_from_entries(F.collect_list(F.struct("feature", "values"))))
+    mapped = sided.withColumn("_known", known.scalar())
+
+    def bin_of(c: str) -> Column:
+        v = F.col(c).cast("double")
+        of_feature = F.coalesce(F.col("_known")[c], F.array().cast("array<double>"))
+        if c in NUMERIC:
+            name = F.size(F.filter(of_feature, lambda e: e < v)).cast("string")
+        else:
+            name = F.when(F.array_contains(of_feature, v), v.cast("string")).otherwise("other")
+        return F.when(v.isNotNull() & ~F.isnan(v), name).otherwise(F.lit("missing") if keep_missing else F.lit(None))
+
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), bin_of(c).alias("bin")) for c in [*NUMERIC, *CATEGORICAL]]))
+    binned = mapped.select("side", cells.alias("cell")).select("side", "cell.*").filter(F.col("bin").isNotNull())
     counts = binned.groupBy("feature", "bin").agg(
         F.count_if(F.col("side") == "a").alias("c_a"), F.count_if(F.col("side") == "b").alias("c_b"))
     totals = counts.groupBy("feature").agg(F.sum("c_a").alias("n_a"), F.sum("c_b").alias("n_b"))

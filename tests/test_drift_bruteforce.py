@@ -203,3 +203,29 @@ def test_wilcoxon_signed_rank_against_direct_computation(spark):
     z = (abs(w_plus - n * (n + 1) / 4) - 0.5) / sigma
     assert got["n"] == n and math.isclose(got["w_plus"], w_plus, rel_tol=1e-12)
     assert math.isclose(got["p_value"], min(1.0, 2 * stats.normal_upper_tail(z)), rel_tol=1e-9)
+
+
+def test_drift_by_slice(spark, mid_dir, windows):
+    df = pd.read_parquet(f"{mid_dir}/wine_samples.parquet").drop_duplicates("wine_id")
+    month = df["sample_ts"].dt.tz_convert("UTC").dt.strftime("%Y-%m")
+    got = {(f"{r.period:%Y-%m}", r.is_red, r.feature): (r.js, r.ks) for r in wm.wine_drift_by_slice(spark, mid_dir).collect()}
+    assert len(got) == 4 * df["is_red"].nunique() * len(wm.NUMERIC)
+    for (m, red, f), (js, ks) in got.items():
+        x, y = (np.sort(_clean(w[w["is_red"] == red][f])) for w in (windows[0], df[month == m]))
+        if not len(x) or not len(y):
+            assert js is None and ks is None
+            continue
+        both = np.concatenate([x, y])
+        lo, spread = both.min(), both.max() - both.min()
+        p, q = (np.bincount(np.minimum((v - lo) / (spread or 1) * 20, 19).astype(int), minlength=20) / len(v) for v in (x, y))
+        mid = np.where(p + q > 0, (p + q) / 2, 1)
+        terms = [np.sum(s[s > 0] * np.log2(s[s > 0] / mid[s > 0])) for s in (p, q)]
+        assert math.isclose(js, math.sqrt(max(sum(terms) / 2, 0)), rel_tol=1e-9, abs_tol=1e-7), (m, red, f)
+        d = np.max(np.abs(np.searchsorted(x, both, "right") / len(x) - np.searchsorted(y, both, "right") / len(y)))
+        assert math.isclose(ks, d, rel_tol=1e-9), (m, red, f)
+
+
+def test_histograms_shuffle_aggregates_only(spark, mid_dir):
+    plan = wm.wine_shared_histograms(spark, mid_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [after for line, after in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line]
+    assert below and all("Aggregate(" in line for line in below)

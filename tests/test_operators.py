@@ -159,11 +159,10 @@ def test_sliding_window_puts_an_event_in_two_windows(spark):
 
 
 def test_js_distance_known_answers(spark):
-    same = [("f", s, v) for s in ("a", "b") for v in (1.0, 0.0, 1.0)]
-    disjoint = [("g", "a", 0.0)] * 3 + [("g", "b", 10.0)] * 3
-    long = spark.createDataFrame(same + disjoint, "feature string, side string, value double")
-    js = {r.feature: r.js for r in drift.js_distance(drift.shared_histograms(long, ["feature"], 20),
-                                                       ["feature"]).collect()}
+    # f is the same on both sides, g disjoint
+    rows = [(side, v, g) for side, g in (("a", 0.0), ("b", 10.0)) for v in (1.0, 0.0, 1.0)]
+    hist = drift.shared_histograms(spark.createDataFrame(rows, "side string, f double, g double"), ["f", "g"])
+    js = {r.feature: r.js for r in drift.js_distance(hist, ["feature"]).collect()}
     assert js["f"] == pytest.approx(0.0, abs=1e-12) and js["g"] == pytest.approx(1.0)
 
 
