@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from lakemill.llm import words as W
 
 TRAINING_DOCUMENTS = 1_500
+TRAINING_CHARACTERS = 4_000
 LANDMARKS = 256
 RIDGE = 1e-3
 SLOTS = 1 << 13
 BLOCK_BYTES = 1_000
+# blocks of one text handled at once: their n-gram sets take 8 MB
+PIECE_BLOCKS = 256
 LONGEST_NGRAM = 4
 UNKNOWN = "und"
 
@@ -63,19 +66,34 @@ def presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return sets, text_of_block, np.bincount(block, minlength=len(text_of_block)), has_letter
 
 
+def pieces(texts: pa.Array, size: int = PIECE_BLOCKS * BLOCK_BYTES) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The texts, longer ones cut into parts of ``size`` bytes, with the rows they come from."""
+    if (pc.max(pc.binary_length(texts)).as_py() or 0) <= size:
+        yield np.arange(len(texts)), texts
+        return
+    raw = texts.view(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary())
+    for i, length in enumerate(pc.binary_length(texts).fill_null(0).to_pylist()):
+        for start in range(0, length, size):
+            yield np.array([i]), pc.binary_slice(raw.slice(i, 1), start, start + size).view(texts.type)
+
+
 def fit(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Model:
     """Learn from ``text`` and ``lang`` of at most ``limit`` different texts; rows with a null are left out.
 
     Each language gets an equal part of them, one text at least, drawn by a
     hash of the text.  So rare languages are learned too, and copies of a text
-    take no other's place.
+    take no other's place.  Of a text longer than ``TRAINING_CHARACTERS`` a
+    passage of that length is learned, its place drawn by the hash as well, so
+    that the sample has a bounded size.
     """
     known = docs.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"))
     hashes = W.stored(known.select("lang", "h").distinct())
     each = max(1, limit // max(2, hashes.select("lang").distinct().count()))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
     drawn = W.stored(hashes.withColumn("turn", turn).where(F.col("turn") <= each).drop("turn"))
-    texts = known.join(F.broadcast(drawn), ["lang", "h"]).dropDuplicates(["lang", "h"]).toArrow().sort_by([("h", "ascending"), ("lang", "ascending")])
+    place = F.pmod("h", F.greatest(F.length("text") - TRAINING_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
+    passage = F.substring("text", place, F.lit(TRAINING_CHARACTERS)).alias("text")
+    texts = known.join(F.broadcast(drawn), ["lang", "h"]).select("lang", passage, "h").dropDuplicates(["lang", "h"]).toArrow().sort_by([("h", "ascending"), ("lang", "ascending")])
     if not texts.num_rows:
         return Model([UNKNOWN], np.zeros((SLOTS, 1), np.float32), np.zeros(1))
     languages = sorted(set(texts["lang"].to_pylist()))
@@ -104,10 +122,14 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in W.blocks(batches, size=W.BLOCK_BYTES // 2):
-            sets, row, size, has_letter = presence(batch["text"])
-            total = np.zeros((batch.num_rows, len(m.languages)))
-            np.add.at(total, row, (sets @ m.weights + m.offsets) * size[:, None])
-            total /= np.maximum(np.bincount(row, size, batch.num_rows), 1)[:, None]
+            total, sizes = np.zeros((batch.num_rows, len(m.languages))), np.zeros(batch.num_rows)
+            has_letter = np.zeros(batch.num_rows, bool)
+            for rows, texts in pieces(batch["text"]):
+                sets, row, size, letters = presence(texts)
+                np.add.at(total, rows[row], (sets @ m.weights + m.offsets) * size[:, None])
+                np.add.at(sizes, rows[row], size)
+                has_letter[rows] |= letters
+            total /= np.maximum(sizes, 1)[:, None]
             for i in np.flatnonzero(~has_letter):
                 has_letter[i] = any(map(str.isalpha, batch["text"][i].as_py() or ""))
             best = total.argmax(axis=1)

@@ -97,3 +97,30 @@ def test_rare_languages_are_learned_beside_many_copies(spark):
     model = language_id.fit(spark.createDataFrame(rows, "lang string, text string"), limit=60)
     new = spark.createDataFrame([(0, text("abcde")), (1, text("fghij")), (2, text("klmno"))], "doc_id long, text string")
     assert [r.lang_pred for r in language_id.identify(new, model).orderBy("doc_id").collect()] == ["aa", "bb", "cc"]
+
+
+def test_long_texts_are_scored_in_pieces():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    texts = pa.array(["kurz", None, "ä" * 150_001 + "long text " * 40_000, ""])
+    parts = list(language_id.pieces(texts))
+    raw = {i: b"".join(t.cast(pa.binary())[0].as_py() for rows, t in parts if rows[0] == i) for i in (0, 2)}
+    assert raw == {i: texts[i].as_py().encode() for i in (0, 2)}
+    tracemalloc.start()
+    for _, part in language_id.pieces(pa.array(["some words " * 1_000_000])):
+        language_id.presence(part)
+    assert tracemalloc.get_traced_memory()[1] < 100e6  # the sets of the whole text would take 360 MB
+    tracemalloc.stop()
+
+
+def test_kernel_is_the_share_of_common_ngrams():
+    import pyarrow as pa
+
+    texts = ["the cat sat", "the mat", "über den Fluss"]
+    sets, *_ = language_id.presence(pa.array(texts))
+    grams = [{t.lower().encode()[i:i + n] for n in range(1, 5) for i in range(len(t.encode()) - n + 1)} for t in texts]
+    expected = [[len(a & b) / np.sqrt(len(a) * len(b)) for b in grams] for a in grams]
+    # n-grams share 8,192 slots, so a few of them meet
+    assert np.abs(sets @ sets.T - expected).max() < 0.05
