@@ -19,15 +19,24 @@ from lakemill.session import checkpoint_root, table_path
 MOST_TOXIC = 0.7
 
 
+def _named_by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of id and text as ``doc_id``, which tells rows without an id or with the same one apart."""
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``."""
-    return docs.join(W.stored(rejected.select("doc_id").where("doc_id is not null").distinct()), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that ``rejected`` names as :func:`_named_by_row` does."""
+    names = W.stored(rejected.select(F.col("doc_id").alias("rejected_row")).distinct())
+    return docs.join(names, F.xxhash64(docs["doc_id"], docs["text"]) == names["rejected_row"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose probability of being toxic stays below ``MOST_TOXIC``."""
+    """Documents whose probability of being toxic stays below ``MOST_TOXIC``.
+
+    Each row is judged by its own text, also where ids are missing or repeated.
+    """
     model = toxicity.fit(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return _without(docs, toxicity.score(docs, model).where(F.col("score") >= MOST_TOXIC))
+    return _without(docs, toxicity.score(_named_by_row(docs), model).where(F.col("score") >= MOST_TOXIC))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that don't hold passages of benchmark items to a notable part."""
-    found = decontamination.find_benchmark_words(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    """Documents that don't hold passages of benchmark items to a notable part; each row is judged by its own text."""
+    found = decontamination.find_benchmark_words(_named_by_row(docs), spark.read.parquet(table_path(sf_dir, "benchmark")))
     return _without(docs, found.where(decontamination.is_contaminated()))
 
 
