@@ -20,14 +20,14 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.operators import linear, models
 from lakemill.operators.evaluation import roc_auc
 from lakemill.operators.features import FeatureLookup, publish_feature_table, scoring_set, training_set
 from lakemill.plans.wine_monitoring import WINDOW_A, WINDOW_B, in_window, wines
-from lakemill.session import checkpoint_root, workspace
+from lakemill.session import workspace
 from lakemill.sources.tables import WINE_MEASUREMENTS, read_table
 
 FEATURES = [*WINE_MEASUREMENTS, "is_red"]
@@ -236,12 +236,22 @@ def wine_quality_logistic(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max(vector_to_array("probability")).alias("probability"))
 
 
-def wine_kmeans(spark: SparkSession, folder: str, k: int = 3, seed: int = 42, max_rounds: int = 100) -> DataFrame:
+def _nearest(means: dict[int, list[float]]) -> tuple[Column, Column]:
+    """The cluster with the nearest mean, the first on a tie, and the squared distance to it."""
+    best, least = F.lit(None).cast("int"), F.lit(None).cast("double")
+    for i, mean in sorted(means.items()):
+        distance = sum((F.col(c) - F.lit(m)) ** 2 for c, m in zip(WINE_MEASUREMENTS, mean))
+        best = F.when(least.isNull() | (distance < least), F.lit(i)).otherwise(best)
+        least = F.least(least, distance)
+    return best, least
+
+
+def wine_kmeans(spark: SparkSession, folder: str, k: int = 3, seed: int = 42) -> DataFrame:
     """Three clusters of standardised measurements.
 
     Spark's k-means gives the start; Lloyd rounds then continue until no
     wine changes cluster, so every wine ends nearest to its own cluster's mean.
-    Each round broadcasts only the k means.
+    A round is one aggregation, and only the k means pass from one to the next.
     """
     data = _measured(spark, folder)
     stats = data.agg(*[F.avg(c).alias(f"m_{c}") for c in WINE_MEASUREMENTS],
@@ -249,26 +259,18 @@ def wine_kmeans(spark: SparkSession, folder: str, k: int = 3, seed: int = 42, ma
     z = data.select("wine_id", *[((F.col(c) - stats[f"m_{c}"]) / stats[f"s_{c}"]).alias(c) for c in WINE_MEASUREMENTS])
     vec = VectorAssembler(inputCols=WINE_MEASUREMENTS, outputCol="features").transform(z).cache()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=100, tol=0.0).fit(vec)
-    checkpoint_root(spark)
-    assigned = model.transform(vec).select("wine_id", *WINE_MEASUREMENTS, "cluster")
-    for _ in range(max_rounds):
-        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in WINE_MEASUREMENTS]).collect()
-        dist = {m["cluster"]: sum((F.col(c) - F.lit(m[c])) ** 2 for c in WINE_MEASUREMENTS) for m in means}
-        ids = sorted(dist)
-        best = F.lit(ids[0])
-        best_d = dist[ids[0]]
-        for i in ids[1:]:
-            closer = dist[i] < best_d
-            best = F.when(closer, F.lit(i)).otherwise(best)
-            best_d = F.least(best_d, dist[i])
-        moved = assigned.withColumn("_new", best)
-        # cut the lineage each round; the checkpoint lives in the shared folder
-        moved = moved.checkpoint(eager=True)
-        changed = moved.filter(F.col("_new") != F.col("cluster")).limit(1).count()
-        assigned = moved.drop("cluster").withColumnRenamed("_new", "cluster")
-        if not changed:
-            break
-    return assigned.select("wine_id", F.col("cluster").cast("int").alias("cluster"))
+    means = {i: [float(x) for x in centre] for i, centre in enumerate(model.clusterCenters())}
+    before, cost = F.lit(None).cast("int"), float("inf")
+    while True:
+        cluster, distance = _nearest(means)
+        found = vec.groupBy(cluster.alias("cluster")).agg(
+            F.array(*[F.avg(c) for c in WINE_MEASUREMENTS]).alias("mean"),
+            F.count_if(~cluster.eqNullSafe(before)).alias("moved"), F.sum(distance).alias("cost")).collect()
+        last_cost, cost = cost, sum(r["cost"] for r in found)
+        # each round lowers the cost; where it doesn't, wines only move by rounding
+        if not any(r["moved"] for r in found) or cost >= last_cost:
+            return vec.select("wine_id", cluster.alias("cluster"))
+        means, before = {r["cluster"]: r["mean"] for r in found}, cluster
 
 
 def wine_feature_scaling(spark: SparkSession, folder: str) -> DataFrame:
