@@ -49,49 +49,68 @@ def lexical_vectors(chunks: DataFrame, features: int = 1 << 18) -> tuple[DataFra
     return idf.transform(with_tf).drop("_tokens", "_tf"), idf
 
 
-def _top_k_block(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_role"] == "q"]
-        d = pdf[pdf["_role"] == "d"]
-        if q.empty or d.empty:
-            return pd.DataFrame({"id": [], "neighbor_id": [], "similarity": []})
-        qv = np.vstack(q["vec"].to_numpy()).astype(np.float64)
-        dv = np.vstack(d["vec"].to_numpy()).astype(np.float64)
-        sims = (qv @ dv.T) / np.outer(q["norm"].to_numpy(), d["norm"].to_numpy())
-        qid = q["id"].to_numpy()
-        did = d["id"].to_numpy()
-        sims[qid[:, None] == did[None, :]] = -np.inf
-        out_id, out_nb, out_sim = [], [], []
-        for i in range(len(qid)):
-            order = np.lexsort((did, -sims[i]))[:k]
-            order = order[np.isfinite(sims[i][order])]
-            out_id.extend([qid[i]] * len(order))
-            out_nb.extend(did[order])
-            out_sim.extend(sims[i][order])
-        return pd.DataFrame({"id": np.array(out_id, dtype=np.int64),
-                             "neighbor_id": np.array(out_nb, dtype=np.int64),
-                             "similarity": np.array(out_sim, dtype=np.float64)})
-    return run
+# similarities that a task holds at once
+PAIRS_AT_ONCE = 4_000_000
+# blocks of vectors, while none has more than this many bytes
+BLOCKS, BLOCK_BYTES = 16, 1 << 28
+
+
+def _best_of(q: pd.DataFrame, d: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` rows of ``d`` most similar to each row of ``q``, without those of its own id."""
+    qv, dv = (np.vstack(x["vec"].to_numpy()).astype(np.float64) for x in (q, d))
+    qid, did, qn, dn = q["id"].to_numpy(), d["id"].to_numpy(), q["norm"].to_numpy(), d["norm"].to_numpy()
+    width = max(1, len(did) // 256)
+    groups = len(did) // width
+    step = max(1, PAIRS_AT_ONCE // len(did))
+    for start in range(0, len(qid), step):
+        here = slice(start, start + step)
+        sims = (qv[here] / qn[here, None]) @ (dv / dn[:, None]).T
+        sims[(qid[here, None] == did[None, :]) | ~np.isfinite(sims)] = -np.inf
+        # k groups of rows have a maximum of at least `least`, and so have k rows
+        least = np.full(len(sims), -2.0)
+        if groups >= k:
+            tops = sims[:, :groups * width].reshape(len(sims), groups, width).max(axis=2)
+            least = np.maximum(least, np.partition(tops, groups - k, axis=1)[:, groups - k] - 1e-12)
+        row, col = np.nonzero(sims >= least[:, None])
+        # a matrix product rounds by position; computed pair by pair, equal vectors are equally similar
+        exact = np.empty(len(row))
+        for at in range(0, len(row), 100_000):
+            r, c = row[at:at + 100_000] + start, col[at:at + 100_000]
+            exact[at:at + 100_000] = (qv[r] * dv[c]).sum(axis=1) / (qn[r] * dn[c])
+        order = np.lexsort((did[col], -exact, row))
+        row, col, exact = row[order], col[order], exact[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        yield pd.DataFrame({"id": qid[row[best] + start], "neighbor_id": did[col[best]], "similarity": exact[best]})
 
 
 def nearest_neighbors(vectors: DataFrame, id_col: str, vec_col: str, k: int = 5,
-                      block_rows: int = 2048) -> DataFrame:
+                      block_rows: int = 1024) -> DataFrame:
     """The ``k`` most cosine-similar other rows of every row; ties to the smaller id.
 
-    Rows of norm 0 have no neighbours and are nobody's neighbour.
+    Rows of norm 0 have no neighbours and are nobody's neighbour.  Small
+    tables have blocks of ``block_rows``; larger ones have larger blocks, not
+    more of them, so what is shuffled grows with the table and not with its square.
     """
-    v = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("vec"))
-    v = v.withColumn("norm", F.sqrt(F.aggregate("vec", F.lit(0.0), lambda acc, x: acc + x * x)))
+    v = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))
+    v = v.withColumn("norm", F.sqrt(F.aggregate(F.col("vec").cast("array<double>"), F.lit(0.0), lambda acc, x: acc + x * x)))
     v = v.filter(F.col("norm") > 0)
-    n = v.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    v = v.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    queries = v.select("id", "vec", "norm", F.col("_block").alias("qb"), every.alias("db"), F.lit("q").alias("_role"))
-    data = v.select("id", "vec", "norm", every.alias("qb"), F.col("_block").alias("db"), F.lit("d").alias("_role"))
+    size = v.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("vec") * 8).alias("bytes")).first()
+    blocks = max(1, min(BLOCKS, math.ceil(size["rows"] / block_rows)), math.ceil((size["bytes"] or 0) / BLOCK_BYTES))
+    v = v.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    # each two blocks meet once, and each block meets itself
+    met = v.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    met = met.select("id", "vec", "norm", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("neighbor_id", T.LongType()),
                            T.StructField("similarity", T.DoubleType())])
-    cand = queries.unionByName(data).groupBy("qb", "db").applyInPandas(_top_k_block(k), schema)
+
+    def best(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = (rows[rows["block"] == x] for x in key)
+        if a.empty or b.empty:
+            return pd.DataFrame({"id": [], "neighbor_id": [], "similarity": []})
+        both = [(a, b)] if key[0] == key[1] else [(a, b), (b, a)]
+        return pd.concat([found for q, d in both for found in _best_of(q, d, k)])
+
+    cand = met.groupBy("a", "b").applyInPandas(best, schema)
     w = Window.partitionBy("id").orderBy(F.col("similarity").desc(), F.col("neighbor_id"))
     ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return ranked.select(F.col("id").alias(id_col), "rank", "neighbor_id", "similarity")

@@ -1,4 +1,7 @@
 
+import time
+
+import numpy as np
 import pandas as pd
 
 from lakemill.operators import retrieval
@@ -61,3 +64,19 @@ def test_retrieval_finds_verbatim_passages(spark, mid_dir):
             total += 1
             hits += bool(holders & set(res[q["item_id"]]["doc_ids"]))
     assert total == 0 or hits / total >= 0.8
+
+
+def test_nearest_neighbours_meet_in_a_bounded_number_of_blocks(spark):
+    # made-up vectors, each of which comes twice
+    vectors = np.repeat(np.random.default_rng(3).normal(size=(300, 8)).astype("float32"), 2, axis=0)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    begun = time.monotonic()
+    got = retrieval.nearest_neighbors(rows, "vec_id", "embedding", 3, block_rows=1).orderBy("vec_id", "rank").collect()
+    # with a block for each row, 360,000 pairs of blocks would take minutes
+    assert time.monotonic() - begun < 30
+    unit = vectors.astype("float64")
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    sims = np.round(unit @ unit.T, 12)
+    np.fill_diagonal(sims, -2)
+    want = [(i, r + 1, j) for i in range(600) for r, j in enumerate(np.lexsort((np.arange(600), -sims[i]))[:3])]
+    assert [(g.vec_id, g.rank, g.neighbor_id) for g in got] == want
