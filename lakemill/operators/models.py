@@ -37,6 +37,21 @@ def imputed_features(columns: Sequence[str], output: str = "features", strategy:
     ]
 
 
+# rows that a task of a fit gets at most
+ROWS_A_TASK = 1_000_000
+
+
+def in_few_partitions(rows: DataFrame, count: int, worth: int = ROWS_A_TASK) -> DataFrame:
+    """``count`` rows in partitions of at most about a million, for fitting.
+
+    A fit passes over its rows in a job for each step, and over many small
+    partitions these jobs do little but start tasks and merge their results.
+    While cores are free, every ``worth`` rows get a task of their own.
+    """
+    spread = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / worth))
+    return rows.coalesce(max(1, spread, math.ceil(count / ROWS_A_TASK)))
+
+
 def positive_probability(pred: DataFrame, name: str = "score") -> DataFrame:
     """Probability of class 1 from a classifier's probability vector."""
     return pred.withColumn(name, vector_to_array("probability")[1])

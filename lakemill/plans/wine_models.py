@@ -177,6 +177,7 @@ def wine_color_svm_search(spark: SparkSession, folder: str, trials: int = 16, fo
     data = VectorAssembler(inputCols=WINE_MEASUREMENTS, outputCol="features").transform(data).select(
         "features", "is_red", "fold").cache()
     sizes = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
+    data = models.in_few_partitions(data, sum(sizes.values()))
     rng = np.random.default_rng(SEED)
     cs = [float(np.exp(rng.normal(0.0, 1.0))) for _ in range(trials)]
 
@@ -190,8 +191,10 @@ def wine_color_svm_search(spark: SparkSession, folder: str, trials: int = 16, fo
             accs.append(pred.agg(F.avg((F.col("prediction") == F.col("is_red")).cast("double"))).first()[0])
         return float(np.mean(accs)), None
 
-    # trials are small jobs; running more at once than cores hides scheduling latency
-    done = models.run_trials([{"c": c} for c in cs], cv, parallelism=16)
+    # each trial keeps its training rows in memory: many run at once on small data, where a
+    # job has one task, and few on large data, where a job has tasks for all cores
+    at_once = max(2, 16 // data.rdd.getNumPartitions())
+    done = models.run_trials([{"c": c} for c in cs], cv, parallelism=at_once)
     return spark.createDataFrame([(t.trial, t.params["c"], t.score) for t in done],
                                  "trial int, c double, cv_accuracy double")
 

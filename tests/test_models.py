@@ -93,3 +93,17 @@ def test_gram_moments_match_numpy(spark):
     df = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "y": y}))
     c, w = linear.least_squares(linear.moments(df, ["a", "b", "c"], "y"))
     assert np.isclose(c, 3.0) and np.allclose(w, [1.0, -2.0, 0.5])
+
+
+@pytest.mark.parametrize("search", [wmod.wine_color_svm_search])
+def test_searches_fit_small_tables_in_single_tasks(spark, tmp_path, search):
+    # made-up wines
+    measured = [f"rand({i}) + is_red AS {c}" for i, c in enumerate(WINE_MEASUREMENTS)]
+    wines = spark.range(400).selectExpr("id AS wine_id", "current_timestamp() AS sample_ts", "CAST(id % 2 AS double) AS is_red", "CAST(4 + id % 5 AS int) AS quality")
+    wines.selectExpr("*", *measured).write.parquet(f"{tmp_path}/wine_samples.parquet")
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    search(spark, str(tmp_path), **({"trials": 2, "folds": 2} if search is wmod.wine_color_svm_search else {})).collect()
+    stages = {s for j in set(tracker.getJobIdsForGroup(None)) - before for s in tracker.getJobInfo(j).stageIds}
+    tasks = sorted(info.numTasks for s in stages if (info := tracker.getStageInfo(s)))
+    assert tasks[len(tasks) * 3 // 4] == 1
