@@ -335,6 +335,8 @@ def good_wine_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     train_all = data.filter("split = 'train'")
     fitted_prep = prep.fit(train_all)
     data = fitted_prep.transform(data).select("wine_id", "good", "split", "val", "features").cache()
+    # a forest's task returns figures of every node, so their number must not grow with that of small partitions
+    data = models.in_few_partitions(data, data.count(), worth=25_000)
     train = data.filter("split = 'train'")
     fit_part, val_part = train.filter(~F.col("val")), train.filter(F.col("val"))
     families = {

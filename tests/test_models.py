@@ -95,7 +95,7 @@ def test_gram_moments_match_numpy(spark):
     assert np.isclose(c, 3.0) and np.allclose(w, [1.0, -2.0, 0.5])
 
 
-@pytest.mark.parametrize("search", [wmod.wine_color_svm_search])
+@pytest.mark.parametrize("search", [wmod.wine_color_svm_search, wmod.good_wine_model_selection])
 def test_searches_fit_small_tables_in_single_tasks(spark, tmp_path, search):
     # made-up wines
     measured = [f"rand({i}) + is_red AS {c}" for i, c in enumerate(WINE_MEASUREMENTS)]
