@@ -22,7 +22,10 @@ from lakemill.streaming.ingest import read_landed, run_for_each_batch, with_line
 # columns that a file can have at most
 WIDEST = 100
 CELLS = T.StructType([T.StructField(f"cell_{i}", T.StringType()) for i in range(WIDEST)])
-CSV_OPTIONS = {"header": "false", "multiLine": "true", "escape": '"', "recursiveFileLookup": "true"}
+# One column more than is read: for columns picked from a schema Spark fills up shorter rows,
+# while a row shorter than a schema read whole costs it an error message each.
+READ = T.StructType([*CELLS, T.StructField("beyond", T.StringType())])
+CSV_OPTIONS = {"header": "false", "multiLine": "true", "columnPruning": "true", "escape": '"', "recursiveFileLookup": "true"}
 # columns of the feeds that describe a file; the files themselves lack them
 OF_FILE = ("file_name", "landed_at")
 TABLES = ("bronze", "valid", "quarantined")
@@ -61,7 +64,7 @@ def load_feed(spark: SparkSession, landing: str, feed: Feed, folder: str) -> dic
         flagged.filter("not is_quarantined").write.mode("overwrite").parquet(f"{paths['valid']}/{part}")
         flagged.filter("is_quarantined").write.mode("overwrite").parquet(f"{paths['quarantined']}/{part}")
 
-    stream = with_lineage(read_landed(spark, f"{landing}/{feed.name}", CELLS, fmt="csv", glob="*.csv", options=CSV_OPTIONS))
+    stream = with_lineage(read_landed(spark, f"{landing}/{feed.name}", READ, fmt="csv", glob="*.csv", options=CSV_OPTIONS)).drop("beyond")
     run_for_each_batch(stream, load, f"{folder}/_checkpoints/{feed.name}")
     return paths
 

@@ -31,3 +31,10 @@ def test_columns_are_matched_by_name_and_added(spark, tmp_path):
     assert len(bronze) == 4 and bronze[2].customer_id == 'a "b",\nc' and bronze[2].coupon == "ten" and bronze[1].coupon is None
     assert bronze[3].customer_id is None and bronze[2].input_file.endswith("b.csv")
     assert landed_csv.read_parts(spark, f"{folder}/quarantined/sales_records").count() == 1
+
+
+def test_rows_shorter_than_the_widest_are_not_malformed(spark, tmp_path, monkeypatch):
+    for name, text in FILES.items():
+        land(tmp_path, name, text)
+    monkeypatch.setitem(landed_csv.CSV_OPTIONS, "mode", "FAILFAST")
+    assert [r.number_of_sales for r in landed_csv.gold_from_landed_csv(spark, str(tmp_path)).collect()] == [1]
