CSV feeds: parse each landed file once

Symptom: landed_csv_to_gold parsed every CSV file twice, once to find the headers and once to match the rows.
Evidence: For 2,000,000 sales, two stages scanned the same 2,001,280 CSV rows, and rows of 100 cells, mostly empty, were shuffled and sorted for the join with the headers (260 MB in the largest task).
Fix: The stream cuts each row after its last filled cell, and a batch is kept on the executors' disks until its bronze table is written. Rows match their headers as before.
Effect: at 1 GB of input CPU 3636 -> 2669 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 5.38 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 14809 -> 10140 s, shuffle 16.46 -> 14.62 GB, spill 0.00 -> 0.00 GB, read 33.53 -> 31.41 GB, longest task 92 -> 78 s, peak JVM execution memory of a task 889 -> 403 MB; with hot keys, at 1 GB of input CPU 2654 -> 2901 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 5.34 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from lakemill.operators.quality import flag_quarantine
 from lakemill.plans.medallion import FEEDS, GOLD_COLUMNS, Feed, sales_statistics
@@ -31,22 +32,34 @@ OF_FILE = ("file_name", "landed_at")
 TABLES = ("bronze", "valid", "quarantined")
 
 
-def by_header(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Rows of cells as columns, matched by the header of each row's file.
+def with_cells(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Every row as one array of its cells up to the last filled one, and whether the row is a header.
 
-    A header is the row that names all required columns.  Columns of the feed
-    get their types and are null for files without them; other columns that
-    headers name are added as text.
+    A header is the row that names all required columns.
     """
-    cells = F.array(*CELLS.fieldNames())
+    names = CELLS.fieldNames()
+    cells = F.array(*names)
+    filled = F.greatest(*[F.when(F.col(name).isNotNull(), place) for place, name in enumerate(names, 1)])
     named = F.lit(True)
     for column in feed.required:
         named = named & F.array_contains(cells, column)
-    rows = rows.select(cells.alias("_cells"), F.coalesce(named, F.lit(False)).alias("_header"), "input_file", "ingest_timestamp")
+    return rows.select(
+        F.slice(cells, F.lit(1), F.coalesce(filled, F.lit(0))).alias("_cells"), F.coalesce(named, F.lit(False)).alias("_header"),
+        "input_file", "ingest_timestamp")
+
+
+def by_header(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Rows of :func:`with_cells` as columns, matched by the header of each row's file.
+
+    Columns of the feed get their types and are null for files without them;
+    other columns that headers name are added as text.
+    """
     headers = rows.filter("_header").select("input_file", F.filter("_cells", lambda c: c.isNotNull()).alias("_names")).cache()
     known = {f.name: f.dataType for f in feed.schema.fields if f.name not in OF_FILE}
     added = [r[0] for r in headers.select(F.explode("_names").alias("name")).distinct().orderBy("name").collect() if r[0] not in known]
-    value = F.map_from_arrays("_names", F.slice("_cells", F.lit(1), F.size("_names")))
+    width = F.size("_names")
+    padded = F.concat("_cells", F.array_repeat(F.lit(None).cast("string"), width))
+    value = F.map_from_arrays("_names", F.slice(padded, F.lit(1), width))
     matched = rows.filter("not _header").join(headers, "input_file").withColumn("_row", value)
     return matched.select(
         *[F.col("_row")[c].cast(t).alias(c) for c, t in known.items()], *[F.col("_row")[c].alias(c) for c in added],
@@ -59,13 +72,18 @@ def load_feed(spark: SparkSession, landing: str, feed: Feed, folder: str) -> dic
 
     def load(batch: DataFrame, batch_id: int) -> None:
         part = f"batch={batch_id}"
-        by_header(batch, feed).write.mode("overwrite").parquet(f"{paths['bronze']}/{part}")
+        # matching reads the rows twice, first for their headers; kept on disk, they are parsed once
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            by_header(batch, feed).write.mode("overwrite").parquet(f"{paths['bronze']}/{part}")
+        finally:
+            batch.unpersist()
         flagged = flag_quarantine(batch.sparkSession.read.parquet(f"{paths['bronze']}/{part}"), feed.required)
         flagged.filter("not is_quarantined").write.mode("overwrite").parquet(f"{paths['valid']}/{part}")
         flagged.filter("is_quarantined").write.mode("overwrite").parquet(f"{paths['quarantined']}/{part}")
 
     stream = with_lineage(read_landed(spark, f"{landing}/{feed.name}", READ, fmt="csv", glob="*.csv", options=CSV_OPTIONS)).drop("beyond")
-    run_for_each_batch(stream, load, f"{folder}/_checkpoints/{feed.name}")
+    run_for_each_batch(with_cells(stream, feed), load, f"{folder}/_checkpoints/{feed.name}")
     return paths
 
 

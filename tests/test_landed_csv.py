@@ -38,3 +38,25 @@ def test_rows_shorter_than_the_widest_are_not_malformed(spark, tmp_path, monkeyp
         land(tmp_path, name, text)
     monkeypatch.setitem(landed_csv.CSV_OPTIONS, "mode", "FAILFAST")
     assert [r.number_of_sales for r in landed_csv.gold_from_landed_csv(spark, str(tmp_path)).collect()] == [1]
+
+
+def test_files_are_parsed_once_for_headers_and_rows(spark, tmp_path, monkeypatch):
+    for name, text in FILES.items():
+        land(tmp_path, name, text)
+    kept, by_header = [], landed_csv.by_header
+    monkeypatch.setattr(landed_csv, "by_header", lambda rows, feed: kept.append(rows.storageLevel) or by_header(rows, feed))
+    landed_csv.gold_from_landed_csv(spark, str(tmp_path))
+    assert len(kept) == len(FILES) and all(level.useDisk and not level.useMemory for level in kept)
+
+
+def test_rows_of_other_lengths_than_their_header(spark, tmp_path):
+    # made-up rows: one before the header, a short one, one with more cells than the header, and one without values
+    odd = "9,7,1,1.0\nsales_id,product_id,quantity_sold,sale_price_per_unit\n1,7\n2,7,3,1.5,more,,cells\n,,,\n"
+    for name, text in {**FILES, "sales_records/a.csv": odd}.items():
+        land(tmp_path, name, text)
+    landed_csv.gold_from_landed_csv(spark, str(tmp_path))
+    folder = workspace(spark, "landed_csv", str(tmp_path))
+    bronze = landed_csv.read_parts(spark, f"{folder}/bronze/sales_records")
+    assert "more" not in bronze.columns
+    rows = bronze.select("sales_id", "product_id", "quantity_sold", "sale_price_per_unit").collect()
+    assert {tuple(r) for r in rows} == {(9, 7, 1, 1.0), (1, 7, None, None), (2, 7, 3, 1.5), (None, None, None, None)} and len(rows) == 4
