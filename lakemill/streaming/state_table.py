@@ -89,7 +89,8 @@ class VersionedTable:
             old = self.spark.read.parquet(*paths) if paths else None
             new = self.merge(old, batch.drop("_bucket"))
             new = new.withColumn("_bucket", bucket_column(self.keys, self.buckets))
-            (new.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket")
+            # a task for each bucket: the writer sorts what a task holds, and hashed buckets would share tasks
+            (new.repartitionById(self.buckets, "_bucket").write.mode("overwrite").partitionBy("_bucket")
              .parquet(f"{self.root}/{_DATA}/v={batch_id:012d}"))
             written = {int(n.split("=", 1)[1]) for n in
                        files.child_names(self.spark, f"{self.root}/{_DATA}/v={batch_id:012d}")

@@ -38,3 +38,11 @@ def test_bucket_count_is_kept_by_the_table(spark, tmp_path):
     later = VersionedTable(spark, str(tmp_path / "t"), _add, ["k"], buckets=32)
     later(spark.createDataFrame([(k, 1) for k in range(10)], "k long, v long"), 1)
     assert {r.k: r.v for r in later.read().collect()} == {k: 2 for k in range(10)}
+
+
+def test_every_bucket_is_written_by_its_own_task(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), _add, ["k"], buckets=8)
+    table(spark.createDataFrame([(k, 1) for k in [None, *range(200)]], "k long, v long"), 0)
+    tasks = {f.parent.name: f.name.split("-")[1] for f in tmp_path.rglob("part-*.parquet")}
+    assert len(tasks) == len(set(tasks.values())) == 8
+    assert table.read().count() == 201
