@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from lakemill.plans.customer_features import FEATURES, qualifying_sales, spend_features
 from lakemill.plans.retail import current_products
@@ -50,10 +51,14 @@ def customer_persona_insights(spark: SparkSession, folder: str, member: Column |
     """
     ws = workspace(spark, "customer_persona_insights", folder)
     member = spends_more_now() if member is None else member
-    sales = qualifying_sales(spark, folder, "product_id")
-    attributes = read_table(spark, folder, "shoppers").select("customer_id", "city").join(
-        favourites(sales, current_products(spark, folder)), "customer_id", "left").join(spend_features(sales), "customer_id", "left")
-    attributes.write.mode("overwrite").parquet(f"{ws}/attributes")
+    # favourites and spend both read the sales; kept on disk, the latest row of every sale is sorted out once
+    sales = qualifying_sales(spark, folder, "product_id").persist(StorageLevel.DISK_ONLY)
+    try:
+        attributes = read_table(spark, folder, "shoppers").select("customer_id", "city").join(
+            favourites(sales, current_products(spark, folder)), "customer_id", "left").join(spend_features(sales), "customer_id", "left")
+        attributes.write.mode("overwrite").parquet(f"{ws}/attributes")
+    finally:
+        sales.unpersist()
     stored = spark.read.parquet(f"{ws}/attributes")
     stored.filter(member).select("customer_id").write.mode("overwrite").parquet(f"{ws}/persona")
     return compare_persona(stored, member)

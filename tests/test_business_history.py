@@ -36,6 +36,19 @@ def test_persona_is_exported(spark, mid_dir):
     assert spark.read.parquet(workspace(spark, "customer_persona_insights", mid_dir) + "/persona").count() == rows > 0
 
 
+def test_persona_keeps_the_latest_sales_for_both_readers(spark, small_dir, monkeypatch):
+    levels, kept = [], []
+    for name in ("favourites", "spend_features"):
+        def reader(sales, *more, read=getattr(personas, name)):
+            levels.append(sales.storageLevel)
+            kept.append(sales)
+            return read(sales, *more)
+        monkeypatch.setattr(personas, name, reader)
+    personas.customer_persona_insights(spark, small_dir)
+    assert len(levels) == 2 and all(level.useDisk and not level.useMemory for level in levels)
+    assert not any(sales.storageLevel.useDisk for sales in kept)
+
+
 def test_shortage_ends_when_stock_is_back(spark):
     moves = [(1, date(2024, 1, 1), -5), (1, date(2024, 1, 3), -2), (1, date(2024, 1, 9), 7), (1, date(2024, 2, 1), -1),
              (2, date(2024, 1, 1), -5), (2, date(2024, 1, 1), 5)]
